@@ -1,0 +1,38 @@
+"""Split ordered scans into bounded blocks of a unique integer key.
+
+Running totals and running maxima ordered by an id are usually written as a
+window partitioned by a member (or not partitioned at all). A member holding a
+tenth of the ledger then lands in one task, and an unpartitioned window moves
+the whole table to one task. Here rows are cut into blocks of consecutive ids
+instead: each block is scanned on its own, one small table of block totals is
+prefix-summed, and the block offsets are joined back. Because ids are unique,
+a block never holds more rows than its id width, whatever the key skew.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+TARGET_BLOCKS = 4096
+MIN_WIDTH = 1 << 16
+
+
+def block_width(df: DataFrame, id_col: str, target_blocks: int = TARGET_BLOCKS) -> tuple[int, int]:
+    """(lowest id, block width) so the id range splits into about ``target_blocks`` blocks.
+
+    One aggregate row comes back to the driver; the width never drops below
+    ``MIN_WIDTH`` ids, which bounds the number of blocks for sparse id ranges.
+    """
+    row = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
+    lo, hi = row["lo"], row["hi"]
+    if lo is None:
+        return 0, MIN_WIDTH
+    width = max(MIN_WIDTH, math.ceil((hi - lo + 1) / target_blocks))
+    return int(lo), int(width)
+
+
+def block_of(id_col: str, lo: int, width: int) -> Column:
+    return ((F.col(id_col) - F.lit(lo)) / F.lit(width)).cast("long")
