@@ -59,7 +59,7 @@ def classify_point_requests(requests: DataFrame, members: DataFrame, presets: Da
     reqs = resolve_presets(distinct_requests(requests), presets)
     digits = leading_integer_text(F.col("points"))
     reqs = reqs.withColumn("_digits", digits)
-    has_number = F.col("_digits") != F.lit("")
+    has_number = F.coalesce(F.col("_digits") != F.lit(""), F.lit(False))
     typed = F.when(has_number, F.expr("try_cast(_digits AS BIGINT)")).otherwise(F.lit(0).cast("long"))
     amount = F.coalesce(F.col("preset_points"), typed)
     # Digits that do not even fit 64 bits are out of range as well.

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitstop.functions.text import nullif_empty, strip_blanks
+from pitstop.functions.text import strip_blanks
 from pitstop.operators.audits import stored_plate_owners
 
 
@@ -61,13 +61,13 @@ def register_members(registrations: DataFrame, members: DataFrame, cars: DataFra
     reqs = distinct_requests(registrations).select(
         "request_id",
         "ts",
-        nullif_empty(strip_blanks("full_name")).alias("full_name"),
+        strip_blanks("full_name").alias("full_name"),
         requested_plate(F.col("car_plate")).alias("car_plate"),
         F.col("car_model").alias("_raw_model"),
     )
     reqs = _with_stored_owner(reqs, members, cars)
     has_plate = F.coalesce(F.col("car_plate") != "", F.lit(False))
-    named = F.col("full_name").isNotNull()
+    named = F.coalesce(F.col("full_name") != "", F.lit(False))
     candidates = reqs.where(named & has_plate & ~F.col("_stored"))
     claimed = reqs.join(_claims(candidates, "full_name"), F.col("car_plate") == F.col("_claim_plate"), "left")
     taken_in_batch = has_plate & F.col("_claim_rid").isNotNull() & (F.col("_claim_rid") < F.col("request_id"))
