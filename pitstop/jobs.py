@@ -16,7 +16,7 @@ from pitstop.operators import api_log as api
 from pitstop.operators import audits, directory, history, ledger, points, registry, settings, throttle
 from pitstop.plans import commands
 from pitstop.session import fresh_folder
-from pitstop.sources.tables import read_table, read_tables
+from pitstop.sources.tables import read_table, read_tables, table_path
 from pitstop.sources.writers import write_json_lines, write_table
 
 # --- directory -----------------------------------------------------------------
@@ -370,3 +370,110 @@ def command_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commands.change_feed(_batch(spark, tables_dir))
+
+
+# --- streams ----------------------------------------------------------------------------------
+# Each stream job reads its log with a file stream (the table's file or folder),
+# processes everything available, and returns what it wrote. Work folders are
+# fresh sub-folders of the shared checkpoint folder unless ``work_dir`` is given.
+
+
+def stream_throttle(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from pitstop.streaming import login
+
+    work = work_dir or fresh_folder(spark, "stream_throttle")
+    login.stream_throttle(spark, table_path(tables_dir, "api_log"), work)
+    login.finish(spark, work)
+    return login.labels(spark, work)
+
+
+def _stream_points(spark: SparkSession, tables_dir: str, work_dir: str | None) -> str:
+    from pitstop.streaming import points as spoints
+
+    work = work_dir or fresh_folder(spark, "stream_points")
+    members, presets, tx = read_tables(spark, tables_dir, "members", "presets", "point_transactions")
+    spoints.stream_points(spark, table_path(tables_dir, "point_requests"), members, presets, tx, work)
+    return work
+
+
+def stream_points(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from pitstop.streaming import points as spoints
+
+    return spoints.outputs(spark, _stream_points(spark, tables_dir, work_dir), "outcomes")
+
+
+def stream_tier_changes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from pitstop.streaming import points as spoints
+
+    return spoints.outputs(spark, _stream_points(spark, tables_dir, work_dir), "tiers")
+
+
+def stream_ingest_api_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from pitstop.streaming import ingest
+
+    work = work_dir or fresh_folder(spark, "stream_ingest")
+    ingest.stream_ingest_api_log(spark, table_path(tables_dir, "api_log"), work)
+    return ingest.classified(spark, work)
+
+
+def stream_daily_points_flow(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from pitstop.streaming import ledger_flow
+
+    work = work_dir or fresh_folder(spark, "stream_daily_flow")
+    ledger_flow.stream_daily_points_flow(spark, table_path(tables_dir, "point_transactions"), work)
+    return ledger_flow.daily_view(spark, work)
+
+
+def stream_registrations(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from pitstop.streaming import registry as sreg
+
+    work = work_dir or fresh_folder(spark, "stream_registrations")
+    members, cars = read_tables(spark, tables_dir, "members", "cars")
+    sreg.stream_registrations(spark, table_path(tables_dir, "registrations"), members, cars, work)
+    return sreg.outcomes(spark, work, "register")
+
+
+def stream_add_cars(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from pitstop.streaming import registry as sreg
+
+    work = work_dir or fresh_folder(spark, "stream_add_cars")
+    members, cars = read_tables(spark, tables_dir, "members", "cars")
+    sreg.stream_add_cars(spark, table_path(tables_dir, "car_requests"), members, cars, work)
+    return sreg.outcomes(spark, work, "add_car")
+
+
+def _feed_and_details(spark: SparkSession, tables_dir: str, work: str):
+    """Run the command batch, write its change feed as files in seq ranges, return the feed folder and details."""
+    from pitstop.streaming.live_views import Details
+
+    result = _batch(spark, tables_dir)
+    feed_dir = f"{work}/feed"
+    feed = commands.change_feed(result)
+    feed.repartitionByRange(8, "seq").sortWithinPartitions("seq").write.parquet(feed_dir)
+    registered = result.outcomes["register"]
+    details = Details(
+        members=registry.registered_members(registered).checkpoint(eager=True),
+        cars=registry.registered_cars(registered).unionByName(registry.added_cars(result.outcomes["add_car"])).checkpoint(eager=True),
+        ledger=result.ledger_rows.select("transaction_id", "member_id", "points_added", "description", "transaction_date"),
+    )
+    return feed_dir, details
+
+
+def live_members(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from pitstop.streaming import live_views
+
+    work = work_dir or fresh_folder(spark, "live_members")
+    feed_dir, details = _feed_and_details(spark, tables_dir, work)
+    members, cars = read_tables(spark, tables_dir, "members", "cars")
+    live_views.live_members(spark, feed_dir, members, cars, details, f"{work}/view", max_files_per_trigger=2)
+    return live_views.member_view(spark, f"{work}/view")
+
+
+def live_history(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    from pitstop.streaming import live_views
+
+    work = work_dir or fresh_folder(spark, "live_history")
+    feed_dir, details = _feed_and_details(spark, tables_dir, work)
+    members, tx = read_tables(spark, tables_dir, "members", "point_transactions")
+    live_views.live_history(spark, feed_dir, members, tx, details, f"{work}/view", max_files_per_trigger=2)
+    return live_views.history_view(spark, f"{work}/view")

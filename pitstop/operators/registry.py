@@ -41,8 +41,18 @@ def _max_id(df: DataFrame, col: str, alias: str) -> DataFrame:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).alias(alias))
 
 
-def _with_stored_owner(reqs: DataFrame, members: DataFrame, cars: DataFrame) -> DataFrame:
-    owners = stored_plate_owners(members, cars).select(
+def _with_stored_owner(
+    reqs: DataFrame, members: DataFrame, cars: DataFrame, claims: DataFrame | None = None
+) -> DataFrame:
+    """Attach the holder of each requested plate: a stored owned car, or an earlier claim.
+
+    ``claims`` (plate, owner_name) are plates taken by requests of earlier
+    batches, which a stream carries as state; they block like stored plates.
+    """
+    owners = stored_plate_owners(members, cars).select("plate", "owner_name")
+    if claims is not None:
+        owners = owners.unionByName(claims.select("plate", "owner_name"))
+    owners = owners.select(
         F.col("plate").alias("_stored_plate"), F.col("owner_name").alias("_stored_owner"), F.lit(True).alias("_stored")
     )
     joined = reqs.join(owners, F.col("car_plate") == F.col("_stored_plate"), "left")
@@ -56,7 +66,9 @@ def _claims(candidates: DataFrame, name_col: str) -> DataFrame:
     ).select(F.col("car_plate").alias("_claim_plate"), F.col("_claim.rid").alias("_claim_rid"), F.col("_claim.name").alias("_claim_name"))
 
 
-def register_members(registrations: DataFrame, members: DataFrame, cars: DataFrame) -> DataFrame:
+def register_members(
+    registrations: DataFrame, members: DataFrame, cars: DataFrame, claims: DataFrame | None = None
+) -> DataFrame:
     """Outcome per distinct registration: status, cleaned fields, owner of a taken plate, new ids."""
     reqs = distinct_requests(registrations).select(
         "request_id",
@@ -65,7 +77,7 @@ def register_members(registrations: DataFrame, members: DataFrame, cars: DataFra
         requested_plate(F.col("car_plate")).alias("car_plate"),
         F.col("car_model").alias("_raw_model"),
     )
-    reqs = _with_stored_owner(reqs, members, cars)
+    reqs = _with_stored_owner(reqs, members, cars, claims)
     has_plate = F.coalesce(F.col("car_plate") != "", F.lit(False))
     named = F.coalesce(F.col("full_name") != "", F.lit(False))
     candidates = reqs.where(named & has_plate & ~F.col("_stored"))
@@ -106,7 +118,9 @@ def registered_cars(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("car_id").isNotNull()).select("car_id", "member_id", "car_plate", "car_model")
 
 
-def add_cars(car_requests: DataFrame, members: DataFrame, cars: DataFrame, strict: bool = False) -> DataFrame:
+def add_cars(
+    car_requests: DataFrame, members: DataFrame, cars: DataFrame, strict: bool = False, claims: DataFrame | None = None
+) -> DataFrame:
     """Outcome per distinct car request: status, cleaned plate and model, owner of a taken plate, new car id."""
     reqs = distinct_requests(car_requests).select(
         "request_id",
@@ -118,7 +132,7 @@ def add_cars(car_requests: DataFrame, members: DataFrame, cars: DataFrame, stric
     reqs = reqs.join(names, F.col("member_id") == F.col("_mid"), "left").withColumn(
         "_known", F.coalesce(F.col("_known"), F.lit(False))
     ).drop("_mid")
-    reqs = _with_stored_owner(reqs, members, cars)
+    reqs = _with_stored_owner(reqs, members, cars, claims)
     has_plate = F.coalesce(F.col("car_plate") != "", F.lit(False))
     needs_car = F.lit(False)
     if strict:
@@ -227,3 +241,11 @@ def delete_members(member_deletes: DataFrame, members: DataFrame, cars: DataFram
 def without_members(df: DataFrame, member_deletes: DataFrame) -> DataFrame:
     """Rows of ``df`` whose member_id was named by a delete request."""
     return df.join(member_deletes.select("member_id").distinct(), "member_id", "left_anti")
+
+
+def new_claims(outcomes: DataFrame) -> DataFrame:
+    """Plates taken by accepted requests, with the name a later conflict reports."""
+    name = "full_name" if "full_name" in outcomes.columns else "_claim_owner"
+    return outcomes.where((F.col("status") == "ok") & (F.col("car_plate") != "")).select(
+        F.col("car_plate").alias("plate"), F.col(name).alias("owner_name")
+    )

@@ -31,7 +31,19 @@ from pitstop.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LABEL_SCHEMA = "request_id long, client string, ts_ms long, allowed boolean, minutes_left int, window_start_ms long"
+LABEL_SCHEMA = (
+    "request_id long, client string, ts_ms long, allowed boolean, minutes_left int, window_start_ms long, count_after int"
+)
+
+
+def _opening(rows: pd.DataFrame, entry):
+    """Entry state from the previous partition, else from the rows' carried-in state, if any."""
+    if entry is not None or "open_reset" not in rows.columns:
+        return entry
+    reset = rows["open_reset"].iloc[0]
+    if pd.isna(reset):
+        return None
+    return int(reset), int(rows["open_count"].iloc[0])
 
 
 def _window_starts(t: np.ndarray, first: int) -> np.ndarray:
@@ -71,6 +83,7 @@ def summarize(rows: pd.DataFrame):
     """
     t = rows["ts_ms"].to_numpy(dtype=np.int64)
     n = len(t)
+    opening = _opening(rows, None)
     limit = int(np.searchsorted(t, t[0] + LOGIN_WINDOW_MS, side="right"))
     candidates = np.arange(0, min(limit, n) + 1)
     nxt = np.searchsorted(t, t + LOGIN_WINDOW_MS, side="right")
@@ -87,11 +100,12 @@ def summarize(rows: pd.DataFrame):
         (int(t[l]) + LOGIN_WINDOW_MS, min(LOGIN_LIMIT, n - int(l))) if c < n else None
         for c, l in zip(candidates, last)
     ]
-    return (t[: len(candidates) - 1].tolist() if n else [], n, exits)
+    return (t[: len(candidates) - 1].tolist() if n else [], n, exits, opening)
 
 
 def advance(summary, entry):
-    times, n, exits = summary
+    times, n, exits, opening = summary
+    entry = entry if entry is not None else opening
     if entry is None:
         return exits[0]
     j = int(np.searchsorted(np.asarray(times, dtype=np.int64), entry[0], side="right"))
@@ -101,15 +115,18 @@ def advance(summary, entry):
 
 
 def label(rows: pd.DataFrame, entry):
+    entry = _opening(rows, entry)
     t = rows["ts_ms"].to_numpy(dtype=np.int64)
     n = len(t)
     allowed = np.zeros(n, dtype=bool)
     reset = np.zeros(n, dtype=np.int64)
+    count = np.zeros(n, dtype=np.int64)
     j = _first_new(t, entry)
     if entry is not None and j > 0:
         k_in = entry[1]
         allowed[:j] = (k_in + np.arange(j)) < LOGIN_LIMIT
         reset[:j] = entry[0]
+        count[:j] = np.minimum(LOGIN_LIMIT, k_in + np.arange(1, j + 1))
     if j < n:
         starts = _window_starts(t, j)
         flags = np.zeros(n, dtype=np.int64)
@@ -120,6 +137,7 @@ def label(rows: pd.DataFrame, entry):
         pos = np.arange(j, n) - owner
         allowed[j:] = pos < LOGIN_LIMIT
         reset[j:] = t[owner] + LOGIN_WINDOW_MS
+        count[j:] = np.minimum(LOGIN_LIMIT, pos + 1)
         exit_state = (int(t[starts[-1]]) + LOGIN_WINDOW_MS, min(LOGIN_LIMIT, n - int(starts[-1])))
     else:
         exit_state = (entry[0], min(LOGIN_LIMIT, entry[1] + n)) if entry is not None else None
@@ -132,6 +150,7 @@ def label(rows: pd.DataFrame, entry):
             "allowed": allowed,
             "minutes_left": pd.array(np.where(allowed, 0, minutes), dtype="Int32"),
             "window_start_ms": reset - LOGIN_WINDOW_MS,
+            "count_after": count.astype(np.int32),
         }
     )
     out.loc[out["allowed"], "minutes_left"] = pd.NA
@@ -149,8 +168,13 @@ THROTTLE = FoldSpec(
 
 
 def throttle_attempts(attempts: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Label attempts (request_id, ts_ms, client) as allowed or blocked, with window starts."""
-    return run_fold(attempts.select("request_id", "client", "ts_ms"), THROTTLE, num_partitions)
+    """Label attempts (request_id, ts_ms, client) as allowed or blocked, with window starts.
+
+    Optional columns ``open_reset`` and ``open_count`` carry a client's open
+    window in from earlier data (a stream's state); NULL means no window.
+    """
+    cols = ["request_id", "client", "ts_ms"] + [c for c in ("open_reset", "open_count") if c in attempts.columns]
+    return run_fold(attempts.select(*cols), THROTTLE, num_partitions)
 
 
 def login_throttle(api_log: DataFrame, num_partitions: int | None = None) -> DataFrame:

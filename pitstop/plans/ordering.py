@@ -6,8 +6,12 @@ samples the key to balance the ranges), sorted within each range, and numbered
 locally with ``monotonically_increasing_id``, whose upper bits carry the
 partition index. One small aggregate gives the row count of each range; a
 running sum over those counts (one row per range, so a bounded table) turns
-the local numbers into global positions. Both branches read the same shuffle,
-which Spark reuses, so the local numbering is identical in each.
+the local numbers into global positions.
+
+The numbered ranges are checkpointed to the shared folder before they are
+counted: range bounds come from sampling, so two evaluations of the same
+shuffle could cut the ranges differently, and the counts must describe
+exactly the ranges that were numbered.
 """
 
 from __future__ import annotations
@@ -32,10 +36,14 @@ def with_positions(
     """
     n = num_partitions or shuffle_partitions(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_row_id", F.monotonically_increasing_id()).select(
-        "*",
-        F.shiftright("_row_id", _LOCAL_BITS).alias("_range"),
-        F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
+    tagged = (
+        ranged.withColumn("_row_id", F.monotonically_increasing_id())
+        .select(
+            "*",
+            F.shiftright("_row_id", _LOCAL_BITS).alias("_range"),
+            F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
+        )
+        .checkpoint(eager=True)
     )
     # One row per range: bounded by the number of partitions, never by the data.
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))

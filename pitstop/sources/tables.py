@@ -62,7 +62,7 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> tuple[Data
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of parquet files of table ``name`` as a stream, in file order.
+    """Read table ``name`` as a stream, in file order: a folder of parquet files, or one file.
 
     Streaming file sources need a declared schema; the same one the batch
     reader uses keeps stream and batch results comparable.
@@ -70,4 +70,9 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    folder = path.rstrip("/")
+    if folder.endswith(".parquet"):
+        # A single file: stream its folder, filtered to that file name.
+        folder, _, file_name = folder.rpartition("/")
+        reader = reader.option("pathGlobFilter", file_name)
+    return reader.parquet(folder)
