@@ -6,6 +6,7 @@ size.
 """
 
 import os
+import time
 
 import brute
 import pandas as pd
@@ -29,10 +30,13 @@ def split(tables_dir: str, name: str, scratch: str) -> tuple[str, str]:
     os.makedirs(later)
     table = pq.read_table(f"{tables_dir}/{name}.parquet")
     n = table.num_rows
+    arrived = time.time() - 3600
     for i in range(PIECES):
         start, stop = i * n // PIECES, (i + 1) * n // PIECES
-        target = src if i < 2 else later
-        pq.write_table(table.slice(start, stop - start), os.path.join(target, f"part-{i:03d}.parquet"))
+        target = os.path.join(src if i < 2 else later, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(start, stop - start), target)
+        # Files arrive one after another; the file source orders them by modification time.
+        os.utime(target, (arrived + 60 * i, arrived + 60 * i))
     return src, later
 
 
