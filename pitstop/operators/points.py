@@ -148,6 +148,31 @@ def label(rows: pd.DataFrame, entry):
     return out, b
 
 
+def label_all(rows: pd.DataFrame, entry) -> pd.DataFrame:
+    """Label a whole partition (several members, sorted) in one pass."""
+    keys = rows["member_id"].to_numpy().tolist()
+    pts = rows["points"].to_numpy().tolist()
+    valid = rows["valid"].to_numpy(dtype=bool).tolist()
+    opening = rows["opening"].to_numpy().tolist()
+    status, after = [], []
+    b, prev = 0, None
+    for i, (k, p, ok) in enumerate(zip(keys, pts, valid)):
+        if i == 0 or k != prev:
+            b = int(entry) if (i == 0 and entry is not None) else int(opening[i])
+            prev = k
+        if not ok:
+            status.append("invalid_points")
+        elif p < 0 and b + p < 0:
+            status.append("insufficient_points")
+        else:
+            b += int(p)
+            status.append("ok")
+        after.append(b)
+    return pd.DataFrame(
+        {"request_id": rows["request_id"].to_numpy(dtype=np.int64), "status": status, "balance_after": np.asarray(after, dtype=np.int64)}
+    )
+
+
 BALANCE_FOLD = FoldSpec(
     key="member_id",
     order=("request_id",),
@@ -155,6 +180,7 @@ BALANCE_FOLD = FoldSpec(
     advance=advance,
     label=label,
     output_schema="request_id long, status string, balance_after long",
+    label_all=label_all,
 )
 
 

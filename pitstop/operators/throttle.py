@@ -157,6 +157,75 @@ def label(rows: pd.DataFrame, entry):
     return out, exit_state
 
 
+def label_all(rows: pd.DataFrame, entry) -> pd.DataFrame:
+    """Label a whole partition (many clients, sorted by client then time) at once.
+
+    Client codes and times are packed into one sorted int64 key so that a single
+    ``searchsorted`` finds every attempt's next window start without crossing
+    into the next client; the window chains of all clients then advance together.
+    """
+    n = len(rows)
+    t = rows["ts_ms"].to_numpy(dtype=np.int64)
+    codes, _ = pd.factorize(rows["client"], sort=False)
+    codes = codes.astype(np.int64)
+    t0 = int(t.min())
+    span = int(t.max()) - t0 + LOGIN_WINDOW_MS + 1
+    packed = codes * span + (t - t0)
+    nxt = np.searchsorted(packed, packed + LOGIN_WINDOW_MS, side="right")
+    idx = np.arange(n)
+    change = np.flatnonzero(np.diff(codes)) + 1
+    starts_k = np.concatenate(([0], change))
+    ends_k = np.concatenate((change, [n]))
+    seg_of = np.repeat(np.arange(len(starts_k)), ends_k - starts_k)
+    # Entry state per client: carried from the previous partition (first client) or from the rows.
+    reset_in = np.full(len(starts_k), np.iinfo(np.int64).min, dtype=np.int64)
+    count_in = np.zeros(len(starts_k), dtype=np.int64)
+    has_in = np.zeros(len(starts_k), dtype=bool)
+    if "open_reset" in rows.columns:
+        open_reset = rows["open_reset"].to_numpy()[starts_k]
+        open_count = rows["open_count"].to_numpy()[starts_k]
+        present = ~pd.isna(open_reset)
+        reset_in[present] = open_reset[present].astype(np.int64)
+        count_in[present] = open_count[present].astype(np.int64)
+        has_in |= present
+    if entry is not None:
+        reset_in[0], count_in[0], has_in[0] = int(entry[0]), int(entry[1]), True
+    # First attempt of each client after its entry window.
+    first_new = starts_k.copy()
+    if has_in.any():
+        probe = codes[starts_k] * span + (np.maximum(reset_in, t0 - 1) - t0)
+        first_new[has_in] = np.searchsorted(packed, probe[has_in], side="right")
+        first_new = np.minimum(np.maximum(first_new, starts_k), ends_k)
+    flags = np.zeros(n, dtype=bool)
+    pos = first_new.copy()
+    active = pos < ends_k
+    while active.any():
+        flags[pos[active]] = True
+        pos[active] = nxt[pos[active]]
+        active &= pos < ends_k
+    owner = np.maximum.accumulate(np.where(flags, idx, -1))
+    in_entry = idx < first_new[seg_of]
+    k = idx - starts_k[seg_of]
+    window_pos = np.where(in_entry, count_in[seg_of] + k, idx - np.maximum(owner, 0))
+    allowed = window_pos < LOGIN_LIMIT
+    reset = np.where(in_entry, reset_in[seg_of], t[np.maximum(owner, 0)] + LOGIN_WINDOW_MS)
+    count = np.minimum(LOGIN_LIMIT, window_pos + 1)
+    minutes = np.ceil((reset - t) / 60000.0).astype(np.int64)
+    out = pd.DataFrame(
+        {
+            "request_id": rows["request_id"].to_numpy(dtype=np.int64),
+            "client": rows["client"].to_numpy(),
+            "ts_ms": t,
+            "allowed": allowed,
+            "minutes_left": pd.array(np.where(allowed, 0, minutes), dtype="Int32"),
+            "window_start_ms": reset - LOGIN_WINDOW_MS,
+            "count_after": count.astype(np.int32),
+        }
+    )
+    out.loc[out["allowed"], "minutes_left"] = pd.NA
+    return out
+
+
 THROTTLE = FoldSpec(
     key="client",
     order=("ts_ms", "request_id"),
@@ -164,6 +233,7 @@ THROTTLE = FoldSpec(
     advance=advance,
     label=label,
     output_schema=LABEL_SCHEMA,
+    label_all=label_all,
 )
 
 

@@ -55,6 +55,8 @@ class FoldSpec:
     # (rows of one key, entry state or None) -> (labelled rows, exit state)
     label: Callable[[pd.DataFrame, Any], tuple[pd.DataFrame, Any]]
     output_schema: str
+    # optional fast path: (all rows of a partition, entry state of its first key) -> labelled rows
+    label_all: Callable[[pd.DataFrame, Any], pd.DataFrame] | None = None
 
 
 def _partition_frame(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -125,6 +127,9 @@ def run_fold(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) -
         if pdf.empty:
             return
         state_in = entry.get(TaskContext.get().partitionId())
+        if spec.label_all is not None:
+            yield spec.label_all(pdf, state_in)
+            return
         out = []
         for i, (s, e) in enumerate(_key_runs(pdf[spec.key])):
             labelled, _ = spec.label(pdf.iloc[s:e].reset_index(drop=True), state_in if i == 0 else None)
