@@ -477,3 +477,11 @@ def live_history(spark: SparkSession, tables_dir: str, work_dir: str | None = No
     members, tx = read_tables(spark, tables_dir, "members", "point_transactions")
     live_views.live_history(spark, feed_dir, members, tx, details, f"{work}/view", max_files_per_trigger=2)
     return live_views.history_view(spark, f"{work}/view")
+
+
+def redemption_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each member's likelihood to redeem next month from their ledger history."""
+    from pitstop.operators import propensity
+
+    members, tx = read_tables(spark, tables_dir, "members", "point_transactions")
+    return propensity.redemption_propensity(members, tx)

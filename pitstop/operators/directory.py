@@ -91,6 +91,15 @@ def member_dashboard(members: DataFrame, cars: DataFrame, q: str = "") -> DataFr
     return with_positions(cards, display_order())
 
 
+def member_count(members: DataFrame, cars: DataFrame, q: str = "") -> DataFrame:
+    """How many members the dashboard search for ``q`` lists (one row)."""
+    named = members.where(F.col("full_name").isNotNull() & (F.col("full_name") != ""))
+    matched = named.join(car_summary(cars, q), "member_id", "left").where(
+        F.lower("full_name").contains(F.lit(q.lower())) | F.coalesce(F.col("car_match"), F.lit(False))
+    )
+    return matched.agg(F.count(F.lit(1)).alias("members"))
+
+
 def car_counts(members: DataFrame, cars: DataFrame) -> DataFrame:
     """Cars per member, members without cars included with 0."""
     counts = cars.groupBy("member_id").agg(F.count(F.lit(1)).alias("cars"))

@@ -249,3 +249,12 @@ def new_claims(outcomes: DataFrame) -> DataFrame:
     return outcomes.where((F.col("status") == "ok") & (F.col("car_plate") != "")).select(
         F.col("car_plate").alias("plate"), F.col(name).alias("owner_name")
     )
+
+
+def available_plates(requests: DataFrame, members: DataFrame, cars: DataFrame) -> DataFrame:
+    """Requests whose cleaned plate is blank or held by no stored car of an existing member."""
+    reqs = requests.withColumn("_plate", requested_plate(F.col("car_plate")))
+    held = stored_plate_owners(members, cars).select(F.col("plate").alias("_plate"))
+    blank = reqs.where(F.col("_plate").isNull() | (F.col("_plate") == ""))
+    free = reqs.where(F.col("_plate") != "").join(held, "_plate", "left_anti")
+    return blank.unionByName(free).drop("_plate")
