@@ -105,27 +105,47 @@ def _compose(starts: np.ndarray, offs: np.ndarray, p: int) -> tuple[np.ndarray,
     return s_arr[keep], o_arr[keep]
 
 
-def summarize(rows: pd.DataFrame):
-    """Exact entry-balance -> exit-balance map of one member's run of requests.
+PIECE_BUDGET = 2048
+
 
-    Also returns the member's opening balance, used when the run holds the
-    member's first request (no entry state).
+def summarize(rows: pd.DataFrame):
+    """Entry-balance -> exit-balance map of one member's run of requests.
+
+    Balances never go below ``min(opening, 0)``, so the map is built on that
+    domain only. It is kept exactly while it has at most ``PIECE_BUDGET``
+    pieces; beyond that only its simple upper regime is kept: from the entry
+    balance that covers every redemption in the run, the exit is the entry
+    plus the run's total. ``advance`` raises ``ReplayNeeded`` for an entry
+    below that regime, and the fold then replays the partition from the
+    known entry balance, so the result stays exact.
     """
-    starts = np.asarray([_NEG_INF], dtype=np.int64)
+    opening = int(rows["opening"].iloc[0])
+    pts = rows["points"].to_numpy()[rows["valid"].to_numpy(dtype=bool)].astype(np.int64)
+    prefix = np.cumsum(pts)
+    covered = int((-prefix[pts < 0]).max()) if (pts < 0).any() else _NEG_INF
+    total = int(prefix[-1]) if len(prefix) else 0
+    starts = np.asarray([min(opening, 0)], dtype=np.int64)
     offs = np.zeros(1, dtype=np.int64)
-    pts = rows["points"].to_numpy()
-    valid = rows["valid"].to_numpy(dtype=bool)
-    for p, ok in zip(pts.tolist(), valid.tolist()):
-        if ok:
-            starts, offs = _compose(starts, offs, int(p))
-    return starts, offs, int(rows["opening"].iloc[0])
+    for p in pts.tolist():
+        starts, offs = _compose(starts, offs, int(p))
+        if len(starts) > PIECE_BUDGET:
+            return None, None, opening, covered, total
+    return starts, offs, opening, covered, total
+
+
+class ReplayNeeded(Exception):
+    """The summary cannot map this entry balance; replay the partition from it."""
 
 
 def advance(summary, entry):
-    starts, offs, opening = summary
+    starts, offs, opening, covered, total = summary
     b = opening if entry is None else entry
+    if b >= covered:
+        return int(b + total)
+    if starts is None:
+        raise ReplayNeeded
     i = int(np.searchsorted(starts, b, side="right")) - 1
-    return int(b + offs[i])
+    return int(b + offs[max(i, 0)])
 
 
 def label(rows: pd.DataFrame, entry):
@@ -174,6 +194,7 @@ def label_all(rows: pd.DataFrame, entry) -> pd.DataFrame:
 
 
 BALANCE_FOLD = FoldSpec(
+    replay_on=ReplayNeeded,
     key="member_id",
     order=("request_id",),
     summarize=summarize,

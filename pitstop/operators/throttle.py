@@ -74,20 +74,21 @@ def _first_new(t: np.ndarray, entry) -> int:
 
 
 def summarize(rows: pd.DataFrame):
-    """Exact transfer function for a client filling a partition.
+    """Exact transfer function for a client filling a partition, run-length compressed.
 
     Entry (reset_at, count) only matters through ``j``, the index of the first
     attempt after reset_at, which is at most the first attempt later than
-    ``t[0] + 15 min`` (the entry window opened no later than ``t[0]``).
-    Returns the candidate times and, per candidate ``j``, the exit window.
+    ``t[0] + 15 min`` (the entry window opened no later than ``t[0]``). Window
+    chains started from neighbouring candidates soon reach the same attempt
+    and then coincide, so consecutive candidates with the same exit window are
+    stored once: the summary holds one threshold time and one exit per run.
     """
     t = rows["ts_ms"].to_numpy(dtype=np.int64)
     n = len(t)
     opening = _opening(rows, None)
-    limit = int(np.searchsorted(t, t[0] + LOGIN_WINDOW_MS, side="right"))
-    candidates = np.arange(0, min(limit, n) + 1)
-    nxt = np.searchsorted(t, t + LOGIN_WINDOW_MS, side="right")
-    nxt = np.append(nxt, n)
+    limit = min(int(np.searchsorted(t, t[0] + LOGIN_WINDOW_MS, side="right")), n)
+    candidates = np.arange(0, limit + 1)
+    nxt = np.append(np.searchsorted(t, t + LOGIN_WINDOW_MS, side="right"), n)
     # Follow every candidate's chain at once; stop each one on its last window.
     pos = candidates.copy()
     last = candidates.copy()
@@ -98,20 +99,26 @@ def summarize(rows: pd.DataFrame):
         active = pos < n
     exits = [
         (int(t[l]) + LOGIN_WINDOW_MS, min(LOGIN_LIMIT, n - int(l))) if c < n else None
-        for c, l in zip(candidates, last)
+        for c, l in zip(candidates.tolist(), last.tolist())
     ]
-    return (t[: len(candidates) - 1].tolist() if n else [], n, exits, opening)
+    thresholds, run_exits = [], [exits[0]]
+    for c in range(1, len(exits)):
+        if exits[c] != exits[c - 1]:
+            # j >= c exactly when the entry reset time is at or after t[c - 1].
+            thresholds.append(int(t[c - 1]))
+            run_exits.append(exits[c])
+    return thresholds, run_exits, n, opening
 
 
 def advance(summary, entry):
-    times, n, exits, opening = summary
+    thresholds, run_exits, n, opening = summary
     entry = entry if entry is not None else opening
     if entry is None:
-        return exits[0]
-    j = int(np.searchsorted(np.asarray(times, dtype=np.int64), entry[0], side="right"))
-    if j >= n:
+        return run_exits[0]
+    exit_state = run_exits[int(np.searchsorted(np.asarray(thresholds, dtype=np.int64), entry[0], side="right"))]
+    if exit_state is None:
         return entry[0], min(LOGIN_LIMIT, entry[1] + n)
-    return exits[j]
+    return exit_state
 
 
 def label(rows: pd.DataFrame, entry):

@@ -57,6 +57,8 @@ class FoldSpec:
     output_schema: str
     # optional fast path: (all rows of a partition, entry state of its first key) -> labelled rows
     label_all: Callable[[pd.DataFrame, Any], pd.DataFrame] | None = None
+    # exception ``advance`` raises when its summary cannot map an entry state
+    replay_on: type[Exception] | None = None
 
 
 def _partition_frame(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -84,6 +86,19 @@ def lay_out(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) ->
     return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
 
 
+def _replay(laid: DataFrame, spec: FoldSpec, pid: int, incoming: Any) -> Any:
+    """Exit state of a single-key partition from a known entry state, computed on that partition only."""
+    columns = laid.columns
+
+    def run(rows):
+        pdf = pd.DataFrame([tuple(r) for r in rows], columns=columns)
+        _, exit_state = spec.label(pdf, incoming)
+        return [pickle.dumps(exit_state)]
+
+    (payload,) = laid.sparkSession.sparkContext.runJob(laid.rdd, run, [pid])
+    return pickle.loads(payload)
+
+
 def run_fold(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) -> DataFrame:
     """Apply ``spec`` to every key of ``df`` in (key, order) order; returns labelled rows."""
     laid = lay_out(df, spec, num_partitions)
@@ -115,7 +130,12 @@ def run_fold(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) -
         incoming = carry_state if (carry_key is not None and first_key == carry_key) else None
         entry[pid] = incoming
         if kind == "transfer":
-            carry_state = spec.advance(body, incoming)
+            try:
+                carry_state = spec.advance(body, incoming)
+            except Exception as exc:
+                if spec.replay_on is None or not isinstance(exc, spec.replay_on):
+                    raise
+                carry_state = _replay(laid, spec, pid, incoming)
         else:
             carry_state = body
         carry_key = last_key

@@ -71,3 +71,12 @@ def test_new_ids_are_unique_and_unused(spark, tables):
     assert ok.member_id.is_unique and (ok.member_id > max_member).all()
     with_car = regs[regs.car_id.notna()]
     assert with_car.car_id.is_unique and (with_car.car_id > max_car).all()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_admit_points_replays_partitions_beyond_the_piece_budget(spark, tables, scale, monkeypatch):
+    d = tables(scale)
+    monkeypatch.setattr(points, "PIECE_BUDGET", 1)
+    reqs, members, presets = read_tables(spark, d, "point_requests", "members", "presets")
+    got = points.admit_points(reqs, members, presets, False, 48).toPandas()
+    assert diff(got, brute.admit_points(d)) is None
