@@ -54,9 +54,14 @@ def resolve_presets(requests: DataFrame, presets: DataFrame) -> DataFrame:
     ).drop("_label")
 
 
-def classify_point_requests(requests: DataFrame, members: DataFrame, presets: DataFrame, strict: bool = False) -> DataFrame:
-    """Distinct requests with resolved amount, description, validity and the member's opening balance."""
-    reqs = resolve_presets(distinct_requests(requests), presets)
+def classify_point_requests(
+    requests: DataFrame, members: DataFrame, presets: DataFrame, strict: bool = False, dedupe: bool = True
+) -> DataFrame:
+    """Distinct requests with resolved amount, description, validity and the member's opening balance.
+
+    Streams pass ``dedupe=False`` and drop repeated deliveries in their per-member state instead.
+    """
+    reqs = resolve_presets(distinct_requests(requests) if dedupe else requests, presets)
     digits = leading_integer_text(F.col("points"))
     reqs = reqs.withColumn("_digits", digits)
     has_number = F.coalesce(F.col("_digits") != F.lit(""), F.lit(False))

@@ -1,35 +1,84 @@
 """Point requests read as a stream: balances carried across micro-batches.
 
-Request ids arrive in ascending order apart from repeated copies, so each
-micro-batch takes the requests above the stream's high-water mark of request
-ids and admits them with the batch operator, the members' entry balances
-being the balances the stream has already posted (or the stored opening
-balance for members not seen yet). The posted balances are the state; each
-micro-batch also appends its outcomes, its ledger rows, the two change events
-of every accepted request and the tier changes it caused.
+Spark's state store keeps, per member, the posted balance and the highest
+request id applied (``applyInPandasWithState``). In each micro-batch a
+member's new requests are sorted by request id and folded with the same
+rules as the batch job; requests at or below the last applied id are
+repeated deliveries and are dropped. The opening balance is read from the
+members table once, the first time a member appears. Requests for unknown
+members share their own state keys so that their repeated deliveries are
+dropped as well. Only members present in a micro-batch are touched.
+
+``foreachBatch`` writes each micro-batch's outcomes, ledger rows, change
+events and tier changes under its batch id, so a replay overwrites its own
+output and a restart continues from the checkpointed state.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitstop.functions.text import tier_of
 from pitstop.operators import points as pts
 from pitstop.session import ship_with_tasks
 from pitstop.sources.tables import stream_table
-from pitstop.streaming.state import VersionedStore, above_mark, max_opt, run_available
+from pitstop.streaming.state import VersionedStore
 
 ship_with_tasks(__name__)
 
 OUTCOMES = "request_id long, member_id long, points long, description string, status string, balance_after long"
-BALANCES = "member_id long, balance long"
 LEDGER = "transaction_id long, member_id long, points_added long, description string, transaction_date timestamp_ntz"
 EVENTS = "request_id long, position int, event string, member_id long, new_total long, transaction_id long"
 TIERS = "request_id long, member_id long, balance_before long, balance_after long, tier_before string, tier_after string"
-MARKS = "mark long"
+FOLDED = OUTCOMES + ", ts timestamp_ntz"
+STATE = "balance long, last_request long"
+UNKNOWN_KEY = -(2**63)
+
+
+def _fold_member(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("request_id", kind="stable")
+    rows = rows.drop_duplicates("request_id")
+    if state.exists:
+        balance, last = state.get
+    else:
+        balance, last = None, None
+    if last is not None:
+        rows = rows[rows["request_id"] > last]
+    if rows.empty:
+        return
+    known = bool(rows["known"].iloc[0])
+    if known and balance is None:
+        balance = int(rows["opening"].iloc[0])
+    status, after = [], []
+    for p, ok in zip(rows["points"].tolist(), rows["valid"].tolist()):
+        if not ok:
+            status.append("invalid_points")
+        elif not known:
+            status.append("member_not_found")
+        elif p < 0 and balance + p < 0:
+            status.append("insufficient_points")
+        else:
+            balance += int(p)
+            status.append("ok")
+        after.append(balance if known else None)
+    state.update((balance, int(rows["request_id"].max())))
+    yield pd.DataFrame(
+        {
+            "request_id": rows["request_id"].to_numpy(dtype=np.int64),
+            "member_id": rows["member_id"].astype("Int64").to_numpy(),
+            "points": rows["points"].astype("Int64").to_numpy(),
+            "description": rows["description"].to_numpy(),
+            "status": status,
+            "balance_after": pd.array(after, dtype="Int64"),
+            "ts": rows["ts"].to_numpy(),
+        }
+    )
 
 
 def tier_changes(outcomes: DataFrame) -> DataFrame:
@@ -62,36 +111,34 @@ def stream_points(
     """Admit every point request file now in ``source``; outputs and state go under ``work_dir``."""
     store = VersionedStore(spark, f"{work_dir}/state")
     base = transactions.agg(F.coalesce(F.max("transaction_id"), F.lit(0)).alias("_base")).first()["_base"]
+    requests = stream_table(spark, source, "point_requests", max_files_per_trigger)
+    classified = pts.classify_point_requests(requests, members, presets, dedupe=False)
+    keyed = classified.withColumn("_key", F.coalesce(F.when(F.col("known"), F.col("member_id")), F.lit(UNKNOWN_KEY)))
+    folded = keyed.groupBy("_key").applyInPandasWithState(
+        _fold_member, FOLDED, STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = store.latest(before=batch_id)
-        mark = store.scalar("marks", prev, {"mark": None})["mark"]
-        balances = store.read("balances", prev, BALANCES)
-        fresh = above_mark(batch, mark).checkpoint(eager=True)
-        # Entry balance: what the stream already posted, else the stored opening balance.
-        opened = members.join(balances, "member_id", "left").select(
-            "member_id", "full_name", F.coalesce("balance", "total_points").alias("total_points"), "date_joined"
-        )
-        outcomes = pts.admit_points(fresh, opened, presets).checkpoint(eager=True)
-        ledger_rows = pts.new_ledger_rows(outcomes, fresh, transactions.limit(0)).withColumn(
-            "transaction_id", F.lit(base) + F.col("request_id")
+    def handle(outcomes: DataFrame, batch_id: int) -> None:
+        outcomes = outcomes.checkpoint(eager=True)
+        ok = outcomes.where(F.col("status") == "ok")
+        ledger_rows = ok.select(
+            (F.lit(base) + F.col("request_id")).alias("transaction_id"), "member_id",
+            F.col("points").alias("points_added"), "description", F.col("ts").alias("transaction_date"),
+            "request_id", "balance_after",
         )
-        posted = outcomes.where(F.col("status") == "ok").groupBy("member_id").agg(
-            F.max_by("balance_after", "request_id").alias("_b")
-        )
-        merged = balances.join(posted, "member_id", "full_outer").select(
-            "member_id", F.coalesce("_b", "balance").alias("balance")
-        )
-        store.write("outcomes", outcomes, batch_id)
-        store.write("ledger", ledger_rows.select(*[c.split()[0] for c in LEDGER.split(", ")]), batch_id)
+        store.write("outcomes", outcomes.drop("ts"), batch_id)
+        store.write("ledger", ledger_rows.drop("request_id", "balance_after"), batch_id)
         store.write("events", point_events(ledger_rows), batch_id)
         store.write("tiers", tier_changes(outcomes), batch_id)
-        store.write("balances", merged, batch_id)
-        new_mark = fresh.agg(F.max("request_id")).first()[0]
-        store.write_scalar("marks", {"mark": max_opt(mark, new_mark)}, batch_id, MARKS)
         store.commit(batch_id)
 
-    run_available(stream_table(spark, source, "point_requests", max_files_per_trigger), handle, f"{work_dir}/checkpoint")
+    query = (
+        folded.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 def outputs(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
