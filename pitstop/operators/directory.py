@@ -223,3 +223,29 @@ SELECT name_key, count(*) AS members, list_sort(list(member_id)) AS member_ids
 FROM k WHERE name_key IS NOT NULL AND name_key <> ''
 GROUP BY name_key HAVING count(*) >= 2
 """
+
+MEMBER_DIRECTORY_SQL = """
+WITH c AS (
+  SELECT member_id,
+         list({'car_id': car_id, 'member_id': member_id, 'car_plate': car_plate, 'car_model': car_model} ORDER BY car_id) AS cars
+  FROM cars GROUP BY member_id)
+SELECT m.member_id, m.full_name, m.total_points, m.date_joined,
+       coalesce(c.cars, []) AS cars,
+       row_number() OVER (ORDER BY m.full_name COLLATE en ASC NULLS LAST, m.member_id) AS position
+FROM members m LEFT JOIN c ON c.member_id = m.member_id
+"""
+
+MEMBER_DASHBOARD_SQL = """
+WITH first_car AS (
+  SELECT member_id, car_plate, car_model FROM (
+    SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY car_id) AS k FROM cars) WHERE k = 1),
+     counts AS (SELECT member_id, count(*) AS car_count FROM cars GROUP BY member_id),
+     m AS (SELECT * FROM members WHERE full_name IS NOT NULL AND full_name <> '')
+SELECT m.member_id, m.full_name, coalesce(m.total_points, 0) AS points,
+       CASE WHEN coalesce(m.total_points, 0) >= 1000 THEN 'GOLD'
+            WHEN coalesce(m.total_points, 0) >= 500 THEN 'SILVER' ELSE 'BRONZE' END AS tier,
+       coalesce(n.car_count, 0) AS car_count, upper(f.car_plate) AS first_plate, f.car_model AS first_model,
+       coalesce(strftime(m.date_joined, '%-d %b %Y'), 'Unknown') AS joined,
+       row_number() OVER (ORDER BY m.full_name COLLATE en ASC NULLS LAST, m.member_id) AS position
+FROM m LEFT JOIN counts n ON n.member_id = m.member_id LEFT JOIN first_car f ON f.member_id = m.member_id
+"""
