@@ -279,8 +279,11 @@ def admit_points(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     outcomes, requests, members = _admitted(spark, tables_dir, strict)
     folder = out_dir or fresh_folder(spark, "points")
     tx = read_table(spark, tables_dir, "point_transactions")
+    ledger_rows = points.new_ledger_rows(outcomes, requests, tx).checkpoint(eager=True)
     write_table(points.post_balances(members, outcomes), f"{folder}/members", read_back=False)
-    write_table(points.new_ledger_rows(outcomes, requests, tx), f"{folder}/ledger_rows", read_back=False)
+    write_table(ledger_rows.drop("request_id", "balance_after"), f"{folder}/ledger_rows", read_back=False)
+    write_table(_events("points", ledger_rows), f"{folder}/events", read_back=False)
+    write_table(outcomes, f"{folder}/outcomes", read_back=False)
     return outcomes
 
 
@@ -307,13 +310,18 @@ def register_members(spark: SparkSession, tables_dir: str, out_dir: str | None =
     folder = out_dir or fresh_folder(spark, "registrations")
     write_table(members.unionByName(registry.registered_members(outcomes)), f"{folder}/members", read_back=False)
     write_table(cars.unionByName(registry.registered_cars(outcomes)), f"{folder}/cars", read_back=False)
+    write_table(_events("register", outcomes), f"{folder}/events", read_back=False)
+    write_table(outcomes.drop("ts"), f"{folder}/outcomes", read_back=False)
     return outcomes.drop("ts")
 
 
 def add_cars(spark: SparkSession, tables_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     reqs, members, cars = read_tables(spark, tables_dir, "car_requests", "members", "cars")
     outcomes = registry.add_cars(reqs, members, cars, strict).checkpoint(eager=True)
-    write_table(cars.unionByName(registry.added_cars(outcomes)), out_dir or fresh_folder(spark, "cars"), read_back=False)
+    folder = out_dir or fresh_folder(spark, "car_additions")
+    write_table(cars.unionByName(registry.added_cars(outcomes)), f"{folder}/cars", read_back=False)
+    write_table(_events("add_car", outcomes), f"{folder}/events", read_back=False)
+    write_table(outcomes, f"{folder}/outcomes", read_back=False)
     return outcomes
 
 
@@ -324,7 +332,10 @@ def add_cars_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delete_cars(spark: SparkSession, tables_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     deletes, cars, members = read_tables(spark, tables_dir, "car_deletes", "cars", "members")
     outcomes = registry.delete_cars(deletes, cars, members if strict else None).checkpoint(eager=True)
-    write_table(registry.remaining_cars(cars, outcomes), out_dir or fresh_folder(spark, "cars"), read_back=False)
+    folder = out_dir or fresh_folder(spark, "car_deletions")
+    write_table(registry.remaining_cars(cars, outcomes), f"{folder}/cars", read_back=False)
+    write_table(_events("delete_car", outcomes), f"{folder}/events", read_back=False)
+    write_table(outcomes, f"{folder}/outcomes", read_back=False)
     return outcomes
 
 
@@ -338,9 +349,19 @@ def delete_members(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     folder = out_dir or fresh_folder(spark, "member_deletes")
     for name, df in (("members", members), ("cars", cars), ("point_transactions", tx)):
         write_table(registry.without_members(df, deletes), f"{folder}/{name}", read_back=False)
+    write_table(_events("delete_member", outcomes), f"{folder}/events", read_back=False)
+    write_table(outcomes, f"{folder}/outcomes", read_back=False)
     return outcomes
 
 
+def _events(kind: str, outcomes: DataFrame) -> DataFrame:
+    """Change events of a single-kind run, numbered by request and position."""
+    events = commands.kind_events(kind, outcomes)
+    return events.select(
+        *[c for c in commands.EVENT_COLUMNS if c != "seq"]
+    ).withColumn("position", F.col("position").cast("int"))
+
+
 # --- command batches ------------------------------------------------------------------------
 
 BATCH_INPUTS = (
@@ -368,8 +389,14 @@ def command_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commands.command_outcome_summary(_batch(spark, tables_dir))
 
 
-def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return commands.change_feed(_batch(spark, tables_dir))
+def change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number the batch's change events and append them to a folder sink; returns the written feed.
+
+    The folder is named for the run; a rerun of the same batch yields the same
+    events and sequence numbers, so a consumer can replace a partial write.
+    """
+    feed = commands.change_feed(_batch(spark, tables_dir))
+    return write_table(feed, out_dir or fresh_folder(spark, "change_feed"))
 
 
 # --- streams ----------------------------------------------------------------------------------

@@ -111,18 +111,37 @@ def _event(df: DataFrame, kind: str, event: str, position: int = 0, **cols) -> D
     )
 
 
+def kind_events(kind: str, outcomes: DataFrame) -> DataFrame:
+    """Change events of one command kind, without the batch-wide ``seq``.
+
+    ``outcomes`` are the kind's outcome rows; for ``points`` they are the new
+    ledger rows (which carry the balance after each accepted request).
+    """
+    ok = F.col("status") == "ok"
+    if kind == "register":
+        return _event(outcomes.where(ok), kind, "memberAdded", member_id="member_id", car_id="car_id")
+    if kind == "add_car":
+        return _event(outcomes.where(ok), kind, "carAdded", member_id="member_id", car_id="car_id")
+    if kind == "points":
+        return _event(outcomes, kind, "pointsUpdated", 0, member_id="member_id", new_total="balance_after").unionByName(
+            _event(outcomes, kind, "transactionAdded", 1, member_id="member_id", transaction_id="transaction_id")
+        )
+    if kind == "delete_car":
+        return _event(outcomes.where(ok), kind, "carDeleted", member_id="member_id", car_id="car_id")
+    if kind == "delete_member":
+        return _event(outcomes, kind, "memberDeleted", member_id="member_id")
+    raise ValueError(f"unknown command kind {kind}")
+
+
 def change_feed(result: BatchResult) -> DataFrame:
     """Change events of the accepted requests, numbered by phase, request and position."""
     o = result.outcomes
-    ok = F.col("status") == "ok"
-    points_ok = result.ledger_rows
     events = [
-        _event(o["register"].where(ok), "register", "memberAdded", member_id="member_id", car_id="car_id"),
-        _event(o["add_car"].where(ok), "add_car", "carAdded", member_id="member_id", car_id="car_id"),
-        _event(points_ok, "points", "pointsUpdated", 0, member_id="member_id", new_total="balance_after"),
-        _event(points_ok, "points", "transactionAdded", 1, member_id="member_id", transaction_id="transaction_id"),
-        _event(o["delete_car"].where(ok), "delete_car", "carDeleted", member_id="member_id", car_id="car_id"),
-        _event(o["delete_member"], "delete_member", "memberDeleted", member_id="member_id"),
+        kind_events("register", o["register"]),
+        kind_events("add_car", o["add_car"]),
+        kind_events("points", result.ledger_rows),
+        kind_events("delete_car", o["delete_car"]),
+        kind_events("delete_member", o["delete_member"]),
     ]
     feed = reduce(DataFrame.unionByName, events)
     numbered = with_positions(feed, [F.col("_phase"), F.col("request_id"), F.col("position")], name="seq")
