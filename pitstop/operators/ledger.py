@@ -17,6 +17,11 @@ from pitstop.plans.blocks import block_of, block_width
 
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A UTC wall-clock ``timestamp_ntz`` literal, independent of the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _earned() -> Column:
     """Sum of positive amounts, 0 when none."""
     p = F.col("points_added")
@@ -86,7 +91,7 @@ def late_ledger_entries(transactions: DataFrame) -> DataFrame:
         F.max("_block_max").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_blocks"),
     )
     prev = F.greatest(F.col("_prev_in_block"), F.col("_prev_blocks"))
-    lag = (F.unix_micros(F.col("_prev").cast("timestamp")) - F.unix_micros(F.col("transaction_date").cast("timestamp")))
+    lag = F.timestamp_diff("MICROSECOND", F.col("transaction_date"), F.col("_prev"))
     return (
         local.join(F.broadcast(prior), "_block")
         .withColumn("_prev", prev)
@@ -112,7 +117,7 @@ def balances_as_of(transactions: DataFrame, cutoff: dt.datetime = dt.datetime(20
     """Ledger balance per member counting entries dated at or before ``cutoff``."""
     return (
         transactions.where(
-            F.col("member_id").isNotNull() & (F.col("transaction_date") <= F.lit(cutoff).cast("timestamp_ntz"))
+            F.col("member_id").isNotNull() & (F.col("transaction_date") <= wall_clock(cutoff))
         )
         .groupBy("member_id")
         .agg(F.sum("points_added").alias("balance"), F.count(F.lit(1)).alias("entries"))
@@ -166,14 +171,14 @@ def dormant_members(
     members: DataFrame, transactions: DataFrame, as_of: dt.datetime = dt.datetime(2026, 7, 1), days: int = 180
 ) -> DataFrame:
     """Members with no ledger entry in the ``days`` days before ``as_of``."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = wall_clock(as_of)
     last = (
         transactions.where(F.col("member_id").isNotNull() & (F.col("transaction_date") < as_of_col))
         .groupBy("member_id")
         .agg(F.max("transaction_date").alias("last_activity"))
     )
-    horizon = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
-    gap_us = F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(F.col("last_activity").cast("timestamp"))
+    horizon = wall_clock(as_of - dt.timedelta(days=days))
+    gap_us = F.timestamp_diff("MICROSECOND", F.col("last_activity"), as_of_col)
     return (
         members.select("member_id")
         .join(last, "member_id", "left")
@@ -192,8 +197,8 @@ def top_earners_period(
     earned = (
         transactions.where(
             F.col("member_id").isNotNull()
-            & (d >= F.lit(start).cast("timestamp_ntz"))
-            & (d < F.lit(end).cast("timestamp_ntz"))
+            & (d >= wall_clock(start))
+            & (d < wall_clock(end))
             & (F.col("points_added") > 0)
         )
         .groupBy("member_id")
