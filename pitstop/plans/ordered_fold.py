@@ -18,7 +18,7 @@ below and survives a lost executor.
   whole partition, the summary is the partition's exact transfer function:
   entry state -> exit state. Otherwise the state of the partition's last key
   is computed from a fresh start.
-* Stitch (driver): one small summary per partition is chained in partition
+* Stitch (on the Spark driver): one small summary per partition is chained in partition
   order; the work and data are proportional to the number of partitions.
 * Pass 2 (parallel): each partition labels its rows, starting its first key
   from the stitched entry state.

@@ -1,16 +1,16 @@
 """The login limiter on the raw request log read as a stream.
 
 Attempts arrive up to ten minutes after their own timestamp, so a client's
-attempts cannot be judged as they arrive: an earlier attempt may still come.
-Each micro-batch therefore buffers new attempts and judges, in timestamp
+attempts cannot be labelled as they arrive: an earlier attempt may still come.
+Each micro-batch therefore buffers new attempts and labels, in timestamp
 order, only those older than the newest timestamp seen minus the lateness
 bound, with the same exact fold as the batch job (``pitstop.operators.throttle``).
 Per client the state is its open window (reset time, count); it is dropped
-once the judged horizon passes the reset time, because any later attempt
+once the labelled horizon passes the reset time, because any later attempt
 opens a new window anyway. Repeated deliveries carry an old request id and
 fall below the stream's high-water mark of request ids.
 
-``finish`` judges whatever is still buffered once the input has ended.
+``finish`` labels whatever is still buffered once the input has ended.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ def stream_throttle(spark: SparkSession, source: str, work_dir: str, max_files_p
 
 
 def finish(spark: SparkSession, work_dir: str) -> None:
-    """Judge the attempts still buffered when the input has ended."""
+    """Label the attempts still buffered when the input has ended."""
     store = VersionedStore(spark, f"{work_dir}/state")
     if FINAL_BATCH not in store.committed():
         _step(store, None, FINAL_BATCH, final=True)
