@@ -87,27 +87,28 @@ def classify_point_requests(
 
 
 def _compose(starts: np.ndarray, offs: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
-    """Compose the piecewise offset function with one accepted-if-covered request ``p``."""
+    """Compose the piecewise offset function with one accepted-if-covered request ``p``.
+
+    Pieces are integer intervals [starts[i], starts[i + 1]) with exit = entry + offs[i].
+    An earn shifts every offset; a redemption of ``d`` is accepted on the part of a
+    piece where entry + offset >= d, which splits at most once per piece.
+    """
     if p >= 0:
         return starts, offs + p
-    d = -p
     ends = np.append(starts[1:], _POS_INF)
-    thr = d - offs  # accept iff b >= thr
-    new_s, new_o = [], []
-    for s, e, o, th in zip(starts.tolist(), ends.tolist(), offs.tolist(), thr.tolist()):
-        if th <= s:
-            new_s.append(s)
-            new_o.append(o + p)
-        elif th >= e:
-            new_s.append(s)
-            new_o.append(o)
-        else:
-            new_s.extend((s, th))
-            new_o.extend((o, o + p))
-    s_arr, o_arr = np.asarray(new_s, dtype=np.int64), np.asarray(new_o, dtype=np.int64)
-    keep = np.ones(len(s_arr), dtype=bool)
-    keep[1:] = o_arr[1:] != o_arr[:-1]
-    return s_arr[keep], o_arr[keep]
+    thr = -p - offs
+    accept_all = thr <= starts
+    split = ~accept_all & (thr < ends)
+    counts = 1 + split.astype(np.int64)
+    new_s = np.repeat(starts, counts)
+    new_o = np.repeat(offs, counts)
+    last = np.cumsum(counts) - 1
+    new_o[last[accept_all]] += p
+    new_s[last[split]] = thr[split]
+    new_o[last[split]] += p
+    keep = np.ones(len(new_s), dtype=bool)
+    keep[1:] = new_o[1:] != new_o[:-1]
+    return new_s[keep], new_o[keep]
 
 
 PIECE_BUDGET = 2048
