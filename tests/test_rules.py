@@ -199,3 +199,22 @@ def test_repeated_car_delete(spark):
     deletes = spark.createDataFrame([(1, 1, TS), (2, 1, TS), (2, 1, TS), (3, 5, TS)], SCHEMAS["car_deletes"])
     out = registry.delete_cars(deletes, cars)
     assert by_id(out, "status", "member_id") == {1: ("ok", 1), 2: ("car_not_found", None), 3: ("car_not_found", None)}
+
+
+def test_available_plates(spark):
+    members = members_df(spark, [(1, "Ann", 0, TS)])
+    cars = cars_df(spark, [(10, 1, "sba1a", None), (11, 99, "ORPH1", None)])
+    reqs = spark.createDataFrame(
+        [(1, "A", " sba1a ", None, TS), (2, "B", "orph1", None, TS), (3, "C", None, None, TS), (4, "D", "  ", None, TS), (5, "E", "N 1", None, TS)],
+        SCHEMAS["registrations"],
+    )
+    free = sorted(r["request_id"] for r in registry.available_plates(reqs, members, cars).collect())
+    assert free == [2, 3, 4, 5]
+
+
+def test_member_count_matches_dashboard(spark):
+    members = members_df(spark, [(1, "Ann", 10, None), (2, None, 0, TS), (3, "", 0, TS), (4, "Bo%", 600, TS)])
+    cars = cars_df(spark, [(5, 1, "ka1", "x"), (6, 1, "KA2", None), (7, 2, "ka3", None), (9, 4, None, "Kart")])
+    for q in ("", "ka", "%", "zzz"):
+        expected = directory.member_dashboard(members, cars, q).count()
+        assert directory.member_count(members, cars, q).first()["members"] == expected
