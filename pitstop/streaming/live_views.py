@@ -10,7 +10,9 @@ member wins. Ids are never reused, so once a member is deleted every later
 event for them finds nothing to change.
 
 Events carry ids only; the member, car and ledger rows they refer to come
-from the tables the command batch wrote (``details``).
+from the tables the command batch wrote (``details``). Views are stored in
+member-hash buckets (``pitstop.streaming.state.BucketedView``) so that a
+micro-batch rewrites only the buckets its events touch.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pitstop.operators.directory import member_documents
 from pitstop.operators.history import recent_transactions
-from pitstop.streaming.state import VersionedStore, run_available
+from pitstop.streaming.state import BucketedView, VersionedStore, run_available
 
 FEED = (
     "seq long, kind string, request_id long, position int, event string, member_id long, car_id long, "
@@ -62,22 +64,38 @@ def _deleted_members(ready: DataFrame) -> DataFrame:
     return ready.where(F.col("event") == "memberDeleted").select("member_id").distinct()
 
 
+def _touched(view: BucketedView, ready: DataFrame) -> list[int]:
+    """Buckets of the members the applicable events name (at most ``view.buckets`` values)."""
+    rows = ready.where(F.col("member_id").isNotNull()).select(view.bucket_of(F.col("member_id")).alias("b")).distinct()
+    return sorted(r["b"] for r in rows.collect())
+
+
 def live_members(
     spark: SparkSession, source: str, members: DataFrame, cars: DataFrame, details: Details, work_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, buckets: int = 64,
 ) -> None:
-    """Apply the feed in ``source`` to the member list built from ``members`` and ``cars``."""
+    """Apply the feed in ``source`` to the member list built from ``members`` and ``cars``.
+
+    The view is kept as member rows and car rows in member-hash buckets; a
+    micro-batch rewrites only the buckets of the members its events name.
+    """
     store = VersionedStore(spark, f"{work_dir}/state")
+    member_view = BucketedView(store, "members", MEMBERS, buckets)
+    car_view = BucketedView(store, "cars", CARS, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = store.latest(before=batch_id)
+        ready, waiting, nxt = _ready(store, prev, batch)
         if prev is None:
+            touched = list(range(buckets))
+            m_manifest, c_manifest = {}, {}
             view_members = members
             view_cars = cars.join(members.select("member_id"), "member_id", "left_semi")
         else:
-            view_members = store.read("members", prev, MEMBERS)
-            view_cars = store.read("cars", prev, CARS)
-        ready, waiting, nxt = _ready(store, prev, batch)
+            touched = _touched(member_view, ready)
+            m_manifest, c_manifest = member_view.manifest(prev), car_view.manifest(prev)
+            view_members = member_view.read(m_manifest, touched)
+            view_cars = car_view.read(c_manifest, touched)
         added_members = ready.where(F.col("event") == "memberAdded").select("member_id").join(details.members, "member_id")
         added_car_ids = ready.where(F.col("event").isin("memberAdded", "carAdded") & F.col("car_id").isNotNull()).select("car_id")
         added_cars = added_car_ids.join(details.cars, "car_id")
@@ -99,8 +117,8 @@ def live_members(
             .join(deleted_cars, "car_id", "left_anti")
             .join(new_members.select("member_id"), "member_id", "left_semi")
         )
-        store.write("members", new_members, batch_id)
-        store.write("cars", new_cars, batch_id)
+        member_view.write(new_members, batch_id, m_manifest, touched)
+        car_view.write(new_cars, batch_id, c_manifest, touched)
         store.write("buffer", waiting, batch_id)
         store.write_scalar("marks", {"next_seq": nxt}, batch_id, "next_seq long")
         store.commit(batch_id)
@@ -109,30 +127,42 @@ def live_members(
     run_available(stream, handle, f"{work_dir}/checkpoint")
 
 
-def member_view(spark: SparkSession, work_dir: str) -> DataFrame:
+def member_view(spark: SparkSession, work_dir: str, buckets: int = 64) -> DataFrame:
     store = VersionedStore(spark, f"{work_dir}/state")
     v = store.latest()
-    return member_documents(store.read("members", v, MEMBERS), store.read("cars", v, CARS))
+    members = BucketedView(store, "members", MEMBERS, buckets)
+    cars = BucketedView(store, "cars", CARS, buckets)
+    return member_documents(members.read(members.manifest(v)), cars.read(cars.manifest(v)))
 
 
 def live_history(
     spark: SparkSession, source: str, members: DataFrame, transactions: DataFrame, details: Details, work_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, buckets: int = 64,
 ) -> None:
-    """Apply transaction and deletion events in ``source`` to the members' recent histories."""
+    """Apply transaction and deletion events in ``source`` to the members' recent histories.
+
+    Histories and the set of present members are kept in member-hash buckets;
+    a micro-batch rewrites only the buckets of the members its events name.
+    """
     store = VersionedStore(spark, f"{work_dir}/state")
+    history_view = BucketedView(store, "history", HISTORY, buckets)
+    present_view = BucketedView(store, "present", PRESENT, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = store.latest(before=batch_id)
+        ready, waiting, nxt = _ready(store, prev, batch)
         if prev is None:
+            touched = list(range(buckets))
+            h_manifest, p_manifest = {}, {}
             present = members.select("member_id")
             hist = recent_transactions(transactions).join(present, "member_id", "left_semi").select(
                 "member_id", "transaction_id", "points_added", "description", "transaction_date"
             )
         else:
-            present = store.read("present", prev, PRESENT)
-            hist = store.read("history", prev, HISTORY)
-        ready, waiting, nxt = _ready(store, prev, batch)
+            touched = _touched(history_view, ready)
+            h_manifest, p_manifest = history_view.manifest(prev), present_view.manifest(prev)
+            present = present_view.read(p_manifest, touched)
+            hist = history_view.read(h_manifest, touched)
         deleted = _deleted_members(ready)
         joined = ready.where(F.col("event") == "memberAdded").select("member_id")
         new_present = present.unionByName(joined).distinct().join(deleted, "member_id", "left_anti").checkpoint(eager=True)
@@ -142,13 +172,9 @@ def live_history(
             .join(details.ledger, "transaction_id")
             .select("member_id", "transaction_id", "points_added", "description", "transaction_date")
         )
-        new_hist = (
-            hist.unionByName(added)
-            .dropDuplicates(["transaction_id"])
-            .join(new_present, "member_id", "left_semi")
-        )
-        store.write("history", new_hist, batch_id)
-        store.write("present", new_present, batch_id)
+        new_hist = hist.unionByName(added).dropDuplicates(["transaction_id"]).join(new_present, "member_id", "left_semi")
+        history_view.write(new_hist, batch_id, h_manifest, touched)
+        present_view.write(new_present, batch_id, p_manifest, touched)
         store.write("buffer", waiting, batch_id)
         store.write_scalar("marks", {"next_seq": nxt}, batch_id, "next_seq long")
         store.commit(batch_id)
@@ -157,6 +183,7 @@ def live_history(
     run_available(stream, handle, f"{work_dir}/checkpoint")
 
 
-def history_view(spark: SparkSession, work_dir: str) -> DataFrame:
+def history_view(spark: SparkSession, work_dir: str, buckets: int = 64) -> DataFrame:
     store = VersionedStore(spark, f"{work_dir}/state")
-    return store.read("history", store.latest(), HISTORY)
+    view = BucketedView(store, "history", HISTORY, buckets)
+    return view.read(view.manifest(store.latest()))

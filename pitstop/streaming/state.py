@@ -93,3 +93,49 @@ def above_mark(df: DataFrame, mark: int | None) -> DataFrame:
 def max_opt(*values):
     present = [v for v in values if v is not None]
     return max(present) if present else None
+
+
+class BucketedView:
+    """A table kept in member-hash buckets, rewritten one bucket at a time.
+
+    ``<root>/<name>/v=<batch>/_bucket=<k>/`` holds bucket ``k`` as written by
+    micro-batch ``batch``; a manifest (one row per bucket, versioned with the
+    store) says which version of each bucket is current. A micro-batch
+    rewrites only the buckets its changes touch, so its cost follows the
+    change, not the size of the view.
+    """
+
+    def __init__(self, store: VersionedStore, name: str, schema: str, buckets: int = 64):
+        self.store, self.name, self.schema, self.buckets = store, name, schema, buckets
+
+    def bucket_of(self, member_id) -> "F.Column":
+        return F.pmod(F.xxhash64(member_id), F.lit(self.buckets)).cast("int")
+
+    def manifest(self, version: int | None) -> dict[int, int]:
+        if version is None:
+            return {}
+        rows = self.store.read(f"{self.name}_manifest", version, "bucket int, version long").collect()
+        return {r["bucket"]: r["version"] for r in rows}
+
+    def read(self, manifest: dict[int, int], buckets: list[int] | None = None) -> DataFrame:
+        spark = self.store.spark
+        wanted = sorted(manifest) if buckets is None else [b for b in buckets if b in manifest]
+        paths = []
+        for b in wanted:
+            path = f"{self.store.root}/{self.name}/v={manifest[b]}/_bucket={b}"
+            fs, p = self.store._fs_path(path)
+            if fs.exists(p):
+                paths.append(path)
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, df: DataFrame, version: int, manifest: dict[int, int], touched: list[int]) -> dict[int, int]:
+        """Write the rows of the touched buckets as ``version``; returns the new manifest."""
+        rows = df.withColumn("_bucket", self.bucket_of(F.col("member_id")))
+        rows.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.store.root}/{self.name}/v={version}")
+        updated = dict(manifest)
+        updated.update({b: version for b in touched})
+        table = self.store.spark.createDataFrame(sorted(updated.items()), "bucket int, version long")
+        self.store.write(f"{self.name}_manifest", table, version)
+        return updated
