@@ -9,7 +9,7 @@ aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitstop.functions.text import TIERS, day_month_year, nullif_empty, strip_blanks, tier_of
@@ -160,10 +160,8 @@ def top_members_by_balance(members: DataFrame, k: int = 100) -> DataFrame:
 
 
 def _rank_small(df: DataFrame, order: list[Column]) -> DataFrame:
-    from pyspark.sql import Window
-
-    # Only applied to the output of a top-k, so the window holds at most k rows.
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    """Number the rows of a top-k result; the window holds at most k rows."""
+    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def member_document_json(docs: DataFrame) -> DataFrame:
