@@ -63,34 +63,25 @@ def stored_table_checks(members: DataFrame, cars: DataFrame, transactions: DataF
         return nullif_empty(strip_blanks(c)).isNull()
 
     def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
-    member_stats = members.agg(
-        count_if(blank("full_name")).alias("members/blank_name"),
-        count_if(F.col("total_points").isNull()).alias("members/null_points"),
-        count_if(F.col("total_points") < 0).alias("members/negative_points"),
-        count_if(F.col("date_joined").isNull()).alias("members/null_joined"),
-    )
-    car_stats = cars.agg(count_if(blank("car_plate")).alias("cars/blank_plate"))
-    car_orphans = cars.join(ids, "member_id", "left_anti").agg(F.count(F.lit(1)).alias("cars/orphan"))
-    shared = plate_conflict_audit(members, cars).agg(
-        F.coalesce(F.sum("cars"), F.lit(0)).cast("long").alias("cars/shared_plate")
-    )
-    entry_stats = transactions.agg(count_if(F.col("transaction_date").isNull()).alias("point_transactions/null_date"))
-    entry_orphans = transactions.join(ids, "member_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("point_transactions/orphan")
-    )
-    # Each side is a one-row aggregate, so the cross joins stay one row wide.
-    wide = reduce(lambda a, b: a.crossJoin(b), [member_stats, car_stats, car_orphans, shared, entry_stats, entry_orphans])
-    names = [c for c in wide.columns]
-    stacked = wide.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"`{n}`").cast("long").alias("violations")) for n in names])).alias("s")
-    )
-    return stacked.select(
-        F.substring_index("s.name", "/", 1).alias("table_name"),
-        F.substring_index("s.name", "/", -1).alias("check"),
-        F.col("s.violations").alias("violations"),
-    )
+    def check(df: DataFrame, table: str, name: str, violations) -> DataFrame:
+        return df.agg(violations.alias("violations")).select(
+            F.lit(table).alias("table_name"), F.lit(name).alias("check"), "violations"
+        )
+
+    checks = [
+        check(members, "members", "blank_name", count_if(blank("full_name"))),
+        check(members, "members", "null_points", count_if(F.col("total_points").isNull())),
+        check(members, "members", "negative_points", count_if(F.col("total_points") < 0)),
+        check(members, "members", "null_joined", count_if(F.col("date_joined").isNull())),
+        check(cars.join(ids, "member_id", "left_anti"), "cars", "orphan", F.count(F.lit(1))),
+        check(cars, "cars", "blank_plate", count_if(blank("car_plate"))),
+        check(plate_conflict_audit(members, cars), "cars", "shared_plate", F.coalesce(F.sum("cars"), F.lit(0)).cast("long")),
+        check(transactions.join(ids, "member_id", "left_anti"), "point_transactions", "orphan", F.count(F.lit(1))),
+        check(transactions, "point_transactions", "null_date", count_if(F.col("transaction_date").isNull())),
+    ]
+    return reduce(DataFrame.unionByName, checks)
 
 
 def out_of_order(requests: DataFrame, time_col: str) -> DataFrame:
@@ -120,14 +111,17 @@ def command_log_quality(logs: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in logs.items():
         time_col = "ts_ms" if "ts_ms" in df.columns else "ts"
-        counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("request_id").alias("requests"))
-        late = out_of_order(df, time_col).agg(F.count(F.lit(1)).alias("late"))
-        parts.append(
-            counts.crossJoin(late).select(
-                F.lit(name).alias("log"), "rows", "requests", (F.col("rows") - F.col("requests")).alias("repeated"), "late"
-            )
+        counts = df.agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("request_id").alias("requests"), F.lit(0).cast("long").alias("late")
         )
-    return reduce(DataFrame.unionByName, parts)
+        late = out_of_order(df, time_col).agg(
+            F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("requests"), F.count(F.lit(1)).alias("late")
+        )
+        parts.append(counts.unionByName(late).select(F.lit(name).alias("log"), "rows", "requests", "late"))
+    per_log = reduce(DataFrame.unionByName, parts).groupBy("log").agg(
+        F.sum("rows").cast("long").alias("rows"), F.sum("requests").cast("long").alias("requests"), F.sum("late").cast("long").alias("late")
+    )
+    return per_log.select("log", "rows", "requests", (F.col("rows") - F.col("requests")).alias("repeated"), "late")
 
 
 def preset_usage(presets: DataFrame, requests: DataFrame) -> DataFrame:

@@ -254,17 +254,13 @@ def frequent_descriptions(transactions: DataFrame, share: float = 0.01) -> DataF
     """Descriptions in at least ``share`` of all ledger rows, with their counts.
 
     Counts are exact (map-side combined), which always satisfies the
-    approximate report's bounds; the total row count is a one-row aggregate.
+    approximate report's bounds; the total row count comes back as one number.
     """
-    total = transactions.agg(F.count(F.lit(1)).alias("_n"))
+    total = transactions.count()
     counts = transactions.where(F.col("description").isNotNull()).groupBy("description").agg(
         F.count(F.lit(1)).alias("approx_count")
     )
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("approx_count") >= F.lit(share) * F.col("_n"))
-        .select("description", "approx_count")
-    )
+    return counts.where(F.col("approx_count") >= F.lit(share * total)).select("description", "approx_count")
 
 
 LEDGER_BALANCES_SQL = """

@@ -251,11 +251,11 @@ def new_ledger_rows(outcomes: DataFrame, requests: DataFrame, transactions: Data
     New ids are the highest stored id plus the request id: unique, above every
     existing id, and the same when a failed run is repeated.
     """
-    base = transactions.agg(F.coalesce(F.max("transaction_id"), F.lit(0)).alias("_base"))
+    base = int(transactions.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0])
     ts = distinct_requests(requests).select("request_id", "ts")
     ok = outcomes.where(F.col("status") == "ok").join(ts, "request_id")
-    return ok.crossJoin(F.broadcast(base)).select(
-        (F.col("_base") + F.col("request_id")).alias("transaction_id"),
+    return ok.select(
+        (F.lit(base) + F.col("request_id")).alias("transaction_id"),
         "member_id",
         F.col("points").alias("points_added"),
         "description",

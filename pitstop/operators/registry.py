@@ -37,8 +37,9 @@ def requested_model(raw: Column) -> Column:
     return F.when(raw.isNull() | (raw == ""), F.lit(None).cast("string")).otherwise(strip_blanks(raw))
 
 
-def _max_id(df: DataFrame, col: str, alias: str) -> DataFrame:
-    return df.agg(F.coalesce(F.max(col), F.lit(0)).alias(alias))
+def max_id(df: DataFrame, col: str) -> int:
+    """Highest id of a table (0 when empty), fetched as one number."""
+    return int(df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0])
 
 
 def _with_stored_owner(
@@ -92,8 +93,9 @@ def register_members(
     owner = F.when(F.col("status") == "plate_taken", F.coalesce(F.col("_stored_owner"), F.col("_claim_name")))
     raw_model_given = F.col("_raw_model").isNotNull() & (F.col("_raw_model") != "")
     has_car = (F.col("status") == "ok") & (has_plate | raw_model_given)
-    bases = _max_id(members, "member_id", "_member_base").crossJoin(_max_id(cars, "car_id", "_car_base"))
-    out = claimed.withColumn("status", status).crossJoin(F.broadcast(bases))
+    out = claimed.withColumn("status", status).withColumns(
+        {"_member_base": F.lit(max_id(members, "member_id")), "_car_base": F.lit(max_id(cars, "car_id"))}
+    )
     return out.select(
         "request_id",
         "status",
@@ -148,8 +150,7 @@ def add_cars(
         .when(~F.col("_known"), F.lit("member_not_found"))
         .otherwise(F.lit("ok"))
     )
-    base = _max_id(cars, "car_id", "_car_base")
-    out = claimed.withColumn("status", status).crossJoin(F.broadcast(base))
+    out = claimed.withColumn("status", status).withColumn("_car_base", F.lit(max_id(cars, "car_id")))
     ok = F.col("status") == "ok"
     return out.select(
         "request_id",

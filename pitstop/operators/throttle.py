@@ -308,17 +308,15 @@ def login_anomaly_score(labelled: DataFrame) -> DataFrame:
         F.max("n").cast("double").alias("peak_window"),
     )
     names = ["attempts", "blocked_share", "limited_windows", "peak_window"]
-    med = feats.agg(*[F.percentile_approx(c, 0.5, 1000).alias(c) for c in names])
-    mads = (
-        feats.crossJoin(F.broadcast(med.select(*[F.col(c).alias(f"m_{c}") for c in names])))
-        .select(*[F.abs(F.col(c) - F.col(f"m_{c}")).alias(c) for c in names])
-        .agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"d_{c}") for c in names])
-    )
-    # med and mads are one-row aggregates.
-    scored = feats.crossJoin(F.broadcast(med.select(*[F.col(c).alias(f"m_{c}") for c in names]))).crossJoin(F.broadcast(mads))
+    # One row of medians, then one row of median absolute deviations, fetched as numbers.
+    med = feats.agg(*[F.percentile_approx(c, 0.5, 1000).alias(c) for c in names]).first().asDict()
+    mad = feats.agg(
+        *[F.percentile_approx(F.abs(F.col(c) - F.lit(med[c] or 0.0)), 0.5, 1000).alias(c) for c in names]
+    ).first().asDict()
     zs = [
-        F.greatest(F.lit(0.0), (F.col(c) - F.col(f"m_{c}")) / F.greatest(F.col(f"d_{c}") * 1.4826, F.lit(1e-9)))
+        F.greatest(F.lit(0.0), (F.col(c) - F.lit(med[c] or 0.0)) / F.lit(max((mad[c] or 0.0) * 1.4826, 1e-9)))
         for c in names
     ]
     score = sum(zs[1:], zs[0]) / F.lit(float(len(names)))
+    scored = feats
     return scored.select("client", *names, F.round(score, 4).alias("score"))

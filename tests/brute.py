@@ -254,3 +254,19 @@ def delete_members(tables_dir: str) -> pd.DataFrame:
     return pd.DataFrame(
         out, columns=["request_id", "member_id", "status", "removed_member", "cars_removed", "transactions_removed"]
     )
+
+
+def command_log_quality(tables_dir: str) -> pd.DataFrame:
+    out = []
+    for name in ("registrations", "car_requests", "point_requests", "car_deletes", "member_deletes", "setting_writes", "api_log"):
+        log = load(tables_dir, name)
+        time_col = "ts_ms" if name == "api_log" else "ts"
+        distinct = log[["request_id", time_col]].drop_duplicates().sort_values("request_id")
+        late, latest = 0, None
+        for t in distinct[time_col].tolist():
+            if latest is not None and t < latest:
+                late += 1
+            latest = t if latest is None or t > latest else latest
+        requests = log.request_id.nunique()
+        out.append((name, len(log), requests, len(log) - requests, late))
+    return pd.DataFrame(out, columns=["log", "rows", "requests", "repeated", "late"])

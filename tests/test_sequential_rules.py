@@ -80,3 +80,9 @@ def test_admit_points_replays_partitions_beyond_the_piece_budget(spark, tables,
     reqs, members, presets = read_tables(spark, d, "point_requests", "members", "presets")
     got = points.admit_points(reqs, members, presets, False, 48).toPandas()
     assert diff(got, brute.admit_points(d)) is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_command_log_quality(spark, tables, scale):
+    d = tables(scale)
+    assert diff(jobs.command_log_quality(spark, d).toPandas(), brute.command_log_quality(d)) is None
