@@ -247,7 +247,7 @@ def approx_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _labelled_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return throttle.throttle_attempts(api.login_attempts(read_table(spark, tables_dir, "api_log")))
+    return throttle.throttle_attempts(api.login_attempts(read_table(spark, tables_dir, "api_log"), dedupe=False))
 
 
 def login_throttle(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,10 +168,7 @@ def label(rows: pd.DataFrame, entry):
             b += int(p)
             status.append("ok")
         after.append(b)
-    out = pd.DataFrame(
-        {"request_id": rows["request_id"].to_numpy(dtype=np.int64), "status": status, "balance_after": np.asarray(after, dtype=np.int64)}
-    )
-    return out, b
+    return _labelled(rows, status, after), b
 
 
 def label_all(rows: pd.DataFrame, entry) -> pd.DataFrame:
@@ -194,8 +191,19 @@ def label_all(rows: pd.DataFrame, entry) -> pd.DataFrame:
             b += int(p)
             status.append("ok")
         after.append(b)
+    return _labelled(rows, status, after)
+
+
+def _labelled(rows: pd.DataFrame, status: list, after: list) -> pd.DataFrame:
     return pd.DataFrame(
-        {"request_id": rows["request_id"].to_numpy(dtype=np.int64), "status": status, "balance_after": np.asarray(after, dtype=np.int64)}
+        {
+            "request_id": rows["request_id"].to_numpy(dtype=np.int64),
+            "member_id": rows["member_id"].to_numpy(dtype=np.int64),
+            "points": rows["points"].to_numpy(dtype=np.int64),
+            "description": rows["description"].to_numpy(),
+            "status": status,
+            "balance_after": np.asarray(after, dtype=np.int64),
+        }
     )
 
 
@@ -206,8 +214,9 @@ BALANCE_FOLD = FoldSpec(
     summarize=summarize,
     advance=advance,
     label=label,
-    output_schema="request_id long, status string, balance_after long",
+    output_schema="request_id long, member_id long, points long, description string, status string, balance_after long",
     label_all=label_all,
+    dedupe_on="request_id",
 )
 
 
@@ -220,16 +229,19 @@ def admit_points(
     in strict mode not a number), ``member_not_found``, ``insufficient_points``,
     ``ok``. ``balance_after`` is NULL for unknown members.
     """
-    classified = classify_point_requests(requests, members, presets, strict)
+    classified = classify_point_requests(requests, members, presets, strict, dedupe=False)
     known = classified.where("known")
-    unknown = classified.where(~F.col("known")).select(
+    # Requests of unknown members are few; repeated deliveries among them are dropped here,
+    # those of known members inside the fold, after its sort (no separate shuffle).
+    unknown = classified.where(~F.col("known")).dropDuplicates(["request_id"]).select(
         "request_id", "member_id", "points", "description",
         F.when(F.col("valid"), F.lit("member_not_found")).otherwise(F.lit("invalid_points")).alias("status"),
         F.lit(None).cast("long").alias("balance_after"),
     )
-    folded = run_fold(known.select("request_id", "member_id", "points", "valid", "opening"), BALANCE_FOLD, num_partitions)
-    decided = known.select("request_id", "member_id", "points", "description").join(folded, "request_id")
-    return decided.select(*OUTCOME_COLUMNS).unionByName(unknown.select(*OUTCOME_COLUMNS))
+    folded = run_fold(
+        known.select("request_id", "member_id", "points", "valid", "opening", "description"), BALANCE_FOLD, num_partitions
+    )
+    return folded.select(*OUTCOME_COLUMNS).unionByName(unknown.select(*OUTCOME_COLUMNS))
 
 
 def post_balances(members: DataFrame, outcomes: DataFrame) -> DataFrame:

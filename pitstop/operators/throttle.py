@@ -241,6 +241,7 @@ THROTTLE = FoldSpec(
     label=label,
     output_schema=LABEL_SCHEMA,
     label_all=label_all,
+    dedupe_on="request_id",
 )
 
 
@@ -249,13 +250,15 @@ def throttle_attempts(attempts: DataFrame, num_partitions: int | None = None) ->
 
     Optional columns ``open_reset`` and ``open_count`` carry a client's open
     window in from earlier data (a stream's state); NULL means no window.
+    Repeated deliveries (identical rows) may be present: they are dropped
+    after the fold's sort, without a separate shuffle.
     """
     cols = ["request_id", "client", "ts_ms"] + [c for c in ("open_reset", "open_count") if c in attempts.columns]
     return run_fold(attempts.select(*cols), THROTTLE, num_partitions)
 
 
 def login_throttle(api_log: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    labelled = throttle_attempts(login_attempts(api_log), num_partitions)
+    labelled = throttle_attempts(login_attempts(api_log, dedupe=False), num_partitions)
     return labelled.select("request_id", "client", "ts_ms", "allowed", "minutes_left")
 
 

@@ -59,13 +59,22 @@ class FoldSpec:
     label_all: Callable[[pd.DataFrame, Any], pd.DataFrame] | None = None
     # exception ``advance`` raises when its summary cannot map an entry state
     replay_on: type[Exception] | None = None
+    # column whose repeated values mark identical copies (adjacent after the sort); dropped in both passes
+    dedupe_on: str | None = None
 
 
-def _partition_frame(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+def _partition_frame(batches: Iterator[pd.DataFrame], dedupe_on: str | None = None) -> pd.DataFrame:
     frames = [b for b in batches if len(b)]
     if not frames:
         return pd.DataFrame()
-    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if dedupe_on is not None:
+        # Identical copies share the whole sort key, so they are adjacent and in one partition.
+        values = pdf[dedupe_on].to_numpy()
+        keep = np.ones(len(values), dtype=bool)
+        keep[1:] = values[1:] != values[:-1]
+        pdf = pdf[keep].reset_index(drop=True)
+    return pdf
 
 
 def _key_runs(keys: pd.Series) -> list[tuple[int, int]]:
@@ -91,7 +100,7 @@ def _replay(laid: DataFrame, spec: FoldSpec, pid: int, incoming: Any) -> Any:
     columns = laid.columns
 
     def run(rows):
-        pdf = pd.DataFrame([tuple(r) for r in rows], columns=columns)
+        pdf = _partition_frame(iter([pd.DataFrame([tuple(r) for r in rows], columns=columns)]), spec.dedupe_on)
         _, exit_state = spec.label(pdf, incoming)
         return [pickle.dumps(exit_state)]
 
@@ -106,7 +115,7 @@ def run_fold(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) -
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        pdf = _partition_frame(batches)
+        pdf = _partition_frame(batches, spec.dedupe_on)
         if pdf.empty:
             return
         runs = _key_runs(pdf[spec.key])
@@ -143,7 +152,7 @@ def run_fold(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) -
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        pdf = _partition_frame(batches)
+        pdf = _partition_frame(batches, spec.dedupe_on)
         if pdf.empty:
             return
         state_in = entry.get(TaskContext.get().partitionId())

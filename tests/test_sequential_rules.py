@@ -17,7 +17,7 @@ from pitstop.sources.tables import read_table, read_tables
 @pytest.mark.parametrize("partitions", [3, 48])
 def test_login_throttle(spark, tables, scale, partitions):
     d = tables(scale)
-    got = throttle.throttle_attempts(api_log.login_attempts(read_table(spark, d, "api_log")), partitions)
+    got = throttle.throttle_attempts(api_log.login_attempts(read_table(spark, d, "api_log"), dedupe=False), partitions)
     got = got.drop("count_after").toPandas()
     assert diff(got, brute.login_throttle(d)) is None
 
