@@ -104,3 +104,25 @@ def test_anomaly_scores_rank_heavy_clients_first(spark, tables):
     assert (scores.score >= 0).all()
     top = scores.sort_values("score", ascending=False).head(5)
     assert (top.blocked_share > 0).any()
+
+
+def test_ingest_writes_typed_commands_and_quarantine(spark, tables, scratch):
+    d = tables("sf0.001")
+    out = f"{scratch}/commands"
+    classified = jobs.ingest_api_log(spark, d, out_dir=out).toPandas()
+    log = brute.load(d, "api_log").drop_duplicates("request_id")
+    points = spark.read.parquet(f"{out}/add_points").toPandas()
+    accepted = classified[(classified.kind == "add_points") & ~classified.quarantined]
+    assert sorted(points.request_id) == sorted(accepted.request_id)
+    bodies = dict(zip(log.request_id, log.body))
+    for r in points.itertuples():
+        body = json.loads(bodies[r.request_id]) if bodies[r.request_id] else {}
+        raw = body.get("memberId")
+        expected = int(raw) if raw is not None and str(raw).isdigit() else None
+        assert (None if pd.isna(r.member_id) else int(r.member_id)) == expected
+        assert r.points == (None if body.get("points") is None else str(body["points"]))
+    quarantined = spark.read.parquet(f"{out}/quarantined").toPandas()
+    assert sorted(quarantined.request_id) == sorted(classified[classified.quarantined].request_id)
+    assert all(quarantined.body.fillna("").eq(quarantined.request_id.map(lambda i: bodies[i] or "")))
+    logins = spark.read.parquet(f"{out}/login").toPandas()
+    assert "password" not in logins.columns and set(logins.columns) == {"request_id", "ts_ms", "client"}
