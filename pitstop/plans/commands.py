@@ -55,11 +55,12 @@ def run_command_batch(
 ) -> BatchResult:
     """Apply the five phases; returns every phase's outcomes and the final tables."""
     registered = _pin(reg.register_members(registrations, members, cars))
-    members1 = _pin(members.unionByName(reg.registered_members(registered)))
+    # Unions of a stored table with a checkpointed phase output: short lineage, nothing costly to recompute.
+    members1 = members.unionByName(reg.registered_members(registered))
     cars1 = cars.unionByName(reg.registered_cars(registered))
 
     added = _pin(reg.add_cars(car_requests, members1, cars1))
-    cars2 = _pin(cars1.unionByName(reg.added_cars(added)))
+    cars2 = cars1.unionByName(reg.added_cars(added))
 
     admitted = _pin(pts.admit_points(point_requests, members1, presets))
     members3 = pts.post_balances(members1, admitted)
