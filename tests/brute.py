@@ -20,7 +20,10 @@ BLANKS = "".join(chr(c) for c in range(sys.maxunicode + 1) if unicodedata.catego
 LEADING_INT = re.compile(r"[+-]?[0-9]+")
 
 
-def load(tables_dir: str, name: str) -> pd.DataFrame:
+def load(tables_dir, name: str) -> pd.DataFrame:
+    """A table from a folder of parquet files, or from a dict of already loaded tables."""
+    if isinstance(tables_dir, dict):
+        return tables_dir[name].copy()
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pandas()
 
 
@@ -270,3 +273,45 @@ def command_log_quality(tables_dir: str) -> pd.DataFrame:
         requests = log.request_id.nunique()
         out.append((name, len(log), requests, len(log) - requests, late))
     return pd.DataFrame(out, columns=["log", "rows", "requests", "repeated", "late"])
+
+
+def run_command_batch(tables_dir: str) -> pd.DataFrame:
+    """The five phases in order, each on the tables the earlier ones left; (kind, request_id, status)."""
+    t = {n: load(tables_dir, n) for n in (
+        "registrations", "car_requests", "point_requests", "car_deletes", "member_deletes",
+        "members", "cars", "point_transactions", "presets",
+    )}
+    out = []
+    regs = register_members(t)
+    out += [("register", r, s) for r, s in zip(regs.request_id, regs.status)]
+    raw = dedupe(t["registrations"]).set_index("request_id")
+    member_base, car_base = int(t["members"].member_id.max()), int(t["cars"].car_id.max())
+    new_members, new_cars = [], []
+    for r in regs[regs.status == "ok"].itertuples(index=False):
+        mid = member_base + r.request_id
+        new_members.append((mid, r.full_name, 0, raw.loc[r.request_id, "ts"]))
+        raw_model = none(raw.loc[r.request_id, "car_model"])
+        if r.car_plate or raw_model:
+            new_cars.append((car_base + r.request_id, mid, r.car_plate, r.car_model))
+    t["members"] = pd.concat([t["members"], pd.DataFrame(new_members, columns=t["members"].columns)], ignore_index=True)
+    t["cars"] = pd.concat([t["cars"], pd.DataFrame(new_cars, columns=t["cars"].columns)], ignore_index=True)
+
+    added = add_cars(t)
+    out += [("add_car", r, s) for r, s in zip(added.request_id, added.status)]
+    car_base = int(t["cars"].car_id.max())
+    ok = added[added.status == "ok"]
+    more = pd.DataFrame(
+        [(car_base + r.request_id, r.member_id, r.car_plate, r.car_model) for r in ok.itertuples(index=False)],
+        columns=t["cars"].columns,
+    )
+    t["cars"] = pd.concat([t["cars"], more], ignore_index=True)
+
+    admitted = admit_points(t)
+    out += [("points", r, s) for r, s in zip(admitted.request_id, admitted.status)]
+
+    deleted = delete_cars(t)
+    out += [("delete_car", r, s) for r, s in zip(deleted.request_id, deleted.status)]
+
+    for r in dedupe(t["member_deletes"]).itertuples(index=False):
+        out.append(("delete_member", int(r.request_id), "ok"))
+    return pd.DataFrame(out, columns=["kind", "request_id", "status"])

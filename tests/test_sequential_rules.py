@@ -86,3 +86,10 @@ def test_admit_points_replays_partitions_beyond_the_piece_budget(spark, tables,
 def test_command_log_quality(spark, tables, scale):
     d = tables(scale)
     assert diff(jobs.command_log_quality(spark, d).toPandas(), brute.command_log_quality(d)) is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_run_command_batch(spark, tables, scale):
+    d = tables(scale)
+    got = jobs.run_command_batch(spark, d).toPandas()
+    assert diff(got, brute.run_command_batch(d)) is None
