@@ -315,3 +315,87 @@ def run_command_batch(tables_dir: str) -> pd.DataFrame:
     for r in dedupe(t["member_deletes"]).itertuples(index=False):
         out.append(("delete_member", int(r.request_id), "ok"))
     return pd.DataFrame(out, columns=["kind", "request_id", "status"])
+
+
+ROUTES = [
+    ("login", "POST", r"/api/login"),
+    ("add_points", "POST", r"/api/add-points"),
+    ("register", "POST", r"/api/new-member"),
+    ("add_car", "POST", r"/api/add-car/([^/]+)"),
+    ("delete_car", "DELETE", r"/api/delete-car/([^/]+)"),
+    ("delete_member", "DELETE", r"/api/delete-member/([^/]+)"),
+    ("change_password", "POST", r"/api/change-password"),
+    ("list_members", "GET", r"/api/members"),
+    ("history", "GET", r"/api/transactions/([^/]+)"),
+]
+
+
+def ingest_api_log(tables_dir: str) -> pd.DataFrame:
+    log = load(tables_dir, "api_log").drop_duplicates("request_id")
+    out = []
+    for r in log.itertuples(index=False):
+        kind, path_id = "other", None
+        for name, method, pattern in ROUTES:
+            m = re.fullmatch(pattern, r.path)
+            if r.method == method and m:
+                kind, path_id = name, (m.group(1) if m.groups() else None)
+                break
+        body = none(r.body)
+        try:
+            valid_body = body is None or body == "" or isinstance(json.loads(body), dict)
+        except ValueError:
+            valid_body = False
+        id_ok = path_id is None or (re.fullmatch(r"[0-9]+", path_id) is not None and int(path_id) < 2**63)
+        out.append((int(r.request_id), int(r.ts_ms), kind, path_id, valid_body, id_ok, not valid_body or not id_ok or kind == "other"))
+    return pd.DataFrame(out, columns=["request_id", "ts_ms", "kind", "path_id", "valid_body", "id_ok", "quarantined"])
+
+
+def password_change_validation(tables_dir: str) -> pd.DataFrame:
+    log = load(tables_dir, "api_log")
+    log = log[(log.method == "POST") & (log.path == "/api/change-password")].drop_duplicates("request_id")
+    out = []
+    for r in log.itertuples(index=False):
+        try:
+            body = json.loads(none(r.body)) if none(r.body) else None
+        except ValueError:
+            body = None
+        if not isinstance(body, dict):
+            status = "bad_body"
+        else:
+            new = body.get("newPassword")
+            short = not isinstance(new, str) or len(new.encode("utf-16-le")) // 2 < 4
+            status = "too_short" if short else "to_verify"
+        out.append((int(r.request_id), status))
+    return pd.DataFrame(out, columns=["request_id", "status"])
+
+
+def tier(balance: int) -> str:
+    return "GOLD" if balance >= 1000 else "SILVER" if balance >= 500 else "BRONZE"
+
+
+def post_balances(tables_dir: str) -> pd.DataFrame:
+    members = load(tables_dir, "members")
+    outcomes = admit_points(tables_dir)
+    added = outcomes[outcomes.status == "ok"].groupby("member_id").points.sum().to_dict()
+    rows = []
+    for m in members.itertuples(index=False):
+        stored = none(m.total_points)
+        if m.member_id in added:
+            total = (0 if stored is None else int(stored)) + int(added[m.member_id])
+        else:
+            total = stored
+        rows.append((int(m.member_id), none(m.full_name), total, none(m.date_joined)))
+    return pd.DataFrame(rows, columns=["member_id", "full_name", "total_points", "date_joined"])
+
+
+def tier_transitions(tables_dir: str) -> pd.DataFrame:
+    members = load(tables_dir, "members")
+    opening = {int(m.member_id): 0 if none(m.total_points) is None else int(m.total_points) for m in members.itertuples()}
+    outcomes = admit_points(tables_dir)
+    rows = []
+    for mid, group in outcomes[outcomes.status == "ok"].groupby("member_id"):
+        before = opening[int(mid)]
+        after = before + int(group.points.sum())
+        if tier(before) != tier(after):
+            rows.append((int(mid), before, after, tier(before), tier(after)))
+    return pd.DataFrame(rows, columns=["member_id", "balance_before", "balance_after", "tier_before", "tier_after"])

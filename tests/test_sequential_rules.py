@@ -93,3 +93,22 @@ def test_run_command_batch(spark, tables, scale):
     d = tables(scale)
     got = jobs.run_command_batch(spark, d).toPandas()
     assert diff(got, brute.run_command_batch(d)) is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_ingest_api_log_classification(spark, tables, scale):
+    d = tables(scale)
+    assert diff(jobs.ingest_api_log(spark, d).toPandas(), brute.ingest_api_log(d)) is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_password_change_validation(spark, tables, scale):
+    d = tables(scale)
+    assert diff(jobs.password_change_validation(spark, d).toPandas(), brute.password_change_validation(d)) is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_post_balances_and_tier_transitions(spark, tables, scale):
+    d = tables(scale)
+    assert diff(jobs.post_balances(spark, d).toPandas(), brute.post_balances(d)) is None
+    assert diff(jobs.tier_transitions(spark, d).toPandas(), brute.tier_transitions(d)) is None
