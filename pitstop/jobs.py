@@ -512,3 +512,11 @@ def redemption_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     members, tx = read_tables(spark, tables_dir, "members", "point_transactions")
     return propensity.redemption_propensity(members, tx)
+
+
+def shared_plate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members linked through shared plates (cars and car requests), grouped transitively."""
+    from pitstop.operators import plate_groups
+
+    members, cars, requests = read_tables(spark, tables_dir, "members", "cars", "car_requests")
+    return plate_groups.shared_plate_groups(members, cars, requests)

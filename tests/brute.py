@@ -399,3 +399,46 @@ def tier_transitions(tables_dir: str) -> pd.DataFrame:
         if tier(before) != tier(after):
             rows.append((int(mid), before, after, tier(before), tier(after)))
     return pd.DataFrame(rows, columns=["member_id", "balance_before", "balance_after", "tier_before", "tier_after"])
+
+
+def shared_plate_groups(tables_dir: str) -> pd.DataFrame:
+    members = set(int(m) for m in load(tables_dir, "members").member_id)
+
+    def key(p):
+        p = none(p)
+        k = strip(p).upper() if p is not None else None
+        return k or None
+
+    holders = {}
+    for c in load(tables_dir, "cars").itertuples(index=False):
+        k = key(c.car_plate)
+        if k and int(c.member_id) in members:
+            holders.setdefault(k, set()).add(int(c.member_id))
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    for k, ids in holders.items():
+        first = min(ids)
+        for m in ids:
+            union(first, m)
+    for r in load(tables_dir, "car_requests").itertuples(index=False):
+        k = key(r.car_plate)
+        mid = none(r.member_id)
+        if k in holders and mid is not None and int(mid) in members:
+            union(min(holders[k]), int(mid))
+    groups = {}
+    for m in list(parent):
+        groups.setdefault(find(m), []).append(m)
+    rows = [(m, min(g), len(g)) for g in groups.values() if len(g) >= 2 for m in g]
+    return pd.DataFrame(rows, columns=["member_id", "group_id", "group_size"])

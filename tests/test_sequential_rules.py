@@ -112,3 +112,9 @@ def test_post_balances_and_tier_transitions(spark, tables, scale):
     d = tables(scale)
     assert diff(jobs.post_balances(spark, d).toPandas(), brute.post_balances(d)) is None
     assert diff(jobs.tier_transitions(spark, d).toPandas(), brute.tier_transitions(d)) is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shared_plate_groups(spark, tables, scale):
+    d = tables(scale)
+    assert diff(jobs.shared_plate_groups(spark, d).toPandas(), brute.shared_plate_groups(d)) is None
