@@ -118,3 +118,21 @@ def test_post_balances_and_tier_transitions(spark, tables, scale):
 def test_shared_plate_groups(spark, tables, scale):
     d = tables(scale)
     assert diff(jobs.shared_plate_groups(spark, d).toPandas(), brute.shared_plate_groups(d)) is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_throttle_windows_and_blocked_clients(spark, tables, scale):
+    d = tables(scale)
+    labels = brute.login_throttle(d)
+    labels["blocked"] = (~labels.allowed).astype("int64")
+    windows = labels.groupby(["client", "window_start_ms"]).agg(attempts=("request_id", "size"), blocked=("blocked", "sum")).reset_index()
+    windows.insert(2, "reset_at_ms", windows.window_start_ms + 900000)
+    assert diff(jobs.throttle_windows(spark, d).toPandas(), windows) is None
+    blocked = labels[~labels.allowed]
+    per_client = labels.groupby("client").agg(
+        attempts=("request_id", "size"), blocked=("blocked", "sum"), windows=("window_start_ms", "nunique")
+    )
+    per_client = per_client[per_client.blocked > 0].join(
+        blocked.groupby("client").ts_ms.agg(first_blocked_ms="min", last_blocked_ms="max")
+    ).reset_index()
+    assert diff(jobs.blocked_clients(spark, d).toPandas(), per_client) is None
