@@ -6,9 +6,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pitstop.llm import exact_dedup, quality_rules, source_mix
+from pitstop.llm import byte_bpe, exact_dedup, near_dedup, quality_rules, source_mix
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +30,17 @@ def judged_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document enters a mix in which sources have their target weights."""
     return source_mix.mixed_sources(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document.
+
+    ``vocabulary`` is a rank file; by default the multilingual one in the folder TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_bpe.encode_documents(_table(spark, tables_dir, "documents"), path, digests_only=True)

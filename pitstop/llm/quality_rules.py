@@ -25,6 +25,7 @@ LIMITS = {
     "mean_word_chars_from": 2.0,
     "mean_word_chars_to": 15.0,
     "symbols_per_word": 0.3,
+    "repeated_lines_from": 3,
     "repeated_line_share": 0.3,
     "capitals_per_letter": 0.5,
     "repeated_word_share": 0.3,
@@ -90,7 +91,9 @@ def quality_rules(text: Column, measures: dict[str, Column] | None = None) -> di
     return {
         "odd_word_length": ~m["word_chars"].between(n * LIMITS["mean_word_chars_from"], n * LIMITS["mean_word_chars_to"]),
         "many_symbols": m["n_symbols"] > n * LIMITS["symbols_per_word"],
-        "repeated_lines": m["n_dup_lines"] > (F.regexp_count(text, F.lit("\n")) + 1) * LIMITS["repeated_line_share"],
+        # One or two repeats in a short text are a refrain or a notice, not junk.
+        "repeated_lines": (m["n_dup_lines"] >= LIMITS["repeated_lines_from"])
+        & (m["n_dup_lines"] > (F.regexp_count(text, F.lit("\n")) + 1) * LIMITS["repeated_line_share"]),
         "mostly_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")) > F.regexp_count(text, F.lit(r"\p{L}")) * LIMITS["capitals_per_letter"],
         "repeated_phrases": m["n_repeat_words"] > n * LIMITS["repeated_word_share"],
     }
