@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitstop.llm import byte_bpe, exact_dedup, near_dedup, quality_rules, source_mix
+from pitstop.llm import byte_bpe, exact_dedup, near_dedup, quality_rules, source_mix, substring_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary: str | No
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return byte_bpe.encode_documents(_table(spark, tables_dir, "documents"), path, digests_only=True)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words left of every document once passages that occurred before are gone."""
+    return substring_dedup.without_repeats(_table(spark, tables_dir, "documents")).drop("kept_text")
