@@ -7,10 +7,11 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitstop.llm import byte_bpe, exact_dedup, near_dedup, quality_rules, source_mix, substring_dedup
+from pitstop.llm import byte_bpe, exact_dedup, html_text, near_dedup, private_data, quality_model, quality_rules, source_mix, substring_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +50,21 @@ def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary: str | No
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words left of every document once passages that occurred before are gone."""
     return substring_dedup.without_repeats(_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def scored_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score and verdict of the quality classifier for every document."""
+    return quality_model.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages"))
+
+
+def documents_without_private_data(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with surrogates for its private data.
+
+    ``key`` makes the surrogates; without one a new key is drawn, so that they cannot be traced.
+    """
+    return private_data.without_private_data(_table(spark, tables_dir, "documents"), key or secrets.token_hex(32))
