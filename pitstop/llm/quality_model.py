@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRAIN_ROWS = 20_000
+TRAIN_ROWS = 10_000
 HASH_BUCKETS = 1 << 17
 EM_ROUNDS = 50
 # A labeller is taken to speak on at most this share of good documents.
@@ -51,8 +51,9 @@ def toxic_words(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, most
     chosen = labels.where("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select(F.col("doc_id").alias("_id"), "toxic")
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
     contexts = (
-        docs.select("doc_id", words.alias("words"))
+        docs.select("doc_id", "text")
         .join(chosen, F.col("doc_id") == F.col("_id"))
+        .select("toxic", words.alias("words"))
         .select("toxic", F.explode(F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before"))).alias("w"))
         .where("w.word IS NOT NULL")
         .groupBy("w.word", "w.before")
@@ -67,13 +68,12 @@ def toxic_words(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, most
     return [r["word"] for r in found.orderBy(F.desc("bad"), "word").limit(most).collect()]
 
 
-def labellers(text: Column, lexicon: list[str] = ()) -> dict[str, Column]:
-    """What each heuristic calls bad; a null text is called nothing. ``lexicon`` holds more toxic words."""
+def labellers(text: Column, own: Column, lexicon: list[str] = ()) -> dict[str, Column]:
+    """What each heuristic calls bad; a null text is called nothing. ``own`` are the text's distinct words, ``lexicon`` more toxic words."""
     words = F.regexp_count(text, F.lit(r"\S+"))
     letters = F.regexp_count(text, F.lit(r"\p{L}"))
-    own = F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"))
     # Chance puts a learned word into a long clean text, so what counts is how dense they are.
-    dense = F.size(F.filter(own, lambda w: w.isin(list(lexicon)))) * 100 >= F.greatest(F.size(own), F.lit(1))
+    many = F.regexp_count(F.lower(text), F.lit(r"(?<!\p{L})(?:" + "|".join(lexicon) + r")(?!\p{L})")) * 100 >= words
     found = {
         "insult": F.arrays_overlap(own, F.lit(list(INSULTS))),
         "symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")) > words * 0.2,
@@ -82,7 +82,7 @@ def labellers(text: Column, lexicon: list[str] = ()) -> dict[str, Column]:
         "shouting": F.regexp_count(text, F.lit("!!")) > words * 0.1,
         "stutter": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s+\1(?!\S)")) > words * 0.1,
     }
-    return found | ({"toxic_word": dense} if lexicon else {})
+    return found | ({"toxic_word": F.when(F.arrays_overlap(own, F.lit(list(lexicon))), many)} if lexicon else {})
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = EM_ROUNDS) -> tuple[float, np.ndarray]:
@@ -104,27 +104,28 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = EM_
 
 def _features(voted: DataFrame, names: list[str]) -> DataFrame:
     """Distinct words and the votes, hashed to a sparse vector."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"(\p{L}+)")))
     votes = F.filter(F.array(*[F.when(F.col(f"vote_{n}"), F.lit(f"vote:{n}")) for n in names]), lambda v: v.isNotNull())
     hashing = HashingTF(numFeatures=HASH_BUCKETS, binary=True, inputCol="_words", outputCol="_features")
-    return hashing.transform(voted.withColumn("_words", F.concat(words, votes)))
+    return hashing.transform(voted.withColumn("_words", F.concat("own", votes)))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows: int = TRAIN_ROWS, threshold: float = 0.5) -> DataFrame:
     """How good each text is: doc_id, weak_label (posterior of bad), score (0 bad to 1 good) and kept.
 
     Takes ``doc_id`` and ``text`` of ``docs``; other columns are not read. ``labels`` (doc_id, toxic) are
-    reviewed examples for one of the labellers, which is left out without them. The scorer learns from at most
-    ``train_rows`` documents, chosen by a hash of their id; votes and accuracies cover all documents. A
+    reviewed examples for one of the labellers, which is left out without them. The scorer learns from about
+    ``train_rows`` documents at most, chosen by a hash of their id; votes and accuracies cover all documents. A
     document is kept if its score is at least ``threshold``. Null and empty texts raise no objection and
     are scored like a text of unknown words. Repeated rows are scored alike; an empty table gives an
     empty result.
     """
     text = F.col("text")
     lexicon = [] if labels is None else toxic_words(docs, labels, train_rows)
-    found = labellers(text, lexicon)
+    # The words are a column of their own, so that they are taken from the text once.
+    worded = docs.select("doc_id", "text", F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"(\p{L}+)"))).alias("own"))
+    found = labellers(text, F.col("own"), lexicon)
     names = list(found)
-    voted = docs.select("doc_id", "text", *[F.coalesce(v, F.lit(False)).alias(f"vote_{n}") for n, v in found.items()])
+    voted = worded.select("doc_id", "own", *[F.coalesce(v, F.lit(False)).alias(f"vote_{n}") for n, v in found.items()])
     patterns = voted.groupBy(*[f"vote_{n}" for n in names]).count().collect()  # at most 2 ** labellers rows
     votes = np.array([r[:-1] for r in patterns], float).reshape(-1, len(names))
     prior, odds = estimate_accuracies(votes, np.array([r[-1] for r in patterns], float))
@@ -134,14 +135,15 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows:
         spoken = spoken | F.col(f"vote_{name}")
     labelled = voted.withColumn("weak_label", F.when(spoken, 1 / (1 + F.exp(-evidence))).otherwise(BAD_IF_SILENT))
 
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
+    share = min(1.0, train_rows / max(1, sum(r[-1] for r in patterns)))
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # A soft label is one row of each class, weighted; two light rows without words make sure that both occur.
     both = _features(sample, names).select(
         "_features",
         F.explode(F.array(F.struct(F.lit(1.0).alias("bad"), F.col("weak_label").alias("w")), F.struct(F.lit(0.0).alias("bad"), (1 - F.col("weak_label")).alias("w")))).alias("y"),
     )
     ends = docs.sparkSession.range(0, 2, 1, 1).select(
-        F.lit(None).cast("string").alias("text"), *[F.lit(False).alias(f"vote_{n}") for n in names], F.col("id").cast("double").alias("bad")
+        F.array().cast("array<string>").alias("own"), *[F.lit(False).alias(f"vote_{n}") for n in names], F.col("id").cast("double").alias("bad")
     )
     rows = both.select("_features", "y.bad", "y.w").where("w > 0.001").unionByName(
         _features(ends, names).select("_features", "bad", F.lit(0.01).alias("w"))
