@@ -6,13 +6,9 @@ member holds a car with that key (two requesters alone are not linked). The
 connected components of that graph group members who share cars or ask for
 each other's plates: shared or duplicate accounts.
 
-Components are found by min-label propagation: each member starts with its
-own id, each round gives every plate the smallest label of its members and
-every member the smallest label of its plates. Members are never paired with
-each other, so a plate held by a third of all members costs one map-side
-combined ``min`` per round rather than all pairs. Each round's labels are
-checkpointed; the loop stops when no label changes (rounds follow the longest
-chain of plates, not the data size).
+Each plate links its members to the smallest of them, so members are never
+paired with each other, and the components are found in a number of rounds that
+grows with the logarithm of the longest chain of plates.
 """
 
 from __future__ import annotations
@@ -21,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitstop.functions.text import nullif_empty, plate_key
-
-MAX_ROUNDS = 10_000
+from pitstop.plans.components import connected_components
 
 
 def plate_edges(members: DataFrame, cars: DataFrame, car_requests: DataFrame) -> DataFrame:
@@ -45,18 +40,10 @@ def plate_edges(members: DataFrame, cars: DataFrame, car_requests: DataFrame) ->
 def shared_plate_groups(members: DataFrame, cars: DataFrame, car_requests: DataFrame) -> DataFrame:
     """One row per member in a linked group of two or more: group_id (smallest member id) and size."""
     edges = plate_edges(members, cars, car_requests).checkpoint(eager=True)
-    labels = edges.select("member_id").distinct().withColumn("label", F.col("member_id")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        plate_labels = edges.join(labels, "member_id").groupBy("plate").agg(F.min("label").alias("plate_label"))
-        proposed = edges.join(plate_labels, "plate").groupBy("member_id").agg(F.min("plate_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "member_id", "left")
-            .select("member_id", F.least("label", F.coalesce("proposed", "label")).alias("label"), (F.col("proposed") < F.col("label")).alias("_changed"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
+    first = edges.groupBy("plate").agg(F.min("member_id").alias("v"))
+    stars = edges.join(first, "plate").select(F.col("member_id").alias("u"), "v")
+    labels = connected_components(stars).select(F.col("node").alias("member_id"), F.col("component").alias("label"))
+    # The smallest member of a group is its label and has no row of its own.
+    labels = labels.unionByName(labels.select(F.col("label").alias("member_id"), "label").distinct())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).where("group_size >= 2")
     return labels.join(sizes, "label").select("member_id", F.col("label").alias("group_id"), "group_size")

@@ -27,9 +27,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) of every node of ``edges`` (columns ``u`` and ``v``, any ordered type).
+    """(node, component) of the nodes of ``edges`` (columns ``u`` and ``v``, any ordered type).
 
-    ``component`` is the smallest node reachable. Edges with a null end and
+    ``component`` is the smallest node reachable; it has no row itself. Edges with a null end and
     loops link nothing; a node that has no other edge is not returned. An empty
     table gives an empty result.
     """

@@ -37,6 +37,7 @@ from typing import Any, Callable
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitstop.plans.ordering import shuffle_partitions
 from pitstop.session import checkpoint_root, ship_with_tasks
@@ -63,6 +64,9 @@ class FoldSpec:
     dedupe_on: str | None = None
 
 
+PARTITION = "_partition"
+
+
 def _partition_frame(batches: Iterator[pd.DataFrame], dedupe_on: str | None = None) -> pd.DataFrame:
     frames = [b for b in batches if len(b)]
     if not frames:
@@ -92,7 +96,9 @@ def lay_out(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) ->
     checkpoint_root(df.sparkSession)
     n = num_partitions or shuffle_partitions(df)
     cols = [spec.key, *spec.order]
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    sorted_rows = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    # Kept as a column: the task that reads a partition later may have another number.
+    return sorted_rows.withColumn(PARTITION, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _replay(laid: DataFrame, spec: FoldSpec, pid: int, incoming: Any) -> Any:
@@ -101,7 +107,7 @@ def _replay(laid: DataFrame, spec: FoldSpec, pid: int, incoming: Any) -> Any:
 
     def run(rows):
         pdf = _partition_frame(iter([pd.DataFrame([tuple(r) for r in rows], columns=columns)]), spec.dedupe_on)
-        _, exit_state = spec.label(pdf, incoming)
+        _, exit_state = spec.label(pdf.drop(columns=PARTITION), incoming)
         return [pickle.dumps(exit_state)]
 
     (payload,) = laid.sparkSession.sparkContext.runJob(laid.rdd, run, [pid])
@@ -113,11 +119,10 @@ def run_fold(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) -
     laid = lay_out(df, spec, num_partitions)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
         pdf = _partition_frame(batches, spec.dedupe_on)
         if pdf.empty:
             return
+        number = int(pdf.pop(PARTITION).iloc[0])
         runs = _key_runs(pdf[spec.key])
         first_key = pdf[spec.key].iloc[0]
         last_key = pdf[spec.key].iloc[-1]
@@ -128,7 +133,7 @@ def run_fold(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) -
             _, exit_state = spec.label(pdf.iloc[s:e].reset_index(drop=True), None)
             body = ("fresh", exit_state)
         payload = pickle.dumps((first_key, last_key, body))
-        yield pd.DataFrame({"pid": [TaskContext.get().partitionId()], "payload": [payload]})
+        yield pd.DataFrame({"pid": [number], "payload": [payload]})
 
     rows = laid.mapInPandas(summarize, "pid int, payload binary").collect()
     summaries = sorted((r["pid"], pickle.loads(r["payload"])) for r in rows)
@@ -150,12 +155,11 @@ def run_fold(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) -
         carry_key = last_key
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
         pdf = _partition_frame(batches, spec.dedupe_on)
         if pdf.empty:
             return
-        state_in = entry.get(TaskContext.get().partitionId())
+        number = int(pdf.pop(PARTITION).iloc[0])
+        state_in = entry.get(number)
         if spec.label_all is not None:
             yield spec.label_all(pdf, state_in)
             return

@@ -71,7 +71,9 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     folder = path.rstrip("/")
-    if folder.endswith(".parquet"):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.getFileStatus(hadoop_path).isDirectory():
         # A single file: stream its folder, filtered to that file name.
         folder, _, file_name = folder.rpartition("/")
         reader = reader.option("pathGlobFilter", file_name)

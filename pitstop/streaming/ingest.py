@@ -1,7 +1,7 @@
 """The raw request log read as a stream, parsed into typed commands exactly once.
 
-Request ids rise in arrival order, so a repeated delivery carries an id at or
-below the stream's high-water mark and is dropped. Each micro-batch classifies
+Repeated deliveries are dropped by the request ids seen so far, which Spark keeps
+in the stream's state store; ids may arrive in any order. Each micro-batch classifies
 its requests with the batch parser and appends the classification, one typed
 command table per kind and the quarantined rows with their raw body.
 """
@@ -9,11 +9,10 @@ command table per kind and the quarantined rows with their raw body.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitstop.operators import api_log as api
 from pitstop.sources.tables import stream_table
-from pitstop.streaming.state import VersionedStore, above_mark, max_opt, run_available
+from pitstop.streaming.state import VersionedStore, run_available
 
 CLASSIFIED = "request_id long, ts_ms long, kind string, path_id string, valid_body boolean, id_ok boolean, quarantined boolean"
 
@@ -22,18 +21,15 @@ def stream_ingest_api_log(spark: SparkSession, source: str, work_dir: str, max_f
     store = VersionedStore(spark, f"{work_dir}/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = store.latest(before=batch_id)
-        mark = store.scalar("marks", prev, {"mark": None})["mark"]
-        classified = api.classify_requests(above_mark(batch, mark)).checkpoint(eager=True)
+        classified = api.classify_requests(batch).checkpoint(eager=True)
         store.write("classified", classified.select(*[c.split()[0] for c in CLASSIFIED.split(", ")]), batch_id)
         for kind in api.BODY_FIELDS:
             store.write(f"commands/{kind}", api.typed_commands(classified, kind), batch_id)
         store.write("quarantined", api.quarantined_requests(classified), batch_id)
-        new_mark = classified.agg(F.max("request_id")).first()[0]
-        store.write_scalar("marks", {"mark": max_opt(mark, new_mark)}, batch_id, "mark long")
         store.commit(batch_id)
 
-    run_available(stream_table(spark, source, "api_log", max_files_per_trigger), handle, f"{work_dir}/checkpoint")
+    requests = stream_table(spark, source, "api_log", max_files_per_trigger).dropDuplicates(["request_id"])
+    run_available(requests, handle, f"{work_dir}/checkpoint")
 
 
 def classified(spark: SparkSession, work_dir: str) -> DataFrame:

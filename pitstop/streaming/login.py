@@ -22,7 +22,7 @@ from pitstop.operators.api_log import login_attempts
 from pitstop.operators.throttle import throttle_attempts
 from pitstop.session import ship_with_tasks
 from pitstop.sources.tables import stream_table
-from pitstop.streaming.state import VersionedStore, above_mark, max_opt, run_available
+from pitstop.streaming.state import VersionedStore, max_opt, run_available
 
 ship_with_tasks(__name__)
 
@@ -30,19 +30,18 @@ LATENESS_MS = 10 * 60 * 1000
 LABELS = "request_id long, client string, ts_ms long, allowed boolean, minutes_left int"
 PENDING = "request_id long, client string, ts_ms long"
 CLIENTS = "client string, reset_at long, count int"
-MARKS = "mark long, max_ts long"
+MARKS = "max_ts long"
 FINAL_BATCH = 1 << 40
 
 
 def _step(store: VersionedStore, attempts: DataFrame | None, version: int, final: bool = False) -> None:
     prev = store.latest(before=version)
-    marks = store.scalar("marks", prev, {"mark": None, "max_ts": None})
+    marks = store.scalar("marks", prev, {"max_ts": None})
     pending = store.read("pending", prev, PENDING)
     clients = store.read("clients", prev, CLIENTS)
     if attempts is not None:
-        fresh = above_mark(attempts, marks["mark"]).select("request_id", "client", "ts_ms")
-        stats = fresh.agg(F.max("request_id").alias("m"), F.max("ts_ms").alias("t")).first()
-        marks = {"mark": max_opt(marks["mark"], stats["m"]), "max_ts": max_opt(marks["max_ts"], stats["t"])}
+        fresh = attempts.select("request_id", "client", "ts_ms")
+        marks = {"max_ts": max_opt(marks["max_ts"], fresh.agg(F.max("ts_ms")).first()[0])}
         pending = pending.unionByName(fresh)
     if final or marks["max_ts"] is None:
         horizon = None if final else -(1 << 62)
@@ -74,7 +73,8 @@ def stream_throttle(spark: SparkSession, source: str, work_dir: str, max_files_p
     def handle(batch: DataFrame, batch_id: int) -> None:
         _step(store, login_attempts(batch), batch_id)
 
-    run_available(stream_table(spark, source, "api_log", max_files_per_trigger), handle, f"{work_dir}/checkpoint")
+    requests = stream_table(spark, source, "api_log", max_files_per_trigger).dropDuplicates(["request_id"])
+    run_available(requests, handle, f"{work_dir}/checkpoint")
 
 
 def finish(spark: SparkSession, work_dir: str) -> None:

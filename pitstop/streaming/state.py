@@ -84,12 +84,6 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def above_mark(df: DataFrame, mark: int | None) -> DataFrame:
-    """Rows newer than the high-water mark of request ids; copies of older requests drop out."""
-    fresh = df if mark is None else df.where(F.col("request_id") > F.lit(mark))
-    return fresh.dropDuplicates(["request_id"])
-
-
 def max_opt(*values):
     present = [v for v in values if v is not None]
     return max(present) if present else None
