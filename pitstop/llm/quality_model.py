@@ -24,6 +24,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitstop.session import fresh_folder
+
 TRAIN_ROWS = 10_000
 HASH_BUCKETS = 1 << 17
 EM_ROUNDS = 50
@@ -68,21 +70,35 @@ def toxic_words(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, most
     return [r["word"] for r in found.orderBy(F.desc("bad"), "word").limit(most).collect()]
 
 
-def labellers(text: Column, own: Column, lexicon: list[str] = ()) -> dict[str, Column]:
-    """What each heuristic calls bad; a null text is called nothing. ``own`` are the text's distinct words, ``lexicon`` more toxic words."""
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    letters = F.regexp_count(text, F.lit(r"\p{L}"))
-    # Chance puts a learned word into a long clean text, so what counts is how dense they are.
-    many = F.regexp_count(F.lower(text), F.lit(r"(?<!\p{L})(?:" + "|".join(lexicon) + r")(?!\p{L})")) * 100 >= words
+def _measured(docs: DataFrame) -> DataFrame:
+    """Texts with their lower-case words and the sizes that several labellers use, each a column so that it is found once."""
+    # Lengths of what is left are cheaper than counts of matches, for which Spark makes a string each.
+    return docs.select(
+        "doc_id", "text", F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"(\p{L}+)")).alias("words")
+    ).select(
+        "*",
+        F.length(F.regexp_replace("text", r"\s*+\S++\s*+", "w")).alias("n_words"),
+        F.length(F.array_join("words", "")).alias("letters"),
+        F.length(F.regexp_replace("text", r"[^#*$%&|<>]++", "")).alias("symbols"),
+    )
+
+
+def labellers(lexicon: list[str] = ()) -> dict[str, Column]:
+    """What each heuristic calls bad among measured texts; a null text is called nothing. ``lexicon`` are more toxic words."""
+    text, words, n_words, letters, symbols = (F.col(c) for c in ("text", "words", "n_words", "letters", "symbols"))
     found = {
-        "insult": F.arrays_overlap(own, F.lit(list(INSULTS))),
-        "symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")) > words * 0.2,
-        "marked_words": F.regexp_count(text, F.lit(r"[#*$%&|<>]+(?!\S)")) > words * 0.2,
-        "capitals": (letters >= 20) & (F.regexp_count(text, F.lit(r"\p{Lu}")) > letters * 0.4),
-        "shouting": F.regexp_count(text, F.lit("!!")) > words * 0.1,
-        "stutter": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s+\1(?!\S)")) > words * 0.1,
+        "insult": F.arrays_overlap(words, F.lit(list(INSULTS))),
+        "symbols": symbols > n_words * 0.2,
+        "marked_words": (symbols > n_words * 0.2) & (F.regexp_count(text, F.lit(r"[#*$%&|<>]+(?!\S)")) > n_words * 0.2),
+        "capitals": (letters >= 20) & (F.length(F.regexp_replace(text, r"\P{Lu}++", "")) > letters * 0.4),
+        "shouting": F.regexp_count(text, F.lit("!!")) > n_words * 0.1,
+        "stutter": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s+\1(?!\S)")) > n_words * 0.1,
     }
-    return found | ({"toxic_word": F.when(F.arrays_overlap(own, F.lit(list(lexicon))), many)} if lexicon else {})
+    if lexicon:
+        # Chance puts a learned word into a long clean text, so what counts is how dense they are.
+        toxic = F.size(F.filter(words, lambda w: w.isin(list(lexicon))))
+        found["toxic_word"] = (toxic > 0) & (toxic * 100 >= n_words)
+    return found
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = EM_ROUNDS) -> tuple[float, np.ndarray]:
@@ -103,10 +119,10 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = EM_
 
 
 def _features(voted: DataFrame, names: list[str]) -> DataFrame:
-    """Distinct words and the votes, hashed to a sparse vector."""
+    """Words and votes, hashed to a sparse vector."""
     votes = F.filter(F.array(*[F.when(F.col(f"vote_{n}"), F.lit(f"vote:{n}")) for n in names]), lambda v: v.isNotNull())
     hashing = HashingTF(numFeatures=HASH_BUCKETS, binary=True, inputCol="_words", outputCol="_features")
-    return hashing.transform(voted.withColumn("_words", F.concat("own", votes)))
+    return hashing.transform(voted.withColumn("_words", F.concat("words", votes))).drop("_words", "words")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows: int = TRAIN_ROWS, threshold: float = 0.5) -> DataFrame:
@@ -119,13 +135,17 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows:
     are scored like a text of unknown words. Repeated rows are scored alike; an empty table gives an
     empty result.
     """
-    text = F.col("text")
+    spark = docs.sparkSession
     lexicon = [] if labels is None else toxic_words(docs, labels, train_rows)
-    # The words are a column of their own, so that they are taken from the text once.
-    worded = docs.select("doc_id", "text", F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"(\p{L}+)"))).alias("own"))
-    found = labellers(text, F.col("own"), lexicon)
+    found = labellers(lexicon)
     names = list(found)
-    voted = worded.select("doc_id", "own", *[F.coalesce(v, F.lit(False)).alias(f"vote_{n}") for n, v in found.items()])
+    # Texts are read once; all that follows needs only votes and hashed words, a fraction of their size.
+    folder = f"{fresh_folder(spark, 'quality')}/voted"
+    _features(
+        _measured(docs).select("doc_id", "words", *[F.coalesce(v, F.lit(False)).alias(f"vote_{n}") for n, v in found.items()]),
+        names,
+    ).write.parquet(folder)
+    voted = spark.read.parquet(folder)
     patterns = voted.groupBy(*[f"vote_{n}" for n in names]).count().collect()  # at most 2 ** labellers rows
     votes = np.array([r[:-1] for r in patterns], float).reshape(-1, len(names))
     prior, odds = estimate_accuracies(votes, np.array([r[-1] for r in patterns], float))
@@ -138,12 +158,12 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows:
     share = min(1.0, train_rows / max(1, sum(r[-1] for r in patterns)))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # A soft label is one row of each class, weighted; two light rows without words make sure that both occur.
-    both = _features(sample, names).select(
+    both = sample.select(
         "_features",
         F.explode(F.array(F.struct(F.lit(1.0).alias("bad"), F.col("weak_label").alias("w")), F.struct(F.lit(0.0).alias("bad"), (1 - F.col("weak_label")).alias("w")))).alias("y"),
     )
-    ends = docs.sparkSession.range(0, 2, 1, 1).select(
-        F.array().cast("array<string>").alias("own"), *[F.lit(False).alias(f"vote_{n}") for n in names], F.col("id").cast("double").alias("bad")
+    ends = spark.range(0, 2, 1, 1).select(
+        F.array().cast("array<string>").alias("words"), *[F.lit(False).alias(f"vote_{n}") for n in names], F.col("id").cast("double").alias("bad")
     )
     rows = both.select("_features", "y.bad", "y.w").where("w > 0.001").unionByName(
         _features(ends, names).select("_features", "bad", F.lit(0.01).alias("w"))
@@ -151,5 +171,5 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows:
     model = LogisticRegression(
         featuresCol="_features", labelCol="bad", weightCol="w", regParam=0.001, elasticNetParam=1.0, standardization=False, maxIter=15, probabilityCol="_p", predictionCol="_y", rawPredictionCol="_raw"
     ).fit(rows)
-    scored = model.transform(_features(labelled, names)).withColumn("score", vector_to_array("_p")[0])
+    scored = model.transform(labelled).withColumn("score", vector_to_array("_p")[0])
     return scored.select("doc_id", "weak_label", "score", (F.col("score") >= threshold).alias("kept"))
