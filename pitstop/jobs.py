@@ -8,6 +8,7 @@ to a fresh folder under the session's shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pitstop.plans import commands
 from pitstop.session import fresh_folder
 from pitstop.sources.tables import read_table, read_tables, table_path
 from pitstop.sources.writers import write_json_lines, write_table
+from pitstop.streaming.state import VersionedStore
 
 # --- directory -----------------------------------------------------------------
 
@@ -389,14 +391,22 @@ def command_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commands.command_outcome_summary(_batch(spark, tables_dir))
 
 
-def change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number the batch's change events and append them to a folder sink; returns the written feed.
+def change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Number the batch's change events and append them to the folder ``out_dir``; returns the batch's feed.
 
-    The folder is named for the run; a rerun of the same batch yields the same
-    events and sequence numbers, so a consumer can replace a partial write.
+    Events count once their batch is marked as finished. A rerun with a finished ``batch_id`` writes
+    nothing, so every batch is in the folder exactly once however often its job is restarted.
     """
-    feed = commands.change_feed(_batch(spark, tables_dir))
-    return write_table(feed, out_dir or fresh_folder(spark, "change_feed"))
+    return _appended_feed(VersionedStore(spark, out_dir or fresh_folder(spark, "change_feed")), batch_id, lambda: _batch(spark, tables_dir))
+
+
+def _appended_feed(sink: VersionedStore, batch_id: int, batch: Callable[[], commands.BatchResult]) -> DataFrame:
+    if batch_id not in sink.committed():
+        feed = commands.change_feed(batch())
+        # Files hold ranges of seq, so that streams over them start with the first events.
+        sink.write("events", feed.repartitionByRange(8, "seq").sortWithinPartitions("seq"), batch_id)
+        sink.commit(batch_id)
+    return sink.spark.read.parquet(sink.path("events", batch_id, sink.runs()[batch_id]))
 
 
 # --- streams ----------------------------------------------------------------------------------
@@ -410,7 +420,6 @@ def stream_throttle(spark: SparkSession, tables_dir: str, work_dir: str | None =
 
     work = work_dir or fresh_folder(spark, "stream_throttle")
     login.stream_throttle(spark, table_path(tables_dir, "api_log"), work)
-    login.finish(spark, work)
     return login.labels(spark, work)
 
 
@@ -474,16 +483,16 @@ def _feed_and_details(spark: SparkSession, tables_dir: str, work: str):
     from pitstop.streaming.live_views import Details
 
     result = _batch(spark, tables_dir)
-    feed_dir = f"{work}/feed"
-    feed = commands.change_feed(result)
-    feed.repartitionByRange(8, "seq").sortWithinPartitions("seq").write.parquet(feed_dir)
+    # A restart goes on with the files that are there.
+    sink = VersionedStore(spark, f"{work}/feed")
+    _appended_feed(sink, 0, lambda: result)
     registered = result.outcomes["register"]
     details = Details(
         members=registry.registered_members(registered).checkpoint(eager=True),
         cars=registry.registered_cars(registered).unionByName(registry.added_cars(result.outcomes["add_car"])).checkpoint(eager=True),
         ledger=result.ledger_rows.select("transaction_id", "member_id", "points_added", "description", "transaction_date"),
     )
-    return feed_dir, details
+    return sink.path("events", 0, sink.runs()[0]), details
 
 
 def live_members(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -27,10 +27,9 @@ PAIRS = "member_id long, day date"
 
 def _seen_pairs(store: VersionedStore, before: int, days: list) -> DataFrame:
     spark = store.spark
-    versions = [v for v in store.committed() if v < before]
-    if not versions or not days:
+    paths = [store.path("pairs", v, run) for v, run in store.runs().items() if v < before]
+    if not paths or not days:
         return spark.createDataFrame([], PAIRS)
-    paths = [f"{store.root}/pairs/v={v}" for v in versions]
     seen = spark.read.schema(PAIRS).option("basePath", f"{store.root}/pairs").parquet(*paths)
     return seen.where(F.col("day").isin(days)).select("member_id", "day")
 
@@ -72,7 +71,7 @@ def stream_daily_points_flow(spark: SparkSession, source: str, work_dir: str, ma
             ],
         )
         store.write("days", totals, batch_id)
-        new_pairs.write.mode("overwrite").partitionBy("day").parquet(f"{store.root}/pairs/v={batch_id}")
+        new_pairs.write.mode("overwrite").partitionBy("day").parquet(store.path("pairs", batch_id))
         store.commit(batch_id)
 
     run_available(stream_table(spark, source, "point_transactions", max_files_per_trigger), handle, f"{work_dir}/checkpoint")

@@ -31,37 +31,32 @@ LABELS = "request_id long, client string, ts_ms long, allowed boolean, minutes_l
 PENDING = "request_id long, client string, ts_ms long"
 CLIENTS = "client string, reset_at long, count int"
 MARKS = "max_ts long"
-FINAL_BATCH = 1 << 40
 
 
-def _step(store: VersionedStore, attempts: DataFrame | None, version: int, final: bool = False) -> None:
+def _labelled(attempts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Attempts labelled from the windows their clients have open."""
+    carried = clients.select("client", F.col("reset_at").alias("open_reset"), F.col("count").alias("open_count"))
+    return throttle_attempts(attempts.join(carried, "client", "left"))
+
+
+def _step(store: VersionedStore, attempts: DataFrame, version: int) -> None:
     prev = store.latest(before=version)
     marks = store.scalar("marks", prev, {"max_ts": None})
-    pending = store.read("pending", prev, PENDING)
     clients = store.read("clients", prev, CLIENTS)
-    if attempts is not None:
-        fresh = attempts.select("request_id", "client", "ts_ms")
-        marks = {"max_ts": max_opt(marks["max_ts"], fresh.agg(F.max("ts_ms")).first()[0])}
-        pending = pending.unionByName(fresh)
-    if final or marks["max_ts"] is None:
-        horizon = None if final else -(1 << 62)
-    else:
-        horizon = marks["max_ts"] - LATENESS_MS
-    ready = pending if horizon is None else pending.where(F.col("ts_ms") < F.lit(horizon))
-    keep = pending.where(F.lit(False)) if horizon is None else pending.where(F.col("ts_ms") >= F.lit(horizon))
-    carried = clients.select("client", F.col("reset_at").alias("open_reset"), F.col("count").alias("open_count"))
-    labelled = throttle_attempts(ready.join(carried, "client", "left")).checkpoint(eager=True)
+    fresh = attempts.select("request_id", "client", "ts_ms")
+    marks = {"max_ts": max_opt(marks["max_ts"], fresh.agg(F.max("ts_ms")).first()[0])}
+    pending = store.read("pending", prev, PENDING).unionByName(fresh)
+    horizon = -(1 << 62) if marks["max_ts"] is None else marks["max_ts"] - LATENESS_MS
+    labelled = _labelled(pending.where(F.col("ts_ms") < horizon), clients).checkpoint(eager=True)
     exits = labelled.groupBy("client").agg(
         F.max_by(F.struct("window_start_ms", "count_after"), F.struct("ts_ms", "request_id")).alias("_e")
     ).select("client", (F.col("_e.window_start_ms") + F.lit(15 * 60 * 1000)).alias("_r"), F.col("_e.count_after").alias("_c"))
     merged = clients.join(exits, "client", "full_outer").select(
         "client", F.coalesce("_r", "reset_at").alias("reset_at"), F.coalesce("_c", "count").cast("int").alias("count")
     )
-    if horizon is not None:
-        merged = merged.where(F.col("reset_at") >= F.lit(horizon))
     store.write("labels", labelled.select("request_id", "client", "ts_ms", "allowed", "minutes_left"), version)
-    store.write("pending", keep, version)
-    store.write("clients", merged, version)
+    store.write("pending", pending.where(F.col("ts_ms") >= horizon), version)
+    store.write("clients", merged.where(F.col("reset_at") >= horizon), version)
     store.write_scalar("marks", marks, version, MARKS)
     store.commit(version)
 
@@ -77,12 +72,12 @@ def stream_throttle(spark: SparkSession, source: str, work_dir: str, max_files_p
     run_available(requests, handle, f"{work_dir}/checkpoint")
 
 
-def finish(spark: SparkSession, work_dir: str) -> None:
-    """Label the attempts still buffered when the input has ended."""
-    store = VersionedStore(spark, f"{work_dir}/state")
-    if FINAL_BATCH not in store.committed():
-        _step(store, None, FINAL_BATCH, final=True)
-
-
 def labels(spark: SparkSession, work_dir: str) -> DataFrame:
-    return VersionedStore(spark, f"{work_dir}/state").read_all("labels", LABELS)
+    """Labels of all attempts read so far.
+
+    Those still waiting for late ones are labelled as if none came; that is not stored, so a later run may correct it.
+    """
+    store = VersionedStore(spark, f"{work_dir}/state")
+    last = store.latest()
+    waiting = _labelled(store.read("pending", last, PENDING), store.read("clients", last, CLIENTS))
+    return store.read_all("labels", LABELS).unionByName(waiting.select("request_id", "client", "ts_ms", "allowed", "minutes_left"))

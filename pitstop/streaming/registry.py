@@ -83,7 +83,7 @@ def _keyed(requests: DataFrame, members: DataFrame, cars: DataFrame) -> DataFram
     return with_owner.select(
         "*",
         (has_plate & F.coalesce(F.col("_stored"), F.lit(False))).alias("stored"),
-        F.when(has_plate, F.col("car_plate"))
+        F.when(has_plate, F.concat(F.lit("="), F.col("car_plate")))
         .otherwise(F.concat(F.lit("#"), (F.col("request_id") % F.lit(SALT)).cast("string")))
         .alias("_key"),
     ).drop("_stored")

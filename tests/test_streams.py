@@ -15,10 +15,11 @@ import pytest
 from compare import diff
 
 from pitstop import jobs
-from pitstop.sources.tables import read_tables
+from pitstop.sources.tables import SCHEMAS, read_tables
 from pitstop.streaming import ingest, ledger_flow, login
 from pitstop.streaming import points as spoints
 from pitstop.streaming import registry as sreg
+from pitstop.streaming.state import VersionedStore
 
 PIECES = 5
 
@@ -55,8 +56,13 @@ def test_stream_throttle(spark, tables, scratch):
     d = tables("sf0.001")
     src, later = split(d, "api_log", scratch)
     work = os.path.join(scratch, "work")
-    run_twice(src, later, lambda s, k: login.stream_throttle(spark, s, work, k))
-    login.finish(spark, work)
+
+    def run(source, files):
+        login.stream_throttle(spark, source, work, files)
+        labels = login.labels(spark, work)
+        assert labels.count() == labels.select("request_id").distinct().count()
+
+    run_twice(src, later, run)
     expected = brute.login_throttle(d).drop(columns=["window_start_ms"])
     assert diff(login.labels(spark, work).toPandas(), expected) is None
 
@@ -145,3 +151,34 @@ def test_live_views_equal_batch_tables(spark, tables, scratch, view):
             .toPandas()
         )
     assert diff(got, pd.DataFrame(expected)) is None
+
+
+def test_jobs_restart_in_their_folder(spark, tables, scratch):
+    d = tables("sf0.001")
+    for job in (jobs.change_feed, jobs.live_members, jobs.live_history):
+        work = os.path.join(scratch, job.__name__)
+        first = job(spark, d, work).toPandas()
+        assert len(first) and diff(job(spark, d, work).toPandas(), first) is None
+
+
+def test_interrupted_write_is_not_read(spark, scratch):
+    rows = spark.range(3)
+    VersionedStore(spark, scratch).write("t", spark.range(9), 0)
+    store = VersionedStore(spark, scratch)
+    store.write("t", rows, 0)
+    assert store.read_all("t", "id long").count() == 0
+    store.commit(0)
+    assert store.read_all("t", "id long").count() == 3
+
+
+def test_plate_named_like_a_salt_key(spark, tables, scratch):
+    members, cars = read_tables(spark, tables("sf0.001"), "members", "cars")
+    # Made-up registrations: a plate that looks like a salt key, then requests without a plate.
+    rows = [(5, "Ann", "#5", "Kombi"), (5 + sreg.SALT, "Bea", None, None), (6 + sreg.SALT, "Cid", "#5", None)]
+    source = os.path.join(scratch, "src")
+    requests = spark.createDataFrame([(*r, None) for r in rows], SCHEMAS["registrations"])
+    requests.write.parquet(source)
+    work = os.path.join(scratch, "work")
+    sreg.stream_registrations(spark, source, members, cars, work)
+    found = {r["request_id"]: r["status"] for r in sreg.outcomes(spark, work, "register").collect()}
+    assert list(found[r[0]] for r in rows) == ["ok", "ok", "plate_taken"]
