@@ -200,6 +200,7 @@ def _labelled(rows: pd.DataFrame, status: list, after: list) -> pd.DataFrame:
             "request_id": rows["request_id"].to_numpy(dtype=np.int64),
             "member_id": rows["member_id"].to_numpy(dtype=np.int64),
             "points": rows["points"].to_numpy(dtype=np.int64),
+            "readable": rows["readable"].to_numpy(dtype=bool),
             "description": rows["description"].to_numpy(),
             "status": status,
             "balance_after": np.asarray(after, dtype=np.int64),
@@ -214,7 +215,7 @@ BALANCE_FOLD = FoldSpec(
     summarize=summarize,
     advance=advance,
     label=label,
-    output_schema="request_id long, member_id long, points long, description string, status string, balance_after long",
+    output_schema="request_id long, member_id long, points long, readable boolean, description string, status string, balance_after long",
     label_all=label_all,
     dedupe_on="request_id",
 )
@@ -238,9 +239,12 @@ def admit_points(
         F.when(F.col("valid"), F.lit("member_not_found")).otherwise(F.lit("invalid_points")).alias("status"),
         F.lit(None).cast("long").alias("balance_after"),
     )
+    # Amounts beyond 64 bits are NULL; the fold's integers cannot be, so it carries a mark beside them.
+    amount = F.coalesce("points", F.lit(0)).alias("points")
+    readable = F.col("points").isNotNull().alias("readable")
     folded = run_fold(
-        known.select("request_id", "member_id", "points", "valid", "opening", "description"), BALANCE_FOLD, num_partitions
-    )
+        known.select("request_id", "member_id", amount, readable, "valid", "opening", "description"), BALANCE_FOLD, num_partitions
+    ).withColumn("points", F.when(F.col("readable"), F.col("points")))
     return folded.select(*OUTCOME_COLUMNS).unionByName(unknown.select(*OUTCOME_COLUMNS))
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from pitstop.operators import api_log as api
 from pitstop.operators import directory, history, points, registry, settings, throttle
 from pitstop.sources.tables import SCHEMAS
 
@@ -218,3 +219,41 @@ def test_member_count_matches_dashboard(spark):
     for q in ("", "ka", "%", "zzz"):
         expected = directory.member_dashboard(members, cars, q).count()
         assert directory.member_count(members, cars, q).first()["members"] == expected
+
+
+def test_bodies_are_read_by_the_letter_of_json(spark):
+    # Made-up request bodies.
+    bodies = {
+        '{"a":1}': True, "{}": True, '{"a":1,"a":2}': True, ' {"a":{"b":[1]}} ': True, "[1]": False, "": False, None: False,
+        '{"a":1} xyz': False, '{"a":1}}': False, '{"a":1}, "b":{}': False, '{"a":1},{"b":2}': False, "{'a':1}": False, "{a:1}": False,
+    }
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    found = rows.select("i", api.json_object_body(F.col("body")).alias("ok")).orderBy("i").collect()
+    assert [r["ok"] for r in found] == list(bodies.values())
+
+
+def test_password_length_uses_the_last_of_repeated_names(spark):
+    # Made-up passwords.
+    bodies = ['{"newPassword":"ab","newPassword":"abcd"}', '{"newPassword":"abcd","newPassword":"ab"}', '{"newPassword":12345}', '{"newPassword":"abcd"} x']
+    rows = [(i, T0, "POST", "/api/change-password", None, "10.0.0.1", b) for i, b in enumerate(bodies)]
+    log = spark.createDataFrame(rows, "request_id long, ts_ms long, method string, path string, forwarded_for string, peer_ip string, body string")
+    found = api.password_change_validation(log).orderBy("request_id").collect()
+    assert [r["status"] for r in found] == ["to_verify", "too_short", "too_short", "bad_body"]
+
+
+def test_amounts_beyond_64_bits_are_null(spark):
+    members = members_df(spark, [(1, "Ann", 10, TS)])
+    requests = point_requests(spark, ["99999999999999999999", "9007199254740993", "5"])
+    found = points.admit_points(requests, members, presets_df(spark)).orderBy("request_id").collect()
+    assert [(r["points"], r["status"]) for r in found] == [(None, "invalid_points"), (9007199254740993, "invalid_points"), (5, "ok")]
+
+
+def test_utc_hour_where_clocks_change(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 UTC on 8 March 2026, an hour that New York's clocks skip.
+        hour = spark.range(1).select(api.utc_hour(F.lit(1772937000000)).cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert hour == "2026-03-08 02:00:00"
