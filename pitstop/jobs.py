@@ -148,6 +148,11 @@ def recent_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.recent_transactions(read_table(spark, tables_dir, "point_transactions"))
 
 
+def member_history_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer all history requests of the raw request log at once."""
+    return history.requested_histories(*read_tables(spark, tables_dir, "api_log", "point_transactions"))
+
+
 def member_statement(spark: SparkSession, tables_dir: str, member_id: int = 7) -> DataFrame:
     return history.member_statement(read_table(spark, tables_dir, "point_transactions"), member_id)
 

@@ -47,6 +47,27 @@ def member_history(transactions: DataFrame, member_id: int, n: int = HISTORY_SIZ
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())))
 
 
+def requested_histories(api_log: DataFrame, transactions: DataFrame, n: int = HISTORY_SIZE) -> DataFrame:
+    """The answer to every history request of the log: request_id, member_id and the member's newest ``n`` entries.
+
+    A path that names no 64-bit number has neither member nor entries; a member without entries has an empty list.
+    """
+    segment = F.regexp_extract("path", r"\A/api/transactions/([^/]+)\z", 1)
+    requests = (
+        api_log.where((F.col("method") == "GET") & (segment != ""))
+        .select("request_id", F.when(segment.rlike(r"\A[0-9]+\z"), segment.try_cast("long")).alias("member_id"))
+        .dropDuplicates(["request_id"])
+    )
+    asked = transactions.join(requests.select("member_id").distinct(), "member_id", "left_semi")
+    entry = F.struct("transaction_id", "points_added", "description", "transaction_date")
+    # At most n entries per member reach each group.
+    answers = recent_transactions(asked, n).groupBy("member_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("rank", entry.alias("entry")))), lambda e: e["entry"]).alias("entries")
+    )
+    none = F.when(F.col("member_id").isNotNull(), F.array().cast(answers.schema["entries"].dataType))
+    return requests.join(answers, "member_id", "left").select("request_id", "member_id", F.coalesce("entries", none).alias("entries"))
+
+
 def statement_lines(history: DataFrame) -> DataFrame:
     """Display fields of history rows: label, date text, credit flag, signed amount."""
     return history.select(

@@ -257,3 +257,15 @@ def test_utc_hour_where_clocks_change(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert hour == "2026-03-08 02:00:00"
+
+
+def test_requested_histories(spark):
+    # Made-up requests: a repeated delivery, an unknown member, no number, one beyond 64 bits, another method.
+    asked = [(1, "GET", "7"), (1, "GET", "7"), (2, "GET", "007"), (3, "GET", "8"), (4, "GET", "x"), (5, "GET", "9" * 20), (6, "POST", "7"), (7, "GET", "7/8")]
+    log = spark.createDataFrame([(i, m, f"/api/transactions/{p}") for i, m, p in asked], "request_id long, method string, path string")
+    rows = [(i, 7, i, None, None if i == 3 else TS + dt.timedelta(days=i // 2)) for i in range(60)] + [(99, None, 1, "", TS)]
+    found = history.requested_histories(log, spark.createDataFrame(rows, SCHEMAS["point_transactions"])).collect()
+    newest = [3] + [i for i in range(59, -1, -1) if i != 3][:49]
+    got = {r["request_id"]: (r["member_id"], r["entries"] if r["entries"] is None else [e["transaction_id"] for e in r["entries"]]) for r in found}
+    assert len(found) == 5
+    assert got == {1: (7, newest), 2: (7, newest), 3: (8, []), 4: (None, None), 5: (None, None)}
