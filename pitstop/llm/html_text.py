@@ -11,7 +11,8 @@ the slots of the article make the main text.
 
 Vectors are as long as a host has pages. They are never gathered: each page adds
 one hash per token to a sum, and equal sums stand for equal vectors. So a host
-with a third of all pages costs one row per token and task.
+with a third of all pages costs one row per token and task. Pages are parsed
+once; what follows reads their blocks.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitstop.session import ship_with_tasks
+from pitstop.session import fresh_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -112,38 +113,63 @@ def _parsed(html: str | None) -> _Page:
     return page
 
 
-def main_text(html: str | None, template: set[tuple[str, str]] = frozenset()) -> str:
-    """Text of the article's blocks, without those (place, text) that belong to the template."""
-    blocks = [b for b in _parsed(html).blocks if (b[0], b[2]) not in template]
-    chosen = [b for b in blocks if b[1]] or blocks
-    return "\n\n".join(text for _, _, text in chosen)
+def _chosen(blocks: Column, template: Column) -> Column:
+    """Text of the article's blocks, or of all if there is no article, without those of the template."""
+    own = F.filter(blocks, lambda b: ~F.array_contains(template, b["block"]))
+    article = F.filter(own, lambda b: b["in_article"])
+    return F.array_join(F.transform(F.when(F.size(article) > 0, article).otherwise(own), lambda b: b["text"]), "\n\n")
 
 
-def _tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Elements and blocks of each page with the number of times they occur in it."""
+def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Elements of each page with their counts, and its blocks; a block's count is at its first occurrence, else 0."""
     for frame in frames:
-        rows = []
-        for page_id, host, html in zip(frame["page_id"], frame["host"], frame["html"], strict=True):
+        elements, blocks = [], []
+        for html in frame["html"]:
             page = _parsed(html)
-            rows += [(host, page_id, place, None, n) for place, n in page.elements.items()]
-            rows += [(host, page_id, place, text, n) for (place, text), n in Counter((p, t) for p, _, t in page.blocks).items()]
-        yield pd.DataFrame(rows, columns=["host", "page_id", "place", "text", "n"])
-
+            elements.append([{"place": place, "n": n} for place, n in page.elements.items()])
+            left = Counter((place, text) for place, _, text in page.blocks)
+            blocks.append([{"place": p, "in_article": a, "text": t, "n": left.pop((p, t), 0)} for p, a, t in page.blocks])
+        yield frame[["page_id", "url", "host"]].assign(elements=elements, blocks=blocks)
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """page_id, url and host of ``pages`` with the elements and blocks of their html, places and texts also as hashes."""
+    parsed = pages.select("page_id", "url", "host", "html").mapInPandas(
+        _parse,
+        "page_id long, url string, host string, elements array<struct<place string, n int>>, "
+        "blocks array<struct<place string, in_article boolean, text string, n int>>",
+    )
+    return parsed.select(
+        "page_id",
+        "url",
+        "host",
+        F.transform("elements", lambda e: F.struct(F.xxhash64(e["place"]).alias("place"), e["n"].alias("n"))).alias("elements"),
+        F.transform(
+            "blocks",
+            lambda b: F.struct(F.xxhash64(b["place"]).alias("place"), F.xxhash64(b["place"], b["text"]).alias("block"), b["in_article"].alias("in_article"), b["text"].alias("text"), b["n"].alias("n")),
+        ).alias("blocks"),
+    )
 
-def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """(host, place, text) of the text blocks that belong to the template of their host.
 
-    ``pages`` has host, page_id and html.
-    """
-    tokens = pages.mapInPandas(_tokens, "host string, page_id long, place string, text string, n int")
+def site_templates(parsed: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+    """(host, template) with the hashes of the text blocks that belong to the template of each host."""
+    tokens = F.concat(
+        F.transform("elements", lambda e: F.struct(e["place"].alias("place"), F.lit(None).cast("long").alias("block"), e["n"].alias("n"))),
+        F.transform(F.filter("blocks", lambda b: b["n"] > 0), lambda b: F.struct(b["place"].alias("place"), b["block"].alias("block"), b["n"].alias("n"))),
+    )
+    part = F.xxhash64("page_id", "token.n")
     vectors = (
-        tokens.select("host", "place", F.xxhash64("text").alias("block"), "text", F.xxhash64("page_id", "n").cast("decimal(20,0)").alias("part"))
+        parsed.select("host", "page_id", F.explode(tokens).alias("token"))
+        # Halves of a hash, so that their sums stay within a long.
+        .select("host", "token.place", "token.block", part.bitwiseAND(0xFFFFFFFF).alias("low"), F.shiftright(part, 32).alias("high"))
         .groupBy("host", "place", "block")
-        .agg(F.sum("part").alias("vector"), F.count(F.lit(1)).alias("n_pages"), F.max("text").alias("text"))
+        .agg(F.sum("low").alias("low"), F.sum("high").alias("high"), F.count(F.lit(1)).alias("n_pages"))
         .where(F.col("n_pages") >= least_pages)
     )
-    elements = vectors.where("text IS NULL").select("host", "place", "vector")
-    return vectors.where("text IS NOT NULL").join(elements, ["host", "place", "vector"], "left_semi").select("host", "place", "text")
+    elements = vectors.where("block IS NULL").select("host", "place", "low", "high")
+    fixed = vectors.where("block IS NOT NULL").join(elements, ["host", "place", "low", "high"], "left_semi")
+    # A template has no more blocks than a page of its host.
+    return fixed.groupBy("host").agg(F.collect_set("block").alias("template"))
 
 
 def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
@@ -155,20 +181,17 @@ def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     or empty page, and one without text, gives the empty string. Pages without a url count as one host.
     Repeated rows are treated alike; an empty table gives an empty result.
     """
-    rows = pages.select(
-        F.col("page_id").cast("long"), "url", "html", F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit("")).alias("host")
-    )
-    # A page's template has no more blocks than the page itself.
-    fixed = site_templates(rows, least_pages).groupBy(F.col("host").alias("_host")).agg(F.collect_list(F.struct("place", "text")).alias("fixed"))
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = [
-                main_text(html, {(b["place"], b["text"]) for b in blocks} if blocks is not None else frozenset())
-                for html, blocks in zip(frame["html"], frame["fixed"], strict=True)
-            ]
-            yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts, "n_chars": [len(t) for t in texts]})
-
-    return rows.join(fixed, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "fixed").mapInPandas(
-        run, "page_id long, url string, text string, n_chars long"
+    spark = pages.sparkSession
+    folder = fresh_folder(spark, "pages")
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
+    parsed_pages(pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    # Written, the templates have a known size, by which Spark decides whether to broadcast them.
+    site_templates(parsed, least_pages).write.parquet(f"{folder}/templates")
+    templates = spark.read.parquet(f"{folder}/templates").withColumnRenamed("host", "_host")
+    text = _chosen(F.col("blocks"), F.coalesce("template", F.array().cast("array<long>")))
+    return (
+        parsed.join(templates, F.col("host") == F.col("_host"), "left")
+        .select("page_id", "url", text.alias("text"))
+        .withColumn("n_chars", F.length("text").cast("long"))
     )

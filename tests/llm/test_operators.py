@@ -122,13 +122,15 @@ def test_private_data_keeps_reference_and_kind(spark):
     assert "203.0.113.9" not in got[1] and "555-0134" not in got[2] and got[3] is None and got[None] == "plain"
 
 
-def test_page_text():
+def test_page_text(spark):
     page = (
         "<html><head><title>T</title></head><body><header>Site</header><nav>Menu</nav><article><h1>A &amp; B</h1><p>one\n two<p>three <b>four</b>"
         "<div class='comments'>me too</div></article><aside>more</aside><script>var x='<p>';</script><footer>end</footer>"
     )
-    assert html_text.main_text(page) == "A & B\n\none two\n\nthree four"
-    assert html_text.main_text(None) == "" and html_text.main_text("bare text") == "bare text"
+    rows = [(1, None, page), (2, None, None), (3, "http://h.example", "bare text"), (None, None, ""), (3, "http://h.example", "bare text")]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r["page_id"], r["text"]) for r in got} == {(1, "A & B\n\none two\n\nthree four"), (2, ""), (3, "bare text"), (None, "")}
+    assert len(got) == 5 and all(r["n_chars"] == len(r["text"]) for r in got)
 
 
 def test_template_text_of_a_site_is_left_out(spark):
@@ -158,6 +160,6 @@ def test_classifier_on_held_out_labels(spark, tables):
     assert clean > 0.95 and junk < 0.1
 
 
-@pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, near_dedup.near_duplicates, substring_dedup.without_repeats, quality_rules.judge_quality, source_mix.mixed_sources, quality_model.score_quality, lambda d: private_data.without_private_data(d, "k")])
+@pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, near_dedup.near_duplicates, substring_dedup.without_repeats, quality_rules.judge_quality, source_mix.mixed_sources, quality_model.score_quality, lambda d: private_data.without_private_data(d, "k"), lambda d: html_text.extract_text(d.selectExpr("doc_id AS page_id", "source AS url", "text AS html"))])
 def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).count() == 0
