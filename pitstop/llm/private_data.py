@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitstop.session import fresh_folder
+
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа")
 
@@ -28,7 +30,12 @@ KINDS = {
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
     "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
 }
-PATTERN = "(" + "|".join(KINDS.values()) + ")"
+_NUMBERS = "|".join(KINDS[k] for k in ("ip", "phone", "ssn", "card"))
+# What a match can start with is asked first, since most places in a text start none.
+PATTERN = f"({KINDS['email']}|{KINDS['secret']}|(?=[0-9+(])(?:{_NUMBERS})|(?=[{''.join(sorted({t[0] for t in MALE + FEMALE}))}]){KINDS['name']})"
+
+# A text is marked once: MARK stands around each value. Marks that a text has itself are written as ESCAPE and a second sign.
+MARK, ESCAPE, ESCAPED_MARK, ESCAPED_ESCAPE = "\ue000", "\ue001", "\ue002", "\ue003"
 
 # Which letters stand in for a letter of the same script and case.
 LETTERS = {
@@ -122,6 +129,17 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
         typed = judged.select("value", "kind", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
 
 
+def _pieces(text: Column) -> Column:
+    """The text cut at its private values, which are every second piece."""
+    escaped = F.replace(F.replace(text, F.lit(ESCAPE), F.lit(ESCAPE + ESCAPED_ESCAPE)), F.lit(MARK), F.lit(ESCAPE + ESCAPED_MARK))
+    return F.split(F.regexp_replace(escaped, PATTERN, f"{MARK}$1{MARK}"), MARK)
+
+
+def _joined(pieces: Column) -> Column:
+    text = F.array_join(pieces, "")
+    return F.replace(F.replace(text, F.lit(ESCAPE + ESCAPED_MARK), F.lit(MARK)), F.lit(ESCAPE + ESCAPED_ESCAPE), F.lit(ESCAPE))
+
+
 def without_private_data(docs: DataFrame, key: str) -> DataFrame:
     """Every document with surrogates for its private data: doc_id, text and n_replaced.
 
@@ -129,10 +147,13 @@ def without_private_data(docs: DataFrame, key: str) -> DataFrame:
     surrogates for the same corpus. A null text stays null, and an empty one empty. Repeated rows are
     changed alike, also rows without an id. An empty table gives an empty result.
     """
+    folder = f"{fresh_folder(docs.sparkSession, 'private')}/cut"
+    docs.select("doc_id", _pieces(F.col("text")).alias("pieces")).write.parquet(folder)
+    cut = docs.sparkSession.read.parquet(folder)
+    is_value = F.size("pieces") > 1
     found = (
-        docs.select("doc_id", F.array_distinct(F.regexp_extract_all("text", F.lit(PATTERN))).alias("values"))
-        .where(F.size("values") > 0)
-        .select("doc_id", F.explode("values").alias("value"))
+        cut.where(is_value)
+        .select("doc_id", F.explode(F.array_distinct(F.filter("pieces", lambda _, i: i % 2 == 1))).alias("value"))
         .checkpoint(eager=True)
     )
     known = surrogates(found.select("value").distinct(), key)
@@ -141,11 +162,9 @@ def without_private_data(docs: DataFrame, key: str) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("new"))
     )
-    between = F.split("text", PATTERN)
-    inside = F.transform(F.regexp_extract_all("text", F.lit(PATTERN)), lambda v: F.element_at("new", v))
-    rebuilt = F.array_join(F.flatten(F.transform(F.arrays_zip(between.alias("a"), inside.alias("b")), lambda p: F.array(p["a"], F.coalesce(p["b"], F.lit(""))))), "")
-    return docs.select("doc_id", "text").join(per_document, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
+    rebuilt = F.transform("pieces", lambda p, i: F.when(i % 2 == 1, F.element_at("new", p)).otherwise(p))
+    return cut.join(per_document, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
         "doc_id",
-        F.when(F.col("new").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
-        F.when(F.col("new").isNull(), 0).otherwise(F.regexp_count("text", F.lit(PATTERN))).cast("long").alias("n_replaced"),
+        _joined(F.when(is_value, rebuilt).otherwise(F.col("pieces"))).alias("text"),
+        F.when(is_value, F.floor(F.size("pieces") / 2)).otherwise(0).cast("long").alias("n_replaced"),
     )
