@@ -17,14 +17,17 @@ what goes along with bad texts but no labeller names, and scores all documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitstop.session import fresh_folder
+from pitstop.session import fresh_folder, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 TRAIN_ROWS = 10_000
 HASH_BUCKETS = 1 << 17
@@ -77,7 +80,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         "doc_id", "text", F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"(\p{L}+)")).alias("words")
     ).select(
         "*",
-        F.length(F.regexp_replace("text", r"\s*+\S++\s*+", "w")).alias("n_words"),
+        F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("letters"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]++", "")).alias("symbols"),
     )
@@ -90,9 +93,9 @@ def labellers(lexicon: list[str] = ()) -> dict[str, Column]:
         "insult": F.arrays_overlap(words, F.lit(list(INSULTS))),
         "symbols": symbols > n_words * 0.2,
         "marked_words": (symbols > n_words * 0.2) & (F.regexp_count(text, F.lit(r"[#*$%&|<>]+(?!\S)")) > n_words * 0.2),
-        "capitals": (letters >= 20) & (F.length(F.regexp_replace(text, r"\P{Lu}++", "")) > letters * 0.4),
-        "shouting": F.regexp_count(text, F.lit("!!")) > n_words * 0.1,
-        "stutter": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)\s+\1(?!\S)")) > n_words * 0.1,
+        "capitals": (letters >= 20) & text.rlike(r"\p{Lu}{3}") & (F.length(F.regexp_replace(text, r"\P{Lu}++", "")) > letters * 0.4),
+        "shouting": F.length(text) - F.length(F.replace(text, F.lit("!!"))) > n_words * 0.2,
+        "stutter": F.regexp_count(text, F.lit(r"(?:^|\s)(\S++)\s+\1(?!\S)")) > n_words * 0.1,
     }
     if lexicon:
         # Chance puts a learned word into a long clean text, so what counts is how dense they are.
@@ -118,11 +121,16 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = EM_
     return float(prior), odds
 
 
-def _features(voted: DataFrame, names: list[str]) -> DataFrame:
-    """Words and votes, hashed to a sparse vector."""
-    votes = F.filter(F.array(*[F.when(F.col(f"vote_{n}"), F.lit(f"vote:{n}")) for n in names]), lambda v: v.isNotNull())
-    hashing = HashingTF(numFeatures=HASH_BUCKETS, binary=True, inputCol="_words", outputCol="_features")
-    return hashing.transform(voted.withColumn("_words", F.concat("words", votes))).drop("_words", "words")
+def _features(votes: dict[str, Column]) -> Column:
+    """Numbers of the features that a measured text has: a hash per word, then one number per labeller."""
+    words = F.array_distinct(F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(HASH_BUCKETS)).cast("int")))
+    spoken = F.array(*[F.when(v, F.lit(HASH_BUCKETS + i)) for i, v in enumerate(votes.values())])
+    return F.concat(words, F.array_compact(spoken))
+
+
+def _as_vector(size: int) -> Callable[[Column], Column]:
+    """Makes the vectors that training takes; scoring needs none."""
+    return F.udf(lambda features: Vectors.sparse(size, sorted(features), [1.0] * len(features)), VectorUDT())
 
 
 def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows: int = TRAIN_ROWS, threshold: float = 0.5) -> DataFrame:
@@ -141,14 +149,14 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows:
     names = list(found)
     # Texts are read once; all that follows needs only votes and hashed words, a fraction of their size.
     folder = f"{fresh_folder(spark, 'quality')}/voted"
-    _features(
-        _measured(docs).select("doc_id", "words", *[F.coalesce(v, F.lit(False)).alias(f"vote_{n}") for n, v in found.items()]),
-        names,
+    votes = {n: F.col(f"vote_{n}") for n in names}
+    _measured(docs).select("doc_id", "words", *[F.coalesce(v, F.lit(False)).alias(f"vote_{n}") for n, v in found.items()]).select(
+        "doc_id", *votes.values(), _features(votes).alias("features")
     ).write.parquet(folder)
     voted = spark.read.parquet(folder)
     patterns = voted.groupBy(*[f"vote_{n}" for n in names]).count().collect()  # at most 2 ** labellers rows
-    votes = np.array([r[:-1] for r in patterns], float).reshape(-1, len(names))
-    prior, odds = estimate_accuracies(votes, np.array([r[-1] for r in patterns], float))
+    seen = np.array([r[:-1] for r in patterns], float).reshape(-1, len(names))
+    prior, odds = estimate_accuracies(seen, np.array([r[-1] for r in patterns], float))
     evidence, spoken = F.lit(prior), F.lit(False)
     for name, added in zip(names, odds.tolist(), strict=True):
         evidence = evidence + F.when(F.col(f"vote_{name}"), added).otherwise(0.0)
@@ -159,17 +167,17 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows:
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     # A soft label is one row of each class, weighted; two light rows without words make sure that both occur.
     both = sample.select(
-        "_features",
+        "features",
         F.explode(F.array(F.struct(F.lit(1.0).alias("bad"), F.col("weak_label").alias("w")), F.struct(F.lit(0.0).alias("bad"), (1 - F.col("weak_label")).alias("w")))).alias("y"),
     )
-    ends = spark.range(0, 2, 1, 1).select(
-        F.array().cast("array<string>").alias("words"), *[F.lit(False).alias(f"vote_{n}") for n in names], F.col("id").cast("double").alias("bad")
-    )
-    rows = both.select("_features", "y.bad", "y.w").where("w > 0.001").unionByName(
-        _features(ends, names).select("_features", "bad", F.lit(0.01).alias("w"))
-    ).coalesce(4).checkpoint(eager=True)
+    ends = spark.range(0, 2, 1, 1).select(F.array().cast("array<int>").alias("features"), F.col("id").cast("double").alias("bad"), F.lit(0.01).alias("w"))
+    size = HASH_BUCKETS + len(names)
+    rows = both.select("features", "y.bad", "y.w").where("w > 0.001").unionByName(ends).coalesce(4)
     model = LogisticRegression(
-        featuresCol="_features", labelCol="bad", weightCol="w", regParam=0.001, elasticNetParam=1.0, standardization=False, maxIter=15, probabilityCol="_p", predictionCol="_y", rawPredictionCol="_raw"
-    ).fit(rows)
-    scored = model.transform(labelled).withColumn("score", vector_to_array("_p")[0])
+        featuresCol="vector", labelCol="bad", weightCol="w", regParam=0.001, elasticNetParam=1.0, standardization=False, maxIter=15
+    ).fit(rows.select(_as_vector(size)("features").alias("vector"), "bad", "w").checkpoint(eager=True))
+    # One constant array; as a list of columns it would swamp the plan.
+    weights = F.split(F.lit(",".join(map(str, model.coefficients.toArray().tolist()))), ",").cast("array<double>")
+    margin = F.aggregate("features", F.lit(float(model.intercept)), lambda total, i: total + F.get(weights, i))
+    scored = labelled.withColumn("score", 1 / (1 + F.exp(margin)))
     return scored.select("doc_id", "weak_label", "score", (F.col("score") >= threshold).alias("kept"))
