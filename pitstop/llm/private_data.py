@@ -148,11 +148,12 @@ def without_private_data(docs: DataFrame, key: str) -> DataFrame:
     changed alike, also rows without an id. An empty table gives an empty result.
     """
     folder = f"{fresh_folder(docs.sparkSession, 'private')}/cut"
-    docs.select("doc_id", _pieces(F.col("text")).alias("pieces")).write.parquet(folder)
+    docs.select("doc_id", _pieces(F.col("text")).alias("pieces")).select(
+        "*", F.coalesce(F.floor(F.size("pieces") / 2), F.lit(0)).cast("long").alias("n_replaced")
+    ).write.parquet(folder)
     cut = docs.sparkSession.read.parquet(folder)
-    is_value = F.size("pieces") > 1
     found = (
-        cut.where(is_value)
+        cut.where("n_replaced > 0")
         .select("doc_id", F.explode(F.array_distinct(F.filter("pieces", lambda _, i: i % 2 == 1))).alias("value"))
         .checkpoint(eager=True)
     )
@@ -163,8 +164,6 @@ def without_private_data(docs: DataFrame, key: str) -> DataFrame:
         .agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("new"))
     )
     rebuilt = F.transform("pieces", lambda p, i: F.when(i % 2 == 1, F.element_at("new", p)).otherwise(p))
-    return cut.join(per_document, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
-        "doc_id",
-        _joined(F.when(is_value, rebuilt).otherwise(F.col("pieces"))).alias("text"),
-        F.when(is_value, F.floor(F.size("pieces") / 2)).otherwise(0).cast("long").alias("n_replaced"),
-    )
+    # Only documents with private data are shuffled.
+    changed = cut.where("n_replaced > 0").join(per_document, F.col("doc_id").eqNullSafe(F.col("_doc"))).withColumn("pieces", rebuilt)
+    return changed.select(*cut.columns).unionByName(cut.where("n_replaced <= 0")).select("doc_id", _joined(F.col("pieces")).alias("text"), "n_replaced")
