@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -133,6 +134,15 @@ def _as_vector(size: int) -> Callable[[Column], Column]:
     return F.udf(lambda features: Vectors.sparse(size, sorted(features), [1.0] * len(features)), VectorUDT())
 
 
+def _good_share(weights: np.ndarray, intercept: float) -> Callable[[str], Column]:
+    """The model's probability of a good text. The weights travel with the function: as a constant in the plan they would be copied with every plan."""
+
+    def score(features: pd.Series) -> pd.Series:
+        return pd.Series([1 / (1 + np.exp(intercept + weights[f].sum())) for f in features], dtype=float)
+
+    return F.pandas_udf(score, "double")
+
+
 def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows: int = TRAIN_ROWS, threshold: float = 0.5) -> DataFrame:
     """How good each text is: doc_id, weak_label (posterior of bad), score (0 bad to 1 good) and kept.
 
@@ -176,8 +186,5 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows:
     model = LogisticRegression(
         featuresCol="vector", labelCol="bad", weightCol="w", regParam=0.001, elasticNetParam=1.0, standardization=False, maxIter=15
     ).fit(rows.select(_as_vector(size)("features").alias("vector"), "bad", "w").checkpoint(eager=True))
-    # One constant array; as a list of columns it would swamp the plan.
-    weights = F.split(F.lit(",".join(map(str, model.coefficients.toArray().tolist()))), ",").cast("array<double>")
-    margin = F.aggregate("features", F.lit(float(model.intercept)), lambda total, i: total + F.get(weights, i))
-    scored = labelled.withColumn("score", 1 / (1 + F.exp(margin)))
+    scored = labelled.withColumn("score", _good_share(model.coefficients.toArray(), model.intercept)("features"))
     return scored.select("doc_id", "weak_label", "score", (F.col("score") >= threshold).alias("kept"))
