@@ -9,8 +9,9 @@ block whose vector is that of the element around it is part of the template: a
 fixed notice, not an article. What the template leaves open are its slots, and
 the slots of the article make the main text.
 
-Vectors are as long as a host has pages. They are never gathered: each page adds
-one hash per token to a sum, and equal sums stand for equal vectors. So a host
+Vectors are as long as a host has distinct pages: copies of an article say no more
+about the template than the article itself. Vectors are never gathered: each page
+adds one hash per token to a sum, and equal sums stand for equal vectors. So a host
 with a third of all pages costs one row per token and task. Pages are parsed
 once; what follows reads their blocks.
 """
@@ -157,9 +158,11 @@ def site_templates(parsed: DataFrame, least_pages: int = LEAST_PAGES) -> DataFra
         F.transform("elements", lambda e: F.struct(e["place"].alias("place"), F.lit(None).cast("long").alias("block"), e["n"].alias("n"))),
         F.transform(F.filter("blocks", lambda b: b["n"] > 0), lambda b: F.struct(b["place"].alias("place"), b["block"].alias("block"), b["n"].alias("n"))),
     )
-    part = F.xxhash64("page_id", "token.n")
+    # Pages with the same text at the same places are copies. Their empty elements may differ; the least list stands for all.
+    distinct = parsed.select("host", F.xxhash64(F.col("blocks.block")).alias("content"), tokens.alias("tokens")).groupBy("host", "content").agg(F.min("tokens").alias("tokens"))
+    part = F.xxhash64("content", "token.n")
     vectors = (
-        parsed.select("host", "page_id", F.explode(tokens).alias("token"))
+        distinct.select("host", "content", F.explode("tokens").alias("token"))
         # Halves of a hash, so that their sums stay within a long.
         .select("host", "token.place", "token.block", part.bitwiseAND(0xFFFFFFFF).alias("low"), F.shiftright(part, 32).alias("high"))
         .groupBy("host", "place", "block")

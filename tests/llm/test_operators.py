@@ -139,6 +139,14 @@ def test_template_text_of_a_site_is_left_out(spark):
     assert sorted(texts) == sorted(f"story {i}" for i in range(12))
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    copied = "<body><div><h1>Storm at sea</h1><p>All boats came home.</p></div></body>"
+    rows = [(i, f"http://{host}.example/{i}", copied) for host in ("alone", "mixed") for i in range(12)] + [(7, "http://again.example/7", copied)] * 12
+    rows += [(i, f"http://mixed.example/{i}", f"<body><div>note {i}</div></body>") for i in range(20, 32)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in got if r["page_id"] < 20} == {"Storm at sea\n\nAll boats came home."}
+
+
 def test_tool_calls_are_ordered_and_validated(spark):
     calls = [(1, 1, "b", "f", '{"x": {"$result": "a"}}'), (1, 2, "a", "f", '{"x": 1}'), (1, 3, "c", "f", '{"x": "no"}'), (1, 4, "d", "g", "{}"), (1, None, None, "f", "{}")]
     results = [(1, 2, "a", "7"), (1, 3, "b", "text"), (1, 9, "zz", "lost")]
