@@ -39,7 +39,7 @@ BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
-NOT_TEXT = set("head title script style noscript template svg math iframe object canvas select option button textarea form nav footer aside menu dialog".split())
+NOT_TEXT = set("head title script style noscript template svg math iframe object canvas select option button textarea nav footer aside menu dialog".split())
 NOT_TEXT_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead "
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion related share sharing sidebar social "
@@ -47,6 +47,21 @@ NOT_TEXT_NAMES = set(
 )
 NOT_TEXT_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 CONTENT = {"article", "main"}
+NOT_TEXT_IN_FORMS = {"label", "legend"}
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+# Elements that may lack an end tag: which open ones a start tag ends, and the elements it does not look beyond.
+_ROW = {"caption", "colgroup", "td", "th", "tr"}
+ENDED_BY = {
+    "body": ({"head"}, set()),
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"caption", "colgroup", "td", "th"}, {"table", "tr"})),
+    "tr": (_ROW, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_ROW | {"thead", "tbody", "tfoot"}, {"table"})),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
+}
+AROUND_PARAGRAPHS = {"button", "caption", "object", "table", "td", "template", "th"}
 
 
 class _Page(HTMLParser):
@@ -54,10 +69,14 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, name in the template, whether text is dropped there
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, name in the template, whether text is dropped there, forms around
         self.elements: Counter[str] = Counter()
         self.blocks: list[tuple[str, bool, str]] = []  # place, whether in an article, text
         self.parts: list[str] = []
+        self.forms: list[tuple[int, ...]] = []  # of each block
+        self.n_forms = 0
+        self.has_article = False
+        self.article_forms: set[int] = set()  # those around an article
 
     def _place(self) -> str:
         return self.open[-1][1] if self.open else ""
@@ -66,32 +85,74 @@ class _Page(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            self.blocks.append((self._place(), any(tag in CONTENT for tag, _, _ in self.open), text))
+            self.blocks.append((self._place(), any(e[0] in CONTENT for e in self.open), text))
+            self.forms.append(self._forms())
+
+    def _forms(self) -> tuple[int, ...]:
+        return self.open[-1][3] if self.open else ()
+
+    def _end_open(self, tags: set[str], bounds: set[str]) -> None:
+        """End the outermost open element of ``tags`` within ``bounds``, and all in it."""
+        first = None
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in bounds:
+                break
+            if self.open[i][0] in tags:
+                first = i
+        if first is not None:
+            if any(e[0] in BLOCKS for e in self.open[first:]):
+                self._end_block()
+            del self.open[first:]
+
+    def leave_out_forms(self) -> None:
+        """Drop the text of forms, but not of one that holds the article or, where none is marked, most of the text."""
+        if not self.n_forms:
+            return
+        kept = self.article_forms
+        if not self.has_article:
+            size: Counter[int] = Counter()
+            for (_, _, text), forms in zip(self.blocks, self.forms, strict=True):
+                size.update(dict.fromkeys(forms, len(text)))
+            total = sum(len(text) for _, _, text in self.blocks)
+            kept = {form for form, n in size.items() if 2 * n > total}
+        self.blocks = [b for b, forms in zip(self.blocks, self.forms, strict=True) if kept.issuperset(forms)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_block()
         elif tag == "br" or tag in ("td", "th"):
             self.parts.append(" ")
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.open.pop()  # the body starts
         if tag in VOID:
             return
-        if tag in BLOCKS and self.open and self.open[-1][0] == "p":
-            self.open.pop()  # a block ends an open paragraph
+        if tag in ENDED_BY:
+            self._end_open(*ENDED_BY[tag])
+        if tag in BLOCKS and self.open and (self.open[-1][0] == "p" or self.open[-1][0] not in BLOCKS):
+            self._end_open({"p"}, AROUND_PARAGRAPHS)  # a block ends an open paragraph
         given = {k: v or "" for k, v in attrs}
         names = set(re.split(r"[^a-z]+", f"{given.get('class', '')} {given.get('id', '')}".lower()))
-        in_content = any(t in CONTENT for t, _, _ in self.open)
+        in_content = any(e[0] in CONTENT for e in self.open)
+        forms = self._forms()
         dropped = (
             (bool(self.open) and self.open[-1][2])
             or tag in NOT_TEXT
+            or (bool(forms) and tag in NOT_TEXT_IN_FORMS)
             or (tag == "header" and not in_content)
             or (tag not in CONTENT and tag not in ("html", "body") and bool(names & NOT_TEXT_NAMES))
             or given.get("role", "").lower() in NOT_TEXT_ROLES
             or "hidden" in given
         )
+        if tag == "form":
+            forms = (*forms, self.n_forms)
+            self.n_forms += 1
+        elif tag in CONTENT and not dropped:
+            self.has_article = True
+            self.article_forms.update(forms)
         if tag in BLOCKS or dropped:
             name = f"{self._place()}/{tag}.{given.get('class', '')}"
             self.elements[name] += 1
-            self.open.append((tag, name, dropped))
+            self.open.append((tag, name, dropped, forms))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -102,6 +163,8 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.open.pop()  # text starts the body
         if not (self.open and self.open[-1][2]):
             self.parts.append(data)
 
@@ -111,6 +174,7 @@ def _parsed(html: str | None) -> _Page:
     page.feed(html or "")
     page.close()
     page._end_block()
+    page.leave_out_forms()
     return page
 
 

@@ -147,6 +147,23 @@ def test_copies_of_an_article_are_no_template(spark):
     assert {r["text"] for r in got if r["page_id"] < 20} == {"Storm at sea\n\nAll boats came home."}
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<html><head><title>T</title><body><p>one", "one"),
+    ("<head><meta charset=utf-8><title>T</title>\n<p>one", "one"),
+    ("<head><title>T</title>one", "one"),
+    ("<ul><li class=ad>buy<li>one</ul><p>two", "one\n\ntwo"),
+    ("<ul><li>one<ul><li hidden>no</ul>two<li>three</ul>", "one\n\ntwo\n\nthree"),
+    ("<table><tr><td class=ad>buy<td>one<tr hidden><td>no<tr><td>two</table>", "one\n\ntwo"),
+    ("<dl><dt class=promo>buy<dd>one</dl>", "one"),
+    ("<p>one <span class=share>tell all<p>two", "one\n\ntwo"),
+    ("<body><form><nav>Menu</nav><article><h1>one</h1><form>Your mail <button>Go</button></form></article></form>", "one"),
+    ("<body><form><label>Find</label><input><div><p>one</p><p>two</p></div></form><p>end</p>", "one\n\ntwo\n\nend"),
+    ("<body><p>a long enough story</p><form>Your mail <button>Go</button></form>", "a long enough story"),
+])
+def test_page_text_with_left_out_end_tags_and_forms(html, text):
+    assert "\n\n".join(t for _, _, t in html_text._parsed(html).blocks) == text
+
+
 def test_tool_calls_are_ordered_and_validated(spark):
     calls = [(1, 1, "b", "f", '{"x": {"$result": "a"}}'), (1, 2, "a", "f", '{"x": 1}'), (1, 3, "c", "f", '{"x": "no"}'), (1, 4, "d", "g", "{}"), (1, None, None, "f", "{}")]
     results = [(1, 2, "a", "7"), (1, 3, "b", "text"), (1, 9, "zz", "lost")]
