@@ -4,7 +4,9 @@ E-mail addresses, phone, card and social security numbers, IP addresses, secret
 keys and names after a title are found by one pattern. Each distinct value gets
 one surrogate for the whole corpus, so what referred to the same person or
 address before still does. A surrogate follows from the value and a secret key
-and keeps its kind, format, script and, by the title, gender.
+and keeps its kind, format, script and, by the title, gender. Given and family names
+have surrogates of their own, which also replace them where the same document
+mentions them without a title.
 
 Two values might get the same surrogate, or one that is itself somebody's value.
 The distinct values are checked for that, and those in conflict draw again until
@@ -25,7 +27,10 @@ KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|(?:AKIA|ghp_|sk-)[0-9A-Za-z]{16,}+)(?![0-9A-Za-z])",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
-    "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])",
+    "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])"
+    # Without country code or brackets: 555-123-4567, 01 23 45 67 89, 030 1234567; no card number or part of a longer one.
+    r"|(?<![0-9+])(?<![0-9][.-])(?![0-9]{4}(?:[ -][0-9]{4}){3}(?![0-9]))(?:(?:1[ .-])?[2-9][0-9]{2}(?:-[0-9]{3}-|\.[0-9]{3}\.| [0-9]{3} )[0-9]{4}"
+    r"|0[1-9](?:[ .-][0-9]{2}){4}|0[0-9]{2,4}[ /-][0-9]{3,4}[ -]?[0-9]{3,4})(?!-?[0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
     "name": rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
@@ -34,6 +39,10 @@ _NUMBERS = "|".join(KINDS[k] for k in ("ip", "phone", "ssn", "card"))
 # What a match can start with is asked first, since most places in a text start none.
 PATTERN = f"({KINDS['email']}|{KINDS['secret']}|(?=[0-9+(])(?:{_NUMBERS})|(?=[{''.join(sorted({t[0] for t in MALE + FEMALE}))}]){KINDS['name']})"
 
+# Names are looked up by their parts, each a role and a word: "female Anna", "family Bell".
+ROLE = "^(?:male|female|family) "
+NAME_WORD = r"(?<![\p{L}\p{N}])(\p{Lu}\p{Ll}++)(?![\p{L}\p{N}])"
+
 # A text is marked once: MARK stands around each value. Marks that a text has itself are written as ESCAPE and a second sign.
 MARK, ESCAPE, ESCAPED_MARK, ESCAPED_ESCAPE = "\ue000", "\ue001", "\ue002", "\ue003"
 
@@ -79,23 +88,34 @@ def _pick(pool: list[str], at: Column) -> Column:
     return F.get(F.array(*[F.lit(x) for x in pool]), at)
 
 
-def _other_name(value: Column, seed: Column, attempt: Column) -> Column:
-    """A title stays; a given name becomes one of the same gender, a family name is made of syllables."""
+def _is_name(value: Column) -> Column:
+    return value.rlike(r"^\p{L}+\.? ")
+
+
+def _parts(value: Column) -> Column:
+    """What has a surrogate of its own: the given and the family name, or the whole of any other value."""
     words = F.split(value, " ")
-    cyrillic = value.rlike(r"\p{IsCyrillic}$")
-    male = F.regexp_replace(F.get(words, F.lit(0)), r"\.$", "").isin(*MALE)
-    given, family = F.lit(""), F.lit("")
+    gender = F.when(F.regexp_replace(F.get(words, F.lit(0)), r"\.$", "").isin(*MALE), "male ").otherwise("female ")
+    family = F.concat(F.lit("family "), F.element_at(words, -1))
+    return F.when(~_is_name(value), F.array(value)).when(F.size(words) > 2, F.array(F.concat(gender, F.get(words, F.lit(1))), family)).otherwise(F.array(family))
+
+
+def _other_name(part: Column, seed: Column, attempt: Column) -> Column:
+    """A given name becomes one of the same gender, or several in one if those are used up; a family name is made of syllables."""
+    cyrillic = part.rlike(r"\p{IsCyrillic}$")
+    name = F.lit("")
     for script in (False, True):
         syllables = F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: _pick(SYLLABLES[script], _draw(seed, i + 10, 15)))
-        family = F.when(cyrillic == script, F.initcap(F.array_join(syllables, ""))).otherwise(family)
+        name = F.when((cyrillic == script) & part.startswith("family "), F.initcap(F.array_join(syllables, ""))).otherwise(name)
         for gender in ("male", "female"):
-            given = F.when((cyrillic == script) & (male == (gender == "male")), _pick(GIVEN_NAMES[gender, script], _draw(seed, 1, 10))).otherwise(given)
-    return F.when(F.size(words) > 2, F.concat_ws(" ", F.get(words, F.lit(0)), given, family)).otherwise(F.concat_ws(" ", F.get(words, F.lit(0)), family))
+            given = F.transform(F.sequence(F.lit(0), attempt), lambda i: _pick(GIVEN_NAMES[gender, script], _draw(seed, i + 1, 10)))
+            name = F.when((cyrillic == script) & part.startswith(f"{gender} "), F.initcap(F.array_join(given, ""))).otherwise(name)
+    return F.concat(F.regexp_extract(part, ROLE, 0), name)
 
 
 def _surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
-    # The title is no part of the identity, nor is the case of an address.
-    same = F.when(kind == "name", F.regexp_replace(value, r"^\S+ ", "")).when(kind == "email", F.lower(value)).otherwise(value)
+    # The case of an address is no part of the identity.
+    same = F.when(kind == "email", F.lower(value)).otherwise(value)
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, same, attempt.cast("string")), 256)
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: _draw(seed, i, 254).cast("int") + 1), ".")
     ending = F.regexp_extract(value, r"(\.[\p{L}\p{N}-]+)$", 1)
@@ -111,18 +131,22 @@ def _surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
-    """(value, kind, surrogate) for distinct values: no surrogate occurs twice or among the values."""
+    """(value, kind, surrogate) for distinct values, names by their parts: no surrogate occurs twice or among the values.
+
+    Only given names may be among them, as another's; with the family name they are nobody's.
+    """
     kind = F.lit("name")
-    for name, pattern in reversed(KINDS.items()):
+    for name, pattern in reversed((KINDS | {"name": f"{ROLE}.*"}).items()):
         kind = F.when(F.col("value").rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(kind)
     typed = values.select("value", kind.alias("kind"), F.lit(0).alias("attempt"))
     while True:
         drawn = typed.withColumn("surrogate", _surrogate(F.col("value"), F.col("kind"), F.col("attempt"), key)).checkpoint(eager=True)
-        # Values that only differ in case or title may share one surrogate; else the first keeps it.
+        # Values that only differ in case may share one surrogate; else the first keeps it.
         owners = drawn.groupBy("surrogate").agg(F.min("value").alias("owner"))
         taken = values.select(F.col("value").alias("surrogate"), F.lit(True).alias("taken"))
+        given = F.col("value").rlike("^(?:male|female) ")
         judged = drawn.join(owners, "surrogate").join(taken, "surrogate", "left").withColumn(
-            "again", F.coalesce("taken", F.lit(False)) | (F.lower("owner") != F.lower("value"))
+            "again", (F.coalesce("taken", F.lit(False)) & (~given | (F.col("surrogate") == F.col("value")))) | (F.lower("owner") != F.lower("value"))
         ).checkpoint(eager=True)
         if judged.where("again").isEmpty():
             return judged.select("value", "kind", "surrogate")
@@ -135,6 +159,17 @@ def _pieces(text: Column) -> Column:
     return F.split(F.regexp_replace(escaped, PATTERN, f"{MARK}$1{MARK}"), MARK)
 
 
+def _mentioned(new: Column, word: Column) -> Column:
+    """The surrogate of a word that is part of a name in the document, else null."""
+    return F.coalesce(*[F.try_element_at(new, F.concat(F.lit(f"{role} "), word)) for role in ("family", "female", "male")])
+
+
+def _renamed(piece: Column, new: Column) -> Column:
+    """Text between private values with surrogates for the names it mentions."""
+    words = F.split(F.regexp_replace(piece, NAME_WORD, f"{MARK}$1{MARK}"), MARK)
+    return F.array_join(F.transform(words, lambda w, i: F.when(i % 2 == 1, F.coalesce(_mentioned(new, w), w)).otherwise(w)), "")
+
+
 def _joined(pieces: Column) -> Column:
     text = F.array_join(pieces, "")
     return F.replace(F.replace(text, F.lit(ESCAPE + ESCAPED_MARK), F.lit(MARK)), F.lit(ESCAPE + ESCAPED_ESCAPE), F.lit(ESCAPE))
@@ -145,25 +180,40 @@ def without_private_data(docs: DataFrame, key: str) -> DataFrame:
 
     Takes ``doc_id`` and ``text`` of ``docs``; other columns are not read. The same ``key`` gives the same
     surrogates for the same corpus. A null text stays null, and an empty one empty. Repeated rows are
-    changed alike, also rows without an id. An empty table gives an empty result.
+    changed alike, also rows without an id. An empty table gives an empty result. ``n_replaced`` counts
+    mentions of names too.
     """
     folder = f"{fresh_folder(docs.sparkSession, 'private')}/cut"
     docs.select("doc_id", _pieces(F.col("text")).alias("pieces")).select(
         "*", F.coalesce(F.floor(F.size("pieces") / 2), F.lit(0)).cast("long").alias("n_replaced")
     ).write.parquet(folder)
     cut = docs.sparkSession.read.parquet(folder)
+    values = F.array_distinct(F.filter("pieces", lambda _, i: i % 2 == 1))
     found = (
         cut.where("n_replaced > 0")
-        .select("doc_id", F.explode(F.array_distinct(F.filter("pieces", lambda _, i: i % 2 == 1))).alias("value"))
+        .select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform(values, _parts)))).alias("value"))
         .checkpoint(eager=True)
     )
     known = surrogates(found.select("value").distinct(), key)
     per_document = (
         found.join(known, "value")
         .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("new"))
+        .agg(
+            F.map_from_entries(F.collect_set(F.struct("value", F.regexp_replace("surrogate", ROLE, "").alias("surrogate")))).alias("new"),
+            F.max(F.col("kind") == "name").alias("named"),
+        )
     )
-    rebuilt = F.transform("pieces", lambda p, i: F.when(i % 2 == 1, F.element_at("new", p)).otherwise(p))
+    new = F.col("new")
+
+    def replaced(value: Column) -> Column:
+        title = F.when(_is_name(value), F.substring_index(value, " ", 1))
+        return F.concat_ws(" ", title, F.transform(_parts(value), lambda part: F.element_at(new, part)))
+
+    between = F.array_join(F.filter("pieces", lambda _, i: i % 2 == 0), MARK)
+    mentions = F.size(F.filter(F.regexp_extract_all(between, F.lit(NAME_WORD)), lambda w: _mentioned(new, w).isNotNull()))
+    rebuilt = F.transform("pieces", lambda p, i: F.when(i % 2 == 1, replaced(p)).when(F.col("named"), _renamed(p, new)).otherwise(p))
     # Only documents with private data are shuffled.
-    changed = cut.where("n_replaced > 0").join(per_document, F.col("doc_id").eqNullSafe(F.col("_doc"))).withColumn("pieces", rebuilt)
-    return changed.select(*cut.columns).unionByName(cut.where("n_replaced <= 0")).select("doc_id", _joined(F.col("pieces")).alias("text"), "n_replaced")
+    changed = cut.where("n_replaced > 0").join(per_document, F.col("doc_id").eqNullSafe(F.col("_doc"))).select(
+        "doc_id", rebuilt.alias("pieces"), (F.col("n_replaced") + F.when(F.col("named"), mentions).otherwise(0)).alias("n_replaced")
+    )
+    return changed.unionByName(cut.where("n_replaced <= 0")).select("doc_id", _joined(F.col("pieces")).alias("text"), "n_replaced")

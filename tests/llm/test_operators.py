@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -122,6 +123,20 @@ def test_private_data_keeps_reference_and_kind(spark):
     assert "203.0.113.9" not in got[1] and "555-0134" not in got[2] and got[3] is None and got[None] == "plain"
 
 
+def test_names_keep_reference_without_title_and_plain_phone_numbers_go(spark):
+    texts = ["Bell was here. Mrs Anna Bell left; Anna Bell's dog and Bellman stayed with Mrs Clara Bell.", "Mrs Bell and Mr Paul Bell", "Bell rings"]
+    phones = ["555-123-4567", "1-800-555-0199", "555.123.4567", "01 23 45 67 89", "030 1234567"]
+    kept = ["01-02-2024", "10 000 000", "192-16"]
+    rows = list(enumerate(texts + [f"call {p} now" for p in phones] + [f"see {k} now" for k in kept]))
+    got = {r["doc_id"]: r for r in private_data.without_private_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    first = re.fullmatch(r"(\w+) was here. Mrs (\w+) \1 left; \2 \1's dog and Bellman stayed with Mrs (\w+) \1.", got[0]["text"])
+    assert first and first[1] != "Bell" and first[2] not in ("Anna", first[3]) and got[0]["n_replaced"] == 5
+    assert re.fullmatch(rf"Mrs {first[1]} and Mr \w+ {first[1]}", got[1]["text"]) and got[2]["text"] == "Bell rings"
+    for i, phone in enumerate(phones, len(texts)):
+        assert phone not in got[i]["text"] and re.sub("[0-9]", "0", got[i]["text"]) == re.sub("[0-9]", "0", f"call {phone} now")
+    assert [got[i]["text"] for i in range(len(rows) - len(kept), len(rows))] == [f"see {k} now" for k in kept]
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>T</title></head><body><header>Site</header><nav>Menu</nav><article><h1>A &amp; B</h1><p>one\n two<p>three <b>four</b>"
