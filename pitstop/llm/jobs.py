@@ -11,7 +11,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitstop.llm import byte_bpe, exact_dedup, html_text, near_dedup, private_data, quality_model, quality_rules, source_mix, substring_dedup
+from pitstop.llm import byte_bpe, exact_dedup, html_text, license_scan, near_dedup, private_data, quality_model, quality_rules, source_mix, substring_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,6 +28,11 @@ def judged_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judge_quality(_table(spark, tables_dir, "documents"))
 
 
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names."""
+    return license_scan.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document enters a mix in which sources have their target weights."""
     return source_mix.mixed_sources(_table(spark, tables_dir, "documents"))
