@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitstop.operators import api_log as api
 from pitstop.operators import audits, directory, history, ledger, points, registry, settings, throttle
-from pitstop.plans import commands
+from pitstop.plans import commands, restore
 from pitstop.session import fresh_folder
 from pitstop.sources.tables import read_table, read_tables, table_path
 from pitstop.sources.writers import write_json_lines, write_table
@@ -85,6 +85,14 @@ def running_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.running_balances(read_table(spark, tables_dir, "point_transactions"))
 
 
+def unspent_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.unspent_points(read_table(spark, tables_dir, "point_transactions"))
+
+
+def suspected_double_postings(spark: SparkSession, tables_dir: str, minutes: int = 60) -> DataFrame:
+    return ledger.suspected_double_postings(read_table(spark, tables_dir, "point_transactions"), minutes)
+
+
 def balance_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     members, tx = read_tables(spark, tables_dir, "members", "point_transactions")
     return ledger.balance_reconciliation(members, tx)
@@ -414,6 +422,17 @@ def _appended_feed(sink: VersionedStore, batch_id: int, batch: Callable[[], comm
     return sink.spark.read.parquet(sink.path("events", batch_id, sink.runs()[batch_id]))
 
 
+def restore_from_api_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the raw request log on the snapshot; write the restored tables and the quarantined requests apart."""
+    restored = restore.restore_tables(*read_tables(spark, tables_dir, "api_log", "members", "cars", "point_transactions"))
+    folder = out_dir or fresh_folder(spark, "restored")
+    write_table(restored.members, f"{folder}/members", read_back=False)
+    write_table(restored.cars, f"{folder}/cars", read_back=False)
+    write_table(restored.transactions, f"{folder}/point_transactions", read_back=False)
+    write_table(restored.quarantined, f"{folder}/quarantined", read_back=False)
+    return restored.outcomes
+
+
 # --- streams ----------------------------------------------------------------------------------
 # Each stream job reads its log with a file stream (the table's file or folder),
 # processes everything available, and returns what it wrote. Work folders are

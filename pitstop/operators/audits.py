@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitstop.functions.text import nullif_empty, plate_key, strip_blanks
-from pitstop.plans.blocks import block_of, block_width
+from pitstop.plans.running import running
+
+LOG_PIECE_ROWS = 1 << 16
 
 
 def owned_cars(members: DataFrame, cars: DataFrame) -> DataFrame:
@@ -57,53 +59,38 @@ def orphan_audit(members: DataFrame, cars: DataFrame, transactions: DataFrame) -
 
 def stored_table_checks(members: DataFrame, cars: DataFrame, transactions: DataFrame) -> DataFrame:
     """Violation counts per (table, check); every check present, 0 when clean."""
-    ids = members.select("member_id")
-
     def blank(c):
         return nullif_empty(strip_blanks(c)).isNull()
 
-    def count_if(cond):
-        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
-
-    def check(df: DataFrame, table: str, name: str, violations) -> DataFrame:
-        return df.agg(violations.alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit(name).alias("check"), "violations"
-        )
-
-    checks = [
-        check(members, "members", "blank_name", count_if(blank("full_name"))),
-        check(members, "members", "null_points", count_if(F.col("total_points").isNull())),
-        check(members, "members", "negative_points", count_if(F.col("total_points") < 0)),
-        check(members, "members", "null_joined", count_if(F.col("date_joined").isNull())),
-        check(cars.join(ids, "member_id", "left_anti"), "cars", "orphan", F.count(F.lit(1))),
-        check(cars, "cars", "blank_plate", count_if(blank("car_plate"))),
-        check(plate_conflict_audit(members, cars), "cars", "shared_plate", F.coalesce(F.sum("cars"), F.lit(0)).cast("long")),
-        check(transactions.join(ids, "member_id", "left_anti"), "point_transactions", "orphan", F.count(F.lit(1))),
-        check(transactions, "point_transactions", "null_date", count_if(F.col("transaction_date").isNull())),
+    def checks(df: DataFrame, table: str, **broken) -> DataFrame:
+        """One pass over the table for all of its checks."""
+        counts = df.agg(*[F.count_if(F.coalesce(rule, F.lit(False))).alias(name) for name, rule in broken.items()])
+        rows = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("check"), F.col(name).alias("violations")) for name in broken])
+        return counts.select(F.inline(rows))
+
+    owner = members.select(F.col("member_id").alias("_owner"))
+    owned = lambda df: df.join(owner, F.col("member_id") == F.col("_owner"), "left")
+    shared = plate_conflict_audit(members, cars).agg(F.coalesce(F.sum("cars"), F.lit(0)).cast("long").alias("violations"))
+    parts = [
+        checks(
+            members, "members", blank_name=blank("full_name"), null_points=F.col("total_points").isNull(),
+            negative_points=F.col("total_points") < 0, null_joined=F.col("date_joined").isNull(),
+        ),
+        checks(owned(cars), "cars", orphan=F.col("_owner").isNull(), blank_plate=blank("car_plate")),
+        shared.select(F.lit("cars").alias("table_name"), F.lit("shared_plate").alias("check"), "violations"),
+        checks(owned(transactions), "point_transactions", orphan=F.col("_owner").isNull(), null_date=F.col("transaction_date").isNull()),
     ]
-    return reduce(DataFrame.unionByName, checks)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def out_of_order(requests: DataFrame, time_col: str) -> DataFrame:
     """Distinct request ids whose time is earlier than that of a smaller request id.
 
-    Runs on id blocks (see ``pitstop.plans.blocks``): a running maximum inside
-    each block, plus the maximum of all earlier blocks from a one-row-per-block table.
+    Repeated deliveries are equal and cannot be earlier than themselves, so they need not be dropped first.
     """
-    reqs = requests.select("request_id", F.col(time_col).alias("_t")).distinct()
-    lo, width = block_width(reqs, "request_id")
-    reqs = reqs.withColumn("_block", block_of("request_id", lo, width))
-    in_block = F.max("_t").over(
-        Window.partitionBy("_block").orderBy("request_id", "_t").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = reqs.withColumn("_prev_local", in_block)
-    block_max = reqs.groupBy("_block").agg(F.max("_t").alias("_m"))
-    prior = block_max.select(
-        "_block", F.max("_m").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_blocks")
-    )
-    joined = local.join(F.broadcast(prior), "_block")
-    late = joined.where(F.col("_t") < F.greatest("_prev_local", "_prev_blocks"))
-    return late.select("request_id").distinct()
+    times = requests.select("request_id", F.col(time_col).alias("_t"))
+    before = running(times, [], ["request_id", "_t"], F.col("_t"), "max", "_latest", include_row=False, piece_rows=LOG_PIECE_ROWS)
+    return before.where(F.col("_t") < F.col("_latest")).select("request_id").distinct()
 
 
 def command_log_quality(logs: dict[str, DataFrame]) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Aggregations pre-combine on the map side before any shuffle, so a member
 with a tenth of the ledger costs one partial row per input partition. Ordered
-scans (running totals, back-dating) are cut into id blocks, see
-``pitstop.plans.blocks``.
+scans (running totals, back-dating) cut large members into pieces, see
+``pitstop.plans.running``.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitstop.plans.blocks import block_of, block_width
+from pitstop.plans.running import PIECE_ROWS, running
 
+# The whole ledger is one key when entries are compared with all before them.
+LEDGER_PIECE_ROWS = 1 << 16
 
 
 def wall_clock(value: dt.datetime) -> Column:
@@ -46,57 +48,54 @@ def ledger_balances(transactions: DataFrame) -> DataFrame:
 def running_balances(transactions: DataFrame) -> DataFrame:
     """Running ledger total per member after each entry, in transaction_id order."""
     rows = transactions.where(F.col("member_id").isNotNull()).select("transaction_id", "member_id", "points_added")
-    lo, width = block_width(rows, "transaction_id")
-    rows = rows.withColumn("_block", block_of("transaction_id", lo, width))
-    keys = ["member_id", "_block"]
-    local = rows.withColumn(
-        "_local",
-        F.sum("points_added").over(
-            Window.partitionBy(*keys).orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    # One row per (member, block) pair; a member's pairs are few (id range / width).
-    totals = rows.groupBy(*keys).agg(F.sum("points_added").alias("_total"))
-    offsets = totals.select(
-        *keys,
-        F.coalesce(
-            F.sum("_total").over(Window.partitionBy("member_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return local.join(offsets, keys).select(
-        "transaction_id", "member_id", "points_added", (F.col("_local") + F.col("_offset")).alias("running_total")
-    )
+    return running(rows, ["member_id"], ["transaction_id"], F.col("points_added"), "sum", "running_total")
 
 
-def late_ledger_entries(transactions: DataFrame) -> DataFrame:
-    """Entries dated earlier than some entry inserted before them (smaller id).
+def unspent_points(transactions: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Earned points that are left if every redemption uses up the oldest ones: one row per entry with points left.
 
-    The running maximum of earlier dates is computed per id block, and the
-    block maxima (one row per block, a few thousand at most) are prefix-maxed.
+    Laid end to end in order of their ids, a member's earnings cover a stretch, and what they redeemed
+    covers its beginning. So each member gets one more row ahead of the first entry, which holds all
+    redemptions; where the running total behind it is above zero, that much of the entry is left.
     """
-    rows = transactions.where(F.col("transaction_date").isNotNull()).select(
-        "transaction_id", "member_id", "transaction_date"
+    entries = transactions.where(F.col("member_id").isNotNull()).select("transaction_id", "member_id", "points_added", "transaction_date")
+    redeemed = entries.groupBy("member_id").agg((F.min("transaction_id") - 1).alias("transaction_id"), _redeemed().alias("points_added"))
+    rows = entries.where("points_added > 0").unionByName(redeemed, allowMissingColumns=True)
+    left = running(rows, ["member_id"], ["transaction_id"], F.col("points_added"), "sum", "_left", piece_rows=piece_rows)
+    return left.where("points_added > 0 AND _left > 0").select(
+        "transaction_id", "member_id", "points_added", "transaction_date", F.least("points_added", "_left").alias("unspent")
     )
-    lo, width = block_width(rows, "transaction_id")
-    rows = rows.withColumn("_block", block_of("transaction_id", lo, width))
-    before_in_block = F.max("transaction_date").over(
-        Window.partitionBy("_block").orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def suspected_double_postings(transactions: DataFrame, minutes: int = 60) -> DataFrame:
+    """Entries whose latest like entry (same member, points and description) is at most ``minutes`` older.
+
+    Like entries of a busy member can be many, so they are compared per slice of time. The end of each
+    slice, as long as the limit, is shown to the next one too, where it only serves as predecessor.
+    """
+    limit = minutes * 60_000_000
+    width = max(12 * limit, 3_600_000_000)
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("transaction_date"))
+    dated = transactions.where(F.col("member_id").isNotNull() & F.col("transaction_date").isNotNull()).withColumn("_at", micros)
+    own = F.floor(F.col("_at") / width)
+    reaches = F.floor((F.col("_at") + limit) / width)
+    sliced = dated.withColumn("_own", own).withColumn("_slice", F.explode(F.sequence(own, reaches)))
+    like = Window.partitionBy("member_id", "points_added", "description", "_slice").orderBy("transaction_date", "transaction_id")
+    before = sliced.withColumns({"previous_id": F.lag("transaction_id").over(like), "_before": F.lag("_at").over(like)})
+    return before.where((F.col("_slice") == F.col("_own")) & (F.col("_at") - F.col("_before") <= limit)).select(
+        "transaction_id", "member_id", "points_added", "description", "transaction_date", "previous_id"
     )
-    local = rows.withColumn("_prev_in_block", before_in_block)
-    block_max = rows.groupBy("_block").agg(F.max("transaction_date").alias("_block_max"))
-    # Bounded table: one row per block.
-    prior = block_max.select(
-        "_block",
-        F.max("_block_max").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_blocks"),
+
+
+def late_ledger_entries(transactions: DataFrame) -> DataFrame:
+    """Entries dated earlier than some entry inserted before them (smaller id)."""
+    rows = transactions.where(F.col("transaction_date").isNotNull()).select("transaction_id", "member_id", "transaction_date")
+    before = running(
+        rows, [], ["transaction_id"], F.col("transaction_date"), "max", "_latest", include_row=False, piece_rows=LEDGER_PIECE_ROWS
     )
-    prev = F.greatest(F.col("_prev_in_block"), F.col("_prev_blocks"))
-    lag = F.timestamp_diff("MICROSECOND", F.col("transaction_date"), F.col("_prev"))
-    return (
-        local.join(F.broadcast(prior), "_block")
-        .withColumn("_prev", prev)
-        .where(F.col("transaction_date") < F.col("_prev"))
-        .select("transaction_id", "member_id", "transaction_date", F.floor(lag / F.lit(1_000_000)).cast("long").alias("lag_seconds"))
+    lag = F.timestamp_diff("MICROSECOND", F.col("transaction_date"), F.col("_latest"))
+    return before.where(F.col("transaction_date") < F.col("_latest")).select(
+        "transaction_id", "member_id", "transaction_date", F.floor(lag / F.lit(1_000_000)).cast("long").alias("lag_seconds")
     )
 
 
@@ -285,6 +284,24 @@ SELECT transaction_id, member_id, transaction_date,
 FROM t WHERE transaction_date < prev
 """
 
+UNSPENT_POINTS_SQL = """
+WITH e AS (
+  SELECT *, sum(greatest(points_added, 0)) OVER (PARTITION BY member_id ORDER BY transaction_id)
+            + sum(least(points_added, 0)) OVER (PARTITION BY member_id) AS remaining
+  FROM point_transactions WHERE member_id IS NOT NULL)
+SELECT transaction_id, member_id, points_added, transaction_date, CAST(least(points_added, remaining) AS BIGINT) AS unspent
+FROM e WHERE points_added > 0 AND remaining > 0
+"""
+
+SUSPECTED_DOUBLE_POSTINGS_SQL = """
+WITH e AS (
+  SELECT *, lag(transaction_id) OVER alike AS previous_id, lag(transaction_date) OVER alike AS previous_date
+  FROM point_transactions WHERE member_id IS NOT NULL AND transaction_date IS NOT NULL
+  WINDOW alike AS (PARTITION BY member_id, points_added, description ORDER BY transaction_date, transaction_id))
+SELECT transaction_id, member_id, points_added, description, transaction_date, previous_id
+FROM e WHERE transaction_date - previous_date <= INTERVAL 60 MINUTE
+"""
+
 BALANCE_RECONCILIATION_SQL = """
 WITH l AS (SELECT member_id, sum(points_added) AS s FROM point_transactions GROUP BY member_id)
 SELECT m.member_id, coalesce(m.total_points, 0) AS stored, CAST(coalesce(l.s, 0) AS BIGINT) AS ledger,
