@@ -502,6 +502,31 @@ def stream_add_cars(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return sreg.outcomes(spark, work, "add_car")
 
 
+def stream_car_deletes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Delete cars as requests arrive; write the remaining cars and one event per deleted car."""
+    from pitstop.streaming import deletions
+
+    work = work_dir or fresh_folder(spark, "stream_car_deletes")
+    cars = read_table(spark, tables_dir, "cars")
+    deletions.stream_deletions(spark, table_path(tables_dir, "car_deletes"), "car_deletes", work)
+    outcomes = deletions.car_outcomes(spark, work, cars)
+    deletions.write_tables(spark, work, {"cars": registry.remaining_cars(cars, outcomes), "events": _events("delete_car", outcomes)})
+    return outcomes
+
+
+def stream_member_deletes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Delete members as requests arrive; write what remains of each table and one event per request."""
+    from pitstop.streaming import deletions
+
+    work = work_dir or fresh_folder(spark, "stream_member_deletes")
+    stored = dict(zip(("members", "cars", "point_transactions"), read_tables(spark, tables_dir, "members", "cars", "point_transactions")))
+    deletions.stream_deletions(spark, table_path(tables_dir, "member_deletes"), "member_deletes", work)
+    outcomes = deletions.member_outcomes(spark, work, *stored.values())
+    remaining = {name: registry.without_members(table, outcomes) for name, table in stored.items()}
+    deletions.write_tables(spark, work, remaining | {"events": _events("delete_member", outcomes)})
+    return outcomes
+
+
 def _feed_and_details(spark: SparkSession, tables_dir: str, work: str):
     """Run the command batch, write its change feed as files in seq ranges, return the feed folder and details."""
     from pitstop.streaming.live_views import Details

@@ -11,8 +11,8 @@ and is dropped. Stored plates (owned cars of existing members) are looked up
 with a stream-static join; new ids derive from the stored tables' highest
 ids plus the request id, stable across restarts and never reused.
 
-``foreachBatch`` writes each micro-batch's outcomes and change events under
-its batch id, so a replay overwrites its own output.
+``foreachBatch`` writes each micro-batch's outcomes, change events and new
+members and cars under its batch id, so a replay overwrites its own output.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pitstop.functions.text import strip_blanks
 from pitstop.operators import registry as reg
 from pitstop.operators.audits import stored_plate_owners
 from pitstop.session import ship_with_tasks
-from pitstop.sources.tables import stream_table
+from pitstop.sources.tables import SCHEMAS, stream_table
 from pitstop.streaming.state import VersionedStore
 
 ship_with_tasks(__name__)
@@ -102,6 +102,7 @@ def stream_registrations(
         strip_blanks("full_name").alias("full_name"),
         reg.requested_plate(F.col("car_plate")).alias("car_plate"),
         F.col("car_model").alias("raw_model"),
+        "ts",
     )
     named = F.coalesce(F.col("full_name") != "", F.lit(False))
     has_plate = F.coalesce(F.col("car_plate") != "", F.lit(False))
@@ -114,9 +115,10 @@ def stream_registrations(
     )
     _stream_outcomes(
         spark, store, prepared, work_dir,
-        carry=("full_name", "car_plate", "raw_model"),
+        carry=("full_name", "car_plate", "raw_model", "ts"),
         finish=lambda d: _registration_outcomes(d, member_base, car_base),
         event="memberAdded",
+        new_rows={"members": reg.registered_members, "cars": reg.registered_cars},
     )
 
 
@@ -131,6 +133,7 @@ def _registration_outcomes(d: DataFrame, member_base: int, car_base: int) -> Dat
         F.when(F.col("status") == "plate_taken", F.col("owner_name")).alias("owner_name"),
         F.when(ok, F.lit(member_base) + F.col("request_id")).alias("member_id"),
         F.when(has_car, F.lit(car_base) + F.col("request_id")).alias("car_id"),
+        "ts",
     )
 
 
@@ -165,11 +168,12 @@ def stream_add_cars(
             F.when(F.col("status") == "ok", F.lit(car_base) + F.col("request_id")).alias("car_id"),
         ),
         event="carAdded",
+        new_rows={"cars": reg.added_cars},
     )
 
 
-def _stream_outcomes(spark, store, prepared, work_dir, carry, finish, event):
-    """Decide statuses per plate key, then finish and write each micro-batch's outcomes and events."""
+def _stream_outcomes(spark, store, prepared, work_dir, carry, finish, event, new_rows):
+    """Decide statuses per plate key, then finish and write each micro-batch's outcomes, events and new table rows."""
     state_cols = ["_key", "request_id", "blocked", "stored", "stored_owner", "claims", "claimer_name", "missing_member"]
     schema = DECIDED + "".join(f", {c} {t}" for c, t in _CARRY_TYPES.items() if c in carry)
 
@@ -190,6 +194,8 @@ def _stream_outcomes(spark, store, prepared, work_dir, carry, finish, event):
             ),
             batch_id,
         )
+        for table, rows in new_rows.items():
+            store.write(table, rows(outcomes), batch_id)
         store.commit(batch_id)
 
     query = (
@@ -201,7 +207,7 @@ def _stream_outcomes(spark, store, prepared, work_dir, carry, finish, event):
     query.awaitTermination()
 
 
-_CARRY_TYPES = {"full_name": "string", "car_plate": "string", "raw_model": "string", "member_id": "long", "car_model": "string"}
+_CARRY_TYPES = {"full_name": "string", "car_plate": "string", "raw_model": "string", "member_id": "long", "car_model": "string", "ts": "timestamp_ntz"}
 
 
 def _decide_with_carry(key, batches, state, carry):
@@ -214,3 +220,9 @@ def _decide_with_carry(key, batches, state, carry):
 
 def outcomes(spark: SparkSession, work_dir: str, kind: str) -> DataFrame:
     return VersionedStore(spark, f"{work_dir}/state").read_all("outcomes", REGISTERED if kind == "register" else ADDED)
+
+
+def added_rows(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
+    """Rows that the stream has added to ``members`` or ``cars`` so far."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[table].fields)
+    return VersionedStore(spark, f"{work_dir}/state").read_all(table, schema)

@@ -16,7 +16,7 @@ from compare import diff
 
 from pitstop import jobs
 from pitstop.sources.tables import SCHEMAS, read_tables
-from pitstop.streaming import ingest, ledger_flow, login
+from pitstop.streaming import deletions, ingest, ledger_flow, login
 from pitstop.streaming import points as spoints
 from pitstop.streaming import registry as sreg
 from pitstop.streaming.state import VersionedStore
@@ -52,6 +52,14 @@ def run_twice(src, later, start):
     start(src, 2)
 
 
+def same_rows_as_batch(spark, work, tables_dir, job, scratch, **stored):
+    """The stream's new rows are those that the batch job appends to the stored tables."""
+    job(spark, tables_dir, f"{scratch}/batch")
+    for name, table in stored.items():
+        appended = spark.read.parquet(f"{scratch}/batch/{name}").exceptAll(table)
+        assert diff(sreg.added_rows(spark, work, name).toPandas(), appended.toPandas()) is None and appended.count()
+
+
 def test_stream_throttle(spark, tables, scratch):
     d = tables("sf0.001")
     src, later = split(d, "api_log", scratch)
@@ -100,6 +108,7 @@ def test_stream_registrations(spark, tables, scratch):
     got = sreg.outcomes(spark, work, "register").toPandas()
     assert diff(got.drop(columns=["member_id", "car_id"]), brute.register_members(d)) is None
     assert got.member_id.dropna().is_unique
+    same_rows_as_batch(spark, work, d, jobs.register_members, scratch, members=members, cars=cars)
 
 
 def test_stream_add_cars(spark, tables, scratch):
@@ -110,6 +119,7 @@ def test_stream_add_cars(spark, tables, scratch):
     run_twice(src, later, lambda s, k: sreg.stream_add_cars(spark, s, members, cars, work, k))
     got = sreg.outcomes(spark, work, "add_car").toPandas()
     assert diff(got.drop(columns=["car_id"]), brute.add_cars(d)) is None
+    same_rows_as_batch(spark, work, d, jobs.add_cars, scratch, cars=cars)
 
 
 def test_stream_ingest(spark, tables, scratch):
@@ -129,6 +139,37 @@ def test_stream_daily_points_flow(spark, tables, scratch):
     assert diff(got, jobs.daily_points_flow(spark, d).toPandas()) is None
 
 
+@pytest.mark.parametrize("log", ["car_deletes", "member_deletes"])
+def test_deletions_in_any_order(spark, tables, scratch, log):
+    """Newest requests first, with copies in later files and restarts between them."""
+    d, incoming = tables("odd"), os.path.join(scratch, "in")
+    os.makedirs(incoming)
+    requests = pq.read_table(f"{d}/{log}.parquet").sort_by([("request_id", "descending")])
+    work = os.path.join(scratch, "work")
+    stored = dict(zip(("members", "cars", "point_transactions"), read_tables(spark, d, "members", "cars", "point_transactions")))
+    cut = requests.num_rows // 3
+    for i, part in enumerate([requests.slice(0, cut), requests.slice(cut - 20), requests.slice(0, 50)]):
+        pq.write_table(part, f"{incoming}/{i}.parquet")
+        deletions.stream_deletions(spark, incoming, log, work, 1)
+    if log == "car_deletes":
+        got, want = deletions.car_outcomes(spark, work, stored["cars"]), brute.delete_cars(d)
+    else:
+        got, want = deletions.member_outcomes(spark, work, *stored.values()), brute.delete_members(d)
+    assert diff(got.toPandas(), want) is None
+
+
+def test_deletion_jobs_write_what_remains(spark, tables, scratch):
+    d = tables("sf0.001")
+    for job, batch, kept in ((jobs.stream_car_deletes, jobs.delete_cars, ["cars", "events"]), (jobs.stream_member_deletes, jobs.delete_members, ["members", "cars", "point_transactions", "events"])):
+        work = os.path.join(scratch, job.__name__)
+        batch(spark, d, f"{work}-batch")
+        for _ in range(2):
+            job(spark, d, work)
+        for name in kept:
+            written = deletions.written_table(spark, work, name).toPandas()
+            assert diff(written, spark.read.parquet(f"{work}-batch/{name}").toPandas()) is None and len(written)
+
+
 @pytest.mark.parametrize("view", ["members", "history"])
 def test_live_views_equal_batch_tables(spark, tables, scratch, view):
     from pitstop.operators.directory import member_documents
