@@ -8,10 +8,9 @@ nothing, so the guard is not a running sum: it is a sequential fold per
 member, run with ``pitstop.plans.ordered_fold`` so that a fleet account with
 a large share of all requests is split across many tasks.
 
-The transfer function of a run of requests is exact: a map from the entry
-balance to the exit balance of the form ``b -> b + offset(b)``, with
-``offset`` piecewise constant on integer intervals. An earn shifts every
-offset; a redemption of ``d`` splits each interval where ``b + offset >= d``.
+From an entry balance that covers every redemption of a run of requests, the
+exit is the entry plus the run's total. Two numbers say so for any run; lower
+entry balances are followed request by request.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitstop.functions.text import leading_integer_text, nullif_empty, strip_blanks, tier_of
-from pitstop.plans.ordered_fold import FoldSpec, run_fold
+from pitstop.plans.ordered_fold import FoldSpec, OutOfReach, run_fold
 from pitstop.sources.checks import broadcast_if_small
 from pitstop.session import ship_with_tasks
 
@@ -31,7 +30,7 @@ ship_with_tasks(__name__)
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 DEFAULT_DESCRIPTION = "Manual Adjustment"
 OUTCOME_COLUMNS = ("request_id", "member_id", "points", "description", "status", "balance_after")
-_NEG_INF, _POS_INF = -(2**62), 2**62
+_NEG_INF = -(2**62)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -86,93 +85,27 @@ def classify_point_requests(
 # --- the balance fold -------------------------------------------------------
 
 
-def _compose(starts: np.ndarray, offs: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
-    """Compose the piecewise offset function with one accepted-if-covered request ``p``.
+def summarize(rows: pd.DataFrame) -> tuple[int, int]:
+    """(least entry balance that covers every redemption of one member's run of requests, total of the run)."""
+    prefix = np.cumsum(np.where(rows["valid"].to_numpy(dtype=bool), rows["points"].to_numpy(np.int64), 0))
+    redeems = rows["valid"].to_numpy(dtype=bool) & (rows["points"].to_numpy() < 0)
+    covered = int((-prefix[redeems]).max()) if redeems.any() else _NEG_INF
+    return covered, int(prefix[-1])
 
-    Pieces are integer intervals [starts[i], starts[i + 1]) with exit = entry + offs[i].
-    An earn shifts every offset; a redemption of ``d`` is accepted on the part of a
-    piece where entry + offset >= d, which splits at most once per piece.
-    """
-    if p >= 0:
-        return starts, offs + p
-    ends = np.append(starts[1:], _POS_INF)
-    thr = -p - offs
-    accept_all = thr <= starts
-    split = ~accept_all & (thr < ends)
-    counts = 1 + split.astype(np.int64)
-    new_s = np.repeat(starts, counts)
-    new_o = np.repeat(offs, counts)
-    last = np.cumsum(counts) - 1
-    new_o[last[accept_all]] += p
-    new_s[last[split]] = thr[split]
-    new_o[last[split]] += p
-    keep = np.ones(len(new_s), dtype=bool)
-    keep[1:] = new_o[1:] != new_o[:-1]
-    return new_s[keep], new_o[keep]
-
-
-PIECE_BUDGET = 2048
-
-
-def summarize(rows: pd.DataFrame):
-    """Entry-balance -> exit-balance map of one member's run of requests.
-
-    Balances never go below ``min(opening, 0)``, so the map is built on that
-    domain only. It is kept exactly while it has at most ``PIECE_BUDGET``
-    pieces; beyond that only its simple upper regime is kept: from the entry
-    balance that covers every redemption in the run, the exit is the entry
-    plus the run's total. ``advance`` raises ``ReplayNeeded`` for an entry
-    below that regime, and the fold then replays the partition from the
-    known entry balance, so the result stays exact.
-    """
-    opening = int(rows["opening"].iloc[0])
-    pts = rows["points"].to_numpy()[rows["valid"].to_numpy(dtype=bool)].astype(np.int64)
-    prefix = np.cumsum(pts)
-    covered = int((-prefix[pts < 0]).max()) if (pts < 0).any() else _NEG_INF
-    total = int(prefix[-1]) if len(prefix) else 0
-    starts = np.asarray([min(opening, 0)], dtype=np.int64)
-    offs = np.zeros(1, dtype=np.int64)
-    for p in pts.tolist():
-        starts, offs = _compose(starts, offs, int(p))
-        if len(starts) > PIECE_BUDGET:
-            return None, None, opening, covered, total
-    return starts, offs, opening, covered, total
-
-
-class ReplayNeeded(Exception):
-    """The summary cannot map this entry balance; replay the partition from it."""
-
-
-def advance(summary, entry):
-    starts, offs, opening, covered, total = summary
-    b = opening if entry is None else entry
-    if b >= covered:
-        return int(b + total)
-    if starts is None:
-        raise ReplayNeeded
-    i = int(np.searchsorted(starts, b, side="right")) - 1
-    return int(b + offs[max(i, 0)])
-
-
-def label(rows: pd.DataFrame, entry):
-    b = int(rows["opening"].iloc[0]) if entry is None else int(entry)
-    pts = rows["points"].to_numpy()
-    valid = rows["valid"].to_numpy(dtype=bool)
-    status, after = [], []
-    for p, ok in zip(pts.tolist(), valid.tolist()):
-        if not ok:
-            status.append("invalid_points")
-        elif p < 0 and b + p < 0:
-            status.append("insufficient_points")
-        else:
-            b += int(p)
-            status.append("ok")
-        after.append(b)
-    return _labelled(rows, status, after), b
+
+def compose(first: tuple[int, int], second: tuple[int, int]) -> tuple[int, int]:
+    return max(first[0], second[0] - first[1]), first[1] + second[1]
+
+
+def advance(run: tuple[int, int], entry: int) -> int:
+    covered, total = run
+    if entry < covered:
+        raise OutOfReach
+    return entry + total
 
 
-def label_all(rows: pd.DataFrame, entry) -> pd.DataFrame:
-    """Label a whole partition (several members, sorted) in one pass."""
+def label(rows: pd.DataFrame, entry: int | None) -> pd.DataFrame:
+    """Label the requests of several members, sorted; the first member enters with ``entry`` if given."""
     keys = rows["member_id"].to_numpy().tolist()
     pts = rows["points"].to_numpy().tolist()
     valid = rows["valid"].to_numpy(dtype=bool).tolist()
@@ -209,14 +142,14 @@ def _labelled(rows: pd.DataFrame, status: list, after: list) -> pd.DataFrame:
 
 
 BALANCE_FOLD = FoldSpec(
-    replay_on=ReplayNeeded,
     key="member_id",
     order=("request_id",),
     summarize=summarize,
+    compose=compose,
     advance=advance,
     label=label,
+    state_after=lambda row: int(row["balance_after"]),
     output_schema="request_id long, member_id long, points long, readable boolean, description string, status string, balance_after long",
-    label_all=label_all,
     dedupe_on="request_id",
 )
 

@@ -46,33 +46,6 @@ def _opening(rows: pd.DataFrame, entry):
     return int(reset), int(rows["open_count"].iloc[0])
 
 
-def _window_starts(t: np.ndarray, first: int) -> np.ndarray:
-    """Indices of attempts that open a window, following the chain from ``first``."""
-    nxt = np.searchsorted(t, t + LOGIN_WINDOW_MS, side="right")
-    starts = []
-    s = first
-    n = len(t)
-    while s < n:
-        starts.append(s)
-        s = nxt[s]
-    return np.asarray(starts, dtype=np.int64)
-
-
-def _exit_after(t: np.ndarray, first: int, entry) -> tuple[int, int]:
-    """(reset_at, count) of the window open after the last attempt."""
-    n = len(t)
-    if first >= n:
-        reset_at, count = entry
-        return reset_at, min(LOGIN_LIMIT, count + n)
-    starts = _window_starts(t, first)
-    last = int(starts[-1])
-    return int(t[last]) + LOGIN_WINDOW_MS, min(LOGIN_LIMIT, n - last)
-
-
-def _first_new(t: np.ndarray, entry) -> int:
-    return 0 if entry is None else int(np.searchsorted(t, entry[0], side="right"))
-
-
 def summarize(rows: pd.DataFrame):
     """Exact transfer function for a client filling a partition, run-length compressed.
 
@@ -110,6 +83,24 @@ def summarize(rows: pd.DataFrame):
     return thresholds, run_exits, n, opening
 
 
+def compose(first, second):
+    """Transfer function of two consecutive runs of attempts.
+
+    Only an entry window that outlasts the first run reaches the second one as it is; there it meets
+    the thresholds that lie beyond those of the first.
+    """
+    thresholds, run_exits, n, opening = first
+    later, later_exits, m, _ = second
+    if run_exits[-1] is not None:
+        times, exits = thresholds, [advance(second, e) for e in run_exits]
+    else:
+        place = int(np.searchsorted(np.asarray(later, dtype=np.int64), thresholds[-1], side="right"))
+        times, exits = thresholds + later[place:], [advance(second, e) for e in run_exits[:-1]] + later_exits[place:]
+    # Chains that have met since need no threshold between them any more.
+    kept = [i for i in range(len(times)) if exits[i] != exits[i + 1]]
+    return [times[i] for i in kept], [exits[0], *(exits[i + 1] for i in kept)], n + m, opening
+
+
 def advance(summary, entry):
     thresholds, run_exits, n, opening = summary
     entry = entry if entry is not None else opening
@@ -121,51 +112,8 @@ def advance(summary, entry):
     return exit_state
 
 
-def label(rows: pd.DataFrame, entry):
-    entry = _opening(rows, entry)
-    t = rows["ts_ms"].to_numpy(dtype=np.int64)
-    n = len(t)
-    allowed = np.zeros(n, dtype=bool)
-    reset = np.zeros(n, dtype=np.int64)
-    count = np.zeros(n, dtype=np.int64)
-    j = _first_new(t, entry)
-    if entry is not None and j > 0:
-        k_in = entry[1]
-        allowed[:j] = (k_in + np.arange(j)) < LOGIN_LIMIT
-        reset[:j] = entry[0]
-        count[:j] = np.minimum(LOGIN_LIMIT, k_in + np.arange(1, j + 1))
-    if j < n:
-        starts = _window_starts(t, j)
-        flags = np.zeros(n, dtype=np.int64)
-        flags[starts] = 1
-        owner = np.where(flags == 1, np.arange(n), -1)
-        owner[:j] = -1
-        owner = np.maximum.accumulate(owner)[j:]
-        pos = np.arange(j, n) - owner
-        allowed[j:] = pos < LOGIN_LIMIT
-        reset[j:] = t[owner] + LOGIN_WINDOW_MS
-        count[j:] = np.minimum(LOGIN_LIMIT, pos + 1)
-        exit_state = (int(t[starts[-1]]) + LOGIN_WINDOW_MS, min(LOGIN_LIMIT, n - int(starts[-1])))
-    else:
-        exit_state = (entry[0], min(LOGIN_LIMIT, entry[1] + n)) if entry is not None else None
-    minutes = np.ceil((reset - t) / 60000.0).astype(np.int64)
-    out = pd.DataFrame(
-        {
-            "request_id": rows["request_id"].to_numpy(dtype=np.int64),
-            "client": rows["client"].to_numpy(),
-            "ts_ms": t,
-            "allowed": allowed,
-            "minutes_left": pd.array(np.where(allowed, 0, minutes), dtype="Int32"),
-            "window_start_ms": reset - LOGIN_WINDOW_MS,
-            "count_after": count.astype(np.int32),
-        }
-    )
-    out.loc[out["allowed"], "minutes_left"] = pd.NA
-    return out, exit_state
-
-
-def label_all(rows: pd.DataFrame, entry) -> pd.DataFrame:
-    """Label a whole partition (many clients, sorted by client then time) at once.
+def label(rows: pd.DataFrame, entry) -> pd.DataFrame:
+    """Label the attempts of many clients, sorted by client then time, at once.
 
     Client codes and times are packed into one sorted int64 key so that a single
     ``searchsorted`` finds every attempt's next window start without crossing
@@ -238,9 +186,10 @@ THROTTLE = FoldSpec(
     order=("ts_ms", "request_id"),
     summarize=summarize,
     advance=advance,
+    compose=compose,
     label=label,
+    state_after=lambda row: (int(row["window_start_ms"]) + LOGIN_WINDOW_MS, int(row["count_after"])),
     output_schema=LABEL_SCHEMA,
-    label_all=label_all,
     dedupe_on="request_id",
 )
 

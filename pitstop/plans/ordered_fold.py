@@ -10,21 +10,21 @@ can hold a large share of all rows.
 Instead the rows are range-partitioned on ``(key, order...)``: Spark samples
 the sort key and cuts it into balanced ranges, so a hot key spreads over many
 consecutive partitions. The sorted layout is checkpointed to the shared
-checkpoint folder, which both fixes the partition contents for the two passes
-below and survives a lost executor.
-
-* Pass 1 (parallel): each partition summarises the one key that can continue
-  into it from the previous partition (its first key). If that key fills the
-  whole partition, the summary is the partition's exact transfer function:
-  entry state -> exit state. Otherwise the state of the partition's last key
-  is computed from a fresh start.
-* Stitch (on the Spark driver): one small summary per partition is chained in partition
-  order; the work and data are proportional to the number of partitions.
-* Pass 2 (parallel): each partition labels its rows, starting its first key
+checkpoint folder, which both fixes the partition contents for the passes
+below and survives a lost executor. Every pass reads its partition in Arrow
+batches and carries the state from one to the next, so a task needs the same
+memory however large its partition is.
+
+* Pass 1 (parallel): each partition reports the state of its last key, begun
+  afresh, which is exact if that key begins there. If one key fills the whole
+  partition, it also reports a transfer function: entry state -> exit state.
+* Stitch (on the Spark driver): one small report per partition is chained in
+  partition order. A transfer function may cover only part of the entry states.
+  Partitions entered outside of it are run again from that state, all at once:
+  the first of them surely has the right one, the others a guess that is kept
+  if it proves right. States of different past soon meet, so this takes few rounds.
+* Last pass (parallel): each partition labels its rows, starting its first key
   from the stitched entry state.
-
-A fold is described by a ``FoldSpec``: how to summarise a key's rows, how to
-apply a summary to an entry state, and how to label rows from an entry state.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any, Callable
 
 import numpy as np
@@ -44,51 +45,53 @@ from pitstop.session import checkpoint_root, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+BATCH_ROWS = 10_000
+
+
+class OutOfReach(Exception):
+    """A transfer function does not cover this entry state."""
+
 
 @dataclass(frozen=True)
 class FoldSpec:
     key: str
     order: tuple[str, ...]
-    # rows of one key (sorted) -> summary: a picklable exact transfer function
+    # rows of one key (sorted) -> small, picklable transfer function
     summarize: Callable[[pd.DataFrame], Any]
-    # (summary, entry state or None) -> exit state
+    # transfer functions of consecutive rows -> that of both together
+    compose: Callable[[Any, Any], Any]
+    # (transfer function, entry state or None) -> exit state; may raise OutOfReach
     advance: Callable[[Any, Any], Any]
-    # (rows of one key, entry state or None) -> (labelled rows, exit state)
-    label: Callable[[pd.DataFrame, Any], tuple[pd.DataFrame, Any]]
+    # (sorted rows of any keys, entry state of the first key or None) -> labelled rows
+    label: Callable[[pd.DataFrame, Any], pd.DataFrame]
+    # labelled row -> state after it
+    state_after: Callable[[pd.Series], Any]
     output_schema: str
-    # optional fast path: (all rows of a partition, entry state of its first key) -> labelled rows
-    label_all: Callable[[pd.DataFrame, Any], pd.DataFrame] | None = None
-    # exception ``advance`` raises when its summary cannot map an entry state
-    replay_on: type[Exception] | None = None
-    # column whose repeated values mark identical copies (adjacent after the sort); dropped in both passes
+    # column whose repeated values mark identical copies (adjacent after the sort); dropped in all passes
     dedupe_on: str | None = None
 
 
 PARTITION = "_partition"
 
 
-def _partition_frame(batches: Iterator[pd.DataFrame], dedupe_on: str | None = None) -> pd.DataFrame:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return pd.DataFrame()
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if dedupe_on is not None:
-        # Identical copies share the whole sort key, so they are adjacent and in one partition.
-        values = pdf[dedupe_on].to_numpy()
-        keep = np.ones(len(values), dtype=bool)
-        keep[1:] = values[1:] != values[:-1]
-        pdf = pdf[keep].reset_index(drop=True)
-    return pdf
+def _distinct(batches: Iterator[pd.DataFrame], dedupe_on: str | None) -> Iterator[pd.DataFrame]:
+    """Non-empty batches without repeated copies, which may straddle two batches."""
+    last = None
+    for pdf in batches:
+        if dedupe_on is not None and len(pdf):
+            # Identical copies share the whole sort key, so they are adjacent and in one partition.
+            values = pdf[dedupe_on].to_numpy()
+            keep = np.append(last is None or values[0] != last, values[1:] != values[:-1])
+            last = values[-1]
+            pdf = pdf[keep].reset_index(drop=True)
+        if len(pdf):
+            yield pdf
 
 
-def _key_runs(keys: pd.Series) -> list[tuple[int, int]]:
-    """(start, end) index ranges of consecutive equal keys in a sorted column."""
-    values = keys.to_numpy()
-    if len(values) == 0:
-        return []
-    inner = (np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()
-    change = [0, *inner, len(values)]
-    return list(zip(change[:-1], change[1:]))
+def _last_run(keys: np.ndarray) -> int:
+    """Where the last key of a sorted column begins."""
+    changes = np.flatnonzero(keys[1:] != keys[:-1])
+    return int(changes[-1]) + 1 if len(changes) else 0
 
 
 def lay_out(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) -> DataFrame:
@@ -101,72 +104,83 @@ def lay_out(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) ->
     return sorted_rows.withColumn(PARTITION, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def _replay(laid: DataFrame, spec: FoldSpec, pid: int, incoming: Any) -> Any:
-    """Exit state of a single-key partition from a known entry state, computed on that partition only."""
+def _report(spec: FoldSpec, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(first key, last key, transfer function if they are one and the same, state after the last row) of a partition."""
+    first, key, state, transfer, number = None, None, None, None, None
+    for pdf in _distinct(batches, spec.dedupe_on):
+        number = int(pdf.pop(PARTITION).iloc[0])
+        keys = pdf[spec.key].to_numpy()
+        run = _last_run(keys)
+        if first is None:
+            first = keys[0]
+            transfer = spec.summarize(pdf) if run == 0 else None
+        elif transfer is not None:
+            transfer = spec.compose(transfer, spec.summarize(pdf)) if run == 0 and keys[0] == first else None
+        goes_on = run == 0 and key is not None and keys[0] == key
+        state = spec.state_after(spec.label(pdf.iloc[run:].reset_index(drop=True), state if goes_on else None).iloc[-1])
+        key = keys[-1]
+    if number is not None:
+        yield pd.DataFrame({"pid": [number], "payload": [pickle.dumps((first, key, transfer, state))]})
+
+
+def _exits(laid: DataFrame, spec: FoldSpec, entries: dict[int, Any]) -> dict[int, Any]:
+    """Exit state of single-key partitions from given entry states; only these partitions are read."""
     columns = laid.columns
 
     def run(rows):
-        pdf = _partition_frame(iter([pd.DataFrame([tuple(r) for r in rows], columns=columns)]), spec.dedupe_on)
-        _, exit_state = spec.label(pdf.drop(columns=PARTITION), incoming)
-        return [pickle.dumps(exit_state)]
-
-    (payload,) = laid.sparkSession.sparkContext.runJob(laid.rdd, run, [pid])
-    return pickle.loads(payload)
+        batches = iter(lambda: [tuple(r) for r in islice(rows, BATCH_ROWS)], [])
+        number, state = None, None
+        for pdf in _distinct((pd.DataFrame(b, columns=columns) for b in batches), spec.dedupe_on):
+            if number is None:
+                number = int(pdf[PARTITION].iloc[0])
+                state = entries[number]
+            state = spec.state_after(spec.label(pdf.drop(columns=PARTITION), state).iloc[-1])
+        return [pickle.dumps((number, state))]
+
+    return dict(pickle.loads(p) for p in laid.sparkSession.sparkContext.runJob(laid.rdd, run, sorted(entries)))
+
+
+def _stitch(laid: DataFrame, spec: FoldSpec) -> dict[int, Any]:
+    """Entry state of every partition's first key; None where the key begins there."""
+    rows = laid.mapInPandas(lambda batches: _report(spec, batches), "pid int, payload binary").collect()
+    reports = sorted((r["pid"], pickle.loads(r["payload"])) for r in rows)
+    known: dict[tuple[int, Any], Any] = {}
+    while True:
+        entry: dict[int, Any] = {}
+        unknown: dict[int, Any] = {}
+        before, state = None, None
+        for pid, (first, last, transfer, begun_afresh) in reports:
+            entry[pid] = incoming = state if before is not None and first == before else None
+            state, before = begun_afresh, last
+            if transfer is not None and incoming is not None:
+                try:
+                    state = spec.advance(transfer, incoming)
+                except OutOfReach:
+                    if (pid, incoming) in known:
+                        state = known[pid, incoming]
+                    else:
+                        unknown[pid] = incoming
+        if not unknown:
+            return entry
+        known |= {(pid, unknown[pid]): exit_state for pid, exit_state in _exits(laid, spec, unknown).items()}
 
 
 def run_fold(df: DataFrame, spec: FoldSpec, num_partitions: int | None = None) -> DataFrame:
     """Apply ``spec`` to every key of ``df`` in (key, order) order; returns labelled rows."""
     laid = lay_out(df, spec, num_partitions)
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = _partition_frame(batches, spec.dedupe_on)
-        if pdf.empty:
-            return
-        number = int(pdf.pop(PARTITION).iloc[0])
-        runs = _key_runs(pdf[spec.key])
-        first_key = pdf[spec.key].iloc[0]
-        last_key = pdf[spec.key].iloc[-1]
-        if len(runs) == 1:
-            body = ("transfer", spec.summarize(pdf))
-        else:
-            s, e = runs[-1]
-            _, exit_state = spec.label(pdf.iloc[s:e].reset_index(drop=True), None)
-            body = ("fresh", exit_state)
-        payload = pickle.dumps((first_key, last_key, body))
-        yield pd.DataFrame({"pid": [number], "payload": [payload]})
-
-    rows = laid.mapInPandas(summarize, "pid int, payload binary").collect()
-    summaries = sorted((r["pid"], pickle.loads(r["payload"])) for r in rows)
-
-    entry: dict[int, Any] = {}
-    carry_key, carry_state = None, None
-    for pid, (first_key, last_key, (kind, body)) in summaries:
-        incoming = carry_state if (carry_key is not None and first_key == carry_key) else None
-        entry[pid] = incoming
-        if kind == "transfer":
-            try:
-                carry_state = spec.advance(body, incoming)
-            except Exception as exc:
-                if spec.replay_on is None or not isinstance(exc, spec.replay_on):
-                    raise
-                carry_state = _replay(laid, spec, pid, incoming)
-        else:
-            carry_state = body
-        carry_key = last_key
+    entry = _stitch(laid, spec)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = _partition_frame(batches, spec.dedupe_on)
-        if pdf.empty:
-            return
-        number = int(pdf.pop(PARTITION).iloc[0])
-        state_in = entry.get(number)
-        if spec.label_all is not None:
-            yield spec.label_all(pdf, state_in)
-            return
-        out = []
-        for i, (s, e) in enumerate(_key_runs(pdf[spec.key])):
-            labelled, _ = spec.label(pdf.iloc[s:e].reset_index(drop=True), state_in if i == 0 else None)
-            out.append(labelled)
-        yield pd.concat(out, ignore_index=True)
+        key, state = None, None
+        for pdf in _distinct(batches, spec.dedupe_on):
+            number = int(pdf.pop(PARTITION).iloc[0])
+            keys = pdf[spec.key].to_numpy()
+            if key is None:
+                state = entry.get(number)
+            elif keys[0] != key:
+                state = None
+            labelled = spec.label(pdf, state)
+            key, state = keys[-1], spec.state_after(labelled.iloc[-1])
+            yield labelled
 
     return laid.mapInPandas(label, spec.output_schema)

@@ -4,13 +4,17 @@ Runs with few and with many partitions: with many, a hot client or member
 spans several partitions and the partition stitching is exercised.
 """
 
+import random
+
 import brute
+import pandas as pd
 import pytest
 from compare import diff
 
 from pitstop import jobs
 from pitstop.operators import api_log, points, throttle
-from pitstop.sources.tables import read_table, read_tables
+from pitstop.plans import ordered_fold
+from pitstop.sources.tables import SCHEMAS, read_table, read_tables
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -73,13 +77,34 @@ def test_new_ids_are_unique_and_unused(spark, tables):
     assert with_car.car_id.is_unique and (with_car.car_id > max_car).all()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_admit_points_replays_partitions_beyond_the_piece_budget(spark, tables, scale, monkeypatch):
+@pytest.fixture
+def small_batches(spark):
+    """Tasks get their rows a few at a time, so that state is carried from one batch to the next."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sequential_rules_in_small_batches(spark, tables, scale, small_batches):
     d = tables(scale)
-    monkeypatch.setattr(points, "PIECE_BUDGET", 1)
-    reqs, members, presets = read_tables(spark, d, "point_requests", "members", "presets")
-    got = points.admit_points(reqs, members, presets, False, 48).toPandas()
-    assert diff(got, brute.admit_points(d)) is None
+    log, reqs, members, presets = read_tables(spark, d, "api_log", "point_requests", "members", "presets")
+    labelled = throttle.throttle_attempts(api_log.login_attempts(log, dedupe=False), 20).drop("count_after")
+    assert diff(labelled.toPandas(), brute.login_throttle(d)) is None
+    assert diff(points.admit_points(reqs, members, presets, False, 20).toPandas(), brute.admit_points(d)) is None
+
+
+def test_one_member_short_of_points_over_many_partitions(spark, small_batches, monkeypatch):
+    """Refusals depend on all requests before; partitions entered with too little are run again together."""
+    pick = random.Random(4)
+    rows = [(i, 7, str(pick.choice([5, 10, 20, -15, -40, -60])), None, None, None) for i in range(3000)]
+    tables = {"point_requests": rows, "members": [(7, "Fleet", 90, None)], "presets": []}
+    frames = {name: spark.createDataFrame(part, SCHEMAS[name]) for name, part in tables.items()}
+    rounds, run_again = [], ordered_fold._exits
+    monkeypatch.setattr(ordered_fold, "_exits", lambda laid, spec, entries: rounds.append(len(entries)) or run_again(laid, spec, entries))
+    got = points.admit_points(*frames.values(), num_partitions=24).toPandas()
+    assert diff(got, brute.admit_points({name: pd.DataFrame(part, columns=SCHEMAS[name].fieldNames()) for name, part in tables.items()})) is None
+    assert rounds[0] > 10 and len(rounds) < 6
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
