@@ -564,6 +564,16 @@ def live_history(spark: SparkSession, tables_dir: str, work_dir: str | None = No
     return live_views.history_view(spark, f"{work}/view")
 
 
+def live_opened_histories(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Histories of the members whose panel was opened, kept current from the request log."""
+    from pitstop.streaming import opened_histories
+
+    work = work_dir or fresh_folder(spark, "opened_histories")
+    members, tx = read_tables(spark, tables_dir, "members", "point_transactions")
+    opened_histories.live_opened_histories(spark, table_path(tables_dir, "api_log"), members, tx, work)
+    return opened_histories.opened_histories(spark, work)
+
+
 def redemption_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each member's likelihood to redeem next month from their ledger history."""
     from pitstop.operators import propensity

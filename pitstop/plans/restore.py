@@ -72,7 +72,12 @@ def read_requests(api_log: DataFrame) -> DataFrame:
     given = lambda kinds, value: F.when(good & F.col("kind").isin(*kinds), value)
     return rows.select(
         "request_id", "kind", "quarantined", "method", "path", "body", api.epoch_ms_to_utc("ts_ms").alias("ts"),
-        F.coalesce(given(["add_points"], _id_of(_text_field("memberId"))), given(["add_car", "delete_member", "history"], _id_of(F.col("path_id")))).alias("member_id"),
+        F.coalesce(
+            given(["add_points"], _id_of(_text_field("memberId"))),
+            given(["add_car", "delete_member"], _id_of(F.col("path_id"))),
+            # A history request reads nothing from its body.
+            F.when(F.col("kind") == "history", _id_of(F.col("path_id"))),
+        ).alias("member_id"),
         given(["delete_car"], _id_of(F.col("path_id"))).alias("car_id"),
         given(["register"], strip_blanks(_text_field("fullName"))).alias("full_name"),
         given(["register", "add_car"], requested_plate(_text_field("carPlate"))).alias("plate"),

@@ -442,3 +442,47 @@ def shared_plate_groups(tables_dir: str) -> pd.DataFrame:
         groups.setdefault(find(m), []).append(m)
     rows = [(m, min(g), len(g)) for g in groups.values() if len(g) >= 2 for m in g]
     return pd.DataFrame(rows, columns=["member_id", "group_id", "group_size"])
+
+
+# --- raw request log ----------------------------------------------------------------
+
+
+def as_text(value):
+    if isinstance(value, str):
+        return value
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return str(int(value)) if value == int(value) else repr(value)
+    return None
+
+
+def as_id(text):
+    return int(text) if text is not None and text.isascii() and text.isdigit() and int(text) < 2**63 else None
+
+
+def opened_histories(tables_dir) -> pd.DataFrame:
+    """Entries shown in the panels of opened members, one request at a time."""
+    log, kinds = load(tables_dir, "api_log").drop_duplicates("request_id"), ingest_api_log(tables_dir)
+    bodies, times = dict(zip(log.request_id, log.body)), dict(zip(log.request_id, log.ts_ms))
+    balance = {int(m.member_id): none(m.total_points) or 0 for m in load(tables_dir, "members").itertuples()}
+    ledger, panels, deleted = {}, {}, set()
+    for t in load(tables_dir, "point_transactions").itertuples():
+        if none(t.member_id) is not None:
+            ledger.setdefault(int(t.member_id), []).append(("point_transactions", int(t.transaction_id), int(t.points_added), none(t.description), none(t.transaction_date)))
+    for r in kinds.sort_values("request_id").itertuples():
+        if r.kind == "history" and as_id(r.path_id) is not None and as_id(r.path_id) not in panels:
+            newest = lambda e: (e[4] is None, e[4] or pd.Timestamp(0), e[0] == "api_log", e[1])
+            panels[as_id(r.path_id)] = sorted(ledger.get(as_id(r.path_id), []), key=newest, reverse=True)[:50]
+        elif r.kind == "delete_member" and not r.quarantined:
+            deleted.add(int(r.path_id))
+            balance.pop(int(r.path_id), None)
+        elif r.kind == "add_points" and not r.quarantined:
+            body = json.loads(none(bodies[r.request_id]) or "{}")
+            amount, member = parse_amount(as_text(body.get("points")))[0], as_id(as_text(body.get("memberId")))
+            if -(2**31) <= amount < 2**31 and member in balance and (amount >= 0 or balance[member] + amount >= 0):
+                balance[member] += amount
+                entry = ("api_log", int(r.request_id), amount, as_text(body.get("description")), pd.Timestamp(times[r.request_id], unit="ms"))
+                ledger.setdefault(member, []).append(entry)
+                if member in panels:
+                    panels[member].append(entry)
+    rows = [(m, *entry) for m, entries in panels.items() if m not in deleted for entry in entries]
+    return pd.DataFrame(rows, columns=["member_id", "source", "source_id", "points_added", "description", "transaction_date"])

@@ -13,18 +13,6 @@ from pitstop.plans.restore import restore_tables
 from pitstop.sources.tables import SCHEMAS, read_tables
 
 
-def as_text(value):
-    if isinstance(value, str):
-        return value
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        return str(int(value)) if value == int(value) else repr(value)
-    return None
-
-
-def as_id(text):
-    return int(text) if text is not None and text.isascii() and text.isdigit() and int(text) < 2**63 else None
-
-
 def one_at_a_time(tables) -> tuple[pd.DataFrame, dict]:
     """Outcomes and the final tables, by plain loops; new rows have the request as their id."""
     log, kinds = brute.load(tables, "api_log").drop_duplicates("request_id"), brute.ingest_api_log(tables)
@@ -38,7 +26,7 @@ def one_at_a_time(tables) -> tuple[pd.DataFrame, dict]:
             continue
         status, balance = "ok", None
         body = json.loads(bodies[r.request_id]) if not r.quarantined and brute.none(bodies[r.request_id]) else {}
-        text = {name: as_text(body.get(name)) for name in ("fullName", "carPlate", "carModel", "memberId", "points", "description")}
+        text = {name: brute.as_text(body.get(name)) for name in ("fullName", "carPlate", "carModel", "memberId", "points", "description")}
         plate = brute.clean_plate(text["carPlate"])
         taken = bool(plate) and any(p is not None and p.upper() == plate and m in members for m, p, _ in cars.values())
         when = pd.Timestamp(times[r.request_id], unit="ms")
@@ -64,7 +52,7 @@ def one_at_a_time(tables) -> tuple[pd.DataFrame, dict]:
             cars = {c: v for c, v in cars.items() if v[0] != gone}
             ledger = [t for t in ledger if t[0] != gone]
         else:
-            amount, member = brute.parse_amount(text["points"])[0], as_id(text["memberId"])
+            amount, member = brute.parse_amount(text["points"])[0], brute.as_id(text["memberId"])
             if not -(2**31) <= amount < 2**31:
                 status = "invalid_points"
             elif member not in members:

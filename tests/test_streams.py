@@ -16,7 +16,7 @@ from compare import diff
 
 from pitstop import jobs
 from pitstop.sources.tables import SCHEMAS, read_tables
-from pitstop.streaming import deletions, ingest, ledger_flow, login
+from pitstop.streaming import deletions, ingest, ledger_flow, login, opened_histories
 from pitstop.streaming import points as spoints
 from pitstop.streaming import registry as sreg
 from pitstop.streaming.state import VersionedStore
@@ -158,6 +158,19 @@ def test_deletions_in_any_order(spark, tables, scratch, log):
     assert diff(got.toPandas(), want) is None
 
 
+def test_opened_histories_in_any_order(spark, tables, scratch):
+    """Newest requests first, with copies in a later file and a restart after each."""
+    d, incoming, work = tables("odd"), os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    os.makedirs(incoming)
+    log = pq.read_table(f"{d}/api_log.parquet").sort_by([("request_id", "descending")])
+    members, tx = read_tables(spark, d, "members", "point_transactions")
+    cut = log.num_rows // 2
+    for i, part in enumerate([log.slice(0, cut), log.slice(cut - 200)]):
+        pq.write_table(part, f"{incoming}/{i}.parquet")
+        opened_histories.live_opened_histories(spark, incoming, members, tx, work, 1, buckets=4)
+    assert diff(opened_histories.opened_histories(spark, work, buckets=4).toPandas(), brute.opened_histories(d)) is None
+
+
 def test_deletion_jobs_write_what_remains(spark, tables, scratch):
     d = tables("sf0.001")
     for job, batch, kept in ((jobs.stream_car_deletes, jobs.delete_cars, ["cars", "events"]), (jobs.stream_member_deletes, jobs.delete_members, ["members", "cars", "point_transactions", "events"])):
