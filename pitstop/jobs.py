@@ -58,6 +58,10 @@ def removable_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return directory.removable_cars(members, cars)
 
 
+def member_cards(spark: SparkSession, tables_dir: str, q: str = "") -> DataFrame:
+    return directory.member_cards(*read_tables(spark, tables_dir, "members", "cars"), q)
+
+
 def duplicate_member_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return directory.duplicate_member_names(read_table(spark, tables_dir, "members"))
 
@@ -237,13 +241,10 @@ def plate_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_api_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Classify every request; write typed command tables per kind and quarantined rows apart."""
-    classified = api.classify_requests(read_table(spark, tables_dir, "api_log")).checkpoint(eager=True)
+    """Classify every request; write typed commands in a folder per kind and quarantined rows apart."""
     folder = out_dir or fresh_folder(spark, "commands")
-    for kind in api.BODY_FIELDS:
-        write_table(api.typed_commands(classified, kind), f"{folder}/{kind}", read_back=False)
-    write_table(api.quarantined_requests(classified), f"{folder}/quarantined", read_back=False)
-    return classified.select("request_id", "ts_ms", "kind", "path_id", "valid_body", "id_ok", "quarantined")
+    api.write_requests(api.classify_requests(read_table(spark, tables_dir, "api_log")), folder)
+    return api.written_requests(spark, folder)
 
 
 def route_traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,9 +320,9 @@ def tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- registry ------------------------------------------------------------------------------
 
 
-def register_members(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_members(spark: SparkSession, tables_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     regs, members, cars = read_tables(spark, tables_dir, "registrations", "members", "cars")
-    outcomes = registry.register_members(regs, members, cars).checkpoint(eager=True)
+    outcomes = registry.register_members(regs, members, cars, strict=strict).checkpoint(eager=True)
     folder = out_dir or fresh_folder(spark, "registrations")
     write_table(members.unionByName(registry.registered_members(outcomes)), f"{folder}/members", read_back=False)
     write_table(cars.unionByName(registry.registered_cars(outcomes)), f"{folder}/cars", read_back=False)
@@ -390,14 +391,31 @@ def _batch(spark: SparkSession, tables_dir: str) -> commands.BatchResult:
 
 
 def run_command_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply a mixed batch; write the final tables and the change feed; return every outcome."""
-    result = _batch(spark, tables_dir)
-    folder = out_dir or fresh_folder(spark, "batch")
-    write_table(result.members, f"{folder}/members", read_back=False)
-    write_table(result.cars, f"{folder}/cars", read_back=False)
-    write_table(result.transactions, f"{folder}/point_transactions", read_back=False)
-    write_table(commands.change_feed(result), f"{folder}/change_feed", read_back=False)
-    return commands.batch_outcomes(result)
+    """Apply a mixed batch; write the final tables and the change feed; return every outcome.
+
+    The tables count once all are written, so a run that failed can be repeated in the same folder.
+    """
+    return _written_batch(spark, tables_dir, VersionedStore(spark, out_dir or fresh_folder(spark, "batch")))["outcomes"]
+
+
+def _written_batch(spark: SparkSession, tables_dir: str, sink: VersionedStore) -> dict[str, DataFrame]:
+    """The batch's tables, feed and outcomes as written to ``sink``; written now unless an earlier run did."""
+    names = ("members", "cars", "point_transactions", "registered", "change_feed", "outcomes")
+    if 0 not in sink.committed():
+        result = _batch(spark, tables_dir)
+        registered = result.outcomes["register"].where("status = 'ok'").select("request_id", "member_id")
+        parts = (result.members, result.cars, result.transactions, registered, commands.change_feed(result), commands.batch_outcomes(result))
+        for name, part in zip(names, parts):
+            sink.write(name, part, 0)
+        sink.commit(0)
+    return {name: spark.read.parquet(sink.path(name, 0, sink.runs()[0])) for name in names}
+
+
+def points_reconciliation_after_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check on the written tables that a mixed batch moved every balance by what it added to the ledger."""
+    written = _written_batch(spark, tables_dir, VersionedStore(spark, out_dir or fresh_folder(spark, "batch")))
+    members, tx = read_tables(spark, tables_dir, "members", "point_transactions")
+    return commands.points_reconciliation(members, tx, written["members"], written["point_transactions"], written["registered"])
 
 
 def command_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

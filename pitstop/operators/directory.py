@@ -91,6 +91,15 @@ def member_dashboard(members: DataFrame, cars: DataFrame, q: str = "") -> DataFr
     return with_positions(cards, display_order())
 
 
+def member_cards(members: DataFrame, cars: DataFrame, q: str = "") -> DataFrame:
+    """Texts on the cards of the members that ``member_dashboard`` lists: cars beyond the first as '+2 more', points with separators."""
+    more = F.when(F.col("car_count") > 1, F.format_string("+%d more", F.col("car_count") - 1)).otherwise(F.lit(""))
+    return member_dashboard(members, cars, q).select(
+        "position", "member_id", "full_name", F.coalesce("first_plate", F.lit("")).alias("plate"), F.coalesce("first_model", F.lit("")).alias("model"),
+        more.alias("more_cars"), "tier", "joined", F.format_number("points", 0).alias("points"),
+    )
+
+
 def member_count(members: DataFrame, cars: DataFrame, q: str = "") -> DataFrame:
     """How many members the dashboard search for ``q`` lists (one row)."""
     named = members.where(F.col("full_name").isNotNull() & (F.col("full_name") != ""))
@@ -247,3 +256,11 @@ SELECT m.member_id, m.full_name, coalesce(m.total_points, 0) AS points,
        row_number() OVER (ORDER BY m.full_name COLLATE en ASC NULLS LAST, m.member_id) AS position
 FROM m LEFT JOIN counts n ON n.member_id = m.member_id LEFT JOIN first_car f ON f.member_id = m.member_id
 """
+
+MEMBER_CARDS_SQL = (
+    "WITH d AS (" + MEMBER_DASHBOARD_SQL + """)
+SELECT position, member_id, full_name, coalesce(first_plate, '') AS plate, coalesce(first_model, '') AS model,
+       CASE WHEN car_count > 1 THEN '+' || (car_count - 1) || ' more' ELSE '' END AS more_cars, tier, joined, format('{:,}', points) AS points
+FROM d
+"""
+)

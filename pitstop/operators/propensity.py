@@ -85,10 +85,13 @@ def snapshots(monthly: DataFrame) -> DataFrame:
     return feats.join(nxt, ["member_id", "snapshot"], "left").withColumn("label", F.coalesce("_next", F.lit(0.0))).drop("_next")
 
 
-def fit(transactions: DataFrame) -> tuple[PropensityModel, DataFrame, DataFrame]:
+def fit(transactions: DataFrame) -> tuple[PropensityModel, DataFrame, DataFrame] | None:
+    """The model with the tables it was fitted on; None if the ledger has too few months to learn from."""
     monthly = monthly_activity(transactions).checkpoint(eager=True)
     snaps = snapshots(monthly).checkpoint(eager=True)
     last = monthly.agg(F.max("month")).first()[0]
+    if last is None or snaps.where(F.col("snapshot") < last - 1).isEmpty():
+        return None
     labelled = snaps.where(F.col("snapshot") < F.lit(last))
     train = labelled.where(F.col("snapshot") < F.lit(last - 1))
     holdout = labelled.where(F.col("snapshot") == F.lit(last - 1))
@@ -107,8 +110,15 @@ def fit(transactions: DataFrame) -> tuple[PropensityModel, DataFrame, DataFrame]
 
 
 def redemption_propensity(members: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Score every member: probability of a redemption in the month after the ledger's last month."""
-    fitted, monthly, snaps = fit(transactions)
+    """Score every member: probability of a redemption in the month after the ledger's last month.
+
+    Where the ledger holds too little to learn from, every member has a null score.
+    """
+    learnt = fit(transactions)
+    if learnt is None:
+        unknown = [F.lit(None).cast("double").alias(c) for c in ("score", "holdout_auc", *FEATURES)]
+        return members.select("member_id", F.lit(None).cast("date").alias("as_of_month"), *unknown)
+    fitted, monthly, snaps = learnt
     last = fitted.last_month
     latest = snaps.where(F.col("snapshot") == F.lit(last)).drop("label", "snapshot")
     history = monthly.groupBy("member_id").agg(

@@ -42,6 +42,13 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0])
 
 
+def _join_plates(reqs: DataFrame, plates: DataFrame, on: str) -> DataFrame:
+    """Left join on the requested plate; requests without one stay out of the join, as they would all meet on one key."""
+    has_plate = F.coalesce(F.col("car_plate") != "", F.lit(False))
+    joined = reqs.where(has_plate).join(plates, F.col("car_plate") == F.col(on), "left")
+    return joined.unionByName(reqs.where(~has_plate), allowMissingColumns=True)
+
+
 def _with_stored_owner(
     reqs: DataFrame, members: DataFrame, cars: DataFrame, claims: DataFrame | None = None
 ) -> DataFrame:
@@ -56,7 +63,7 @@ def _with_stored_owner(
     owners = owners.select(
         F.col("plate").alias("_stored_plate"), F.col("owner_name").alias("_stored_owner"), F.lit(True).alias("_stored")
     )
-    joined = reqs.join(owners, F.col("car_plate") == F.col("_stored_plate"), "left")
+    joined = _join_plates(reqs, owners, "_stored_plate")
     return joined.withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False))).drop("_stored_plate")
 
 
@@ -68,10 +75,17 @@ def _claims(candidates: DataFrame, name_col: str) -> DataFrame:
 
 
 def register_members(
-    registrations: DataFrame, members: DataFrame, cars: DataFrame, claims: DataFrame | None = None
+    registrations: DataFrame, members: DataFrame, cars: DataFrame, claims: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
-    """Outcome per distinct registration: status, cleaned fields, owner of a taken plate, new ids."""
-    reqs = distinct_requests(registrations).select(
+    """Outcome per distinct registration: status, cleaned fields, owner of a taken plate, new ids.
+
+    With ``strict``, fields are stripped before they are looked at, as the dashboard's form does: a plate
+    or model of blanks then counts as not given, and brings no car.
+    """
+    reqs = distinct_requests(registrations)
+    if strict:
+        reqs = reqs.withColumns({"car_plate": strip_blanks("car_plate"), "car_model": strip_blanks("car_model")})
+    reqs = reqs.select(
         "request_id",
         "ts",
         strip_blanks("full_name").alias("full_name"),
@@ -82,7 +96,7 @@ def register_members(
     has_plate = F.coalesce(F.col("car_plate") != "", F.lit(False))
     named = F.coalesce(F.col("full_name") != "", F.lit(False))
     candidates = reqs.where(named & has_plate & ~F.col("_stored"))
-    claimed = reqs.join(_claims(candidates, "full_name"), F.col("car_plate") == F.col("_claim_plate"), "left")
+    claimed = _join_plates(reqs, _claims(candidates, "full_name"), "_claim_plate")
     taken_in_batch = has_plate & F.col("_claim_rid").isNotNull() & (F.col("_claim_rid") < F.col("request_id"))
     status = (
         F.when(~named, F.lit("name_required"))
@@ -141,7 +155,7 @@ def add_cars(
         needs_car = F.coalesce(F.col("car_plate") == "", F.lit(True)) & F.coalesce(F.col("_model") == "", F.lit(True))
     reqs = reqs.withColumn("_needs_car", needs_car)
     candidates = reqs.where(~F.col("_needs_car") & has_plate & ~F.col("_stored") & F.col("_known"))
-    claimed = reqs.join(_claims(candidates, "_member_name"), F.col("car_plate") == F.col("_claim_plate"), "left")
+    claimed = _join_plates(reqs, _claims(candidates, "_member_name"), "_claim_plate")
     taken_in_batch = has_plate & F.col("_claim_rid").isNotNull() & (F.col("_claim_rid") < F.col("request_id"))
     status = (
         F.when(F.col("_needs_car"), F.lit("car_required"))

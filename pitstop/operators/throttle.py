@@ -241,34 +241,45 @@ def blocked_clients(labelled: DataFrame) -> DataFrame:
     return per_client.where("blocked > 0")
 
 
+# Least spread of each feature, in its own unit, so that one that hardly varies cannot outweigh the rest.
+ANOMALY_FEATURES = {"blocked_share": 0.1, "brim_windows": 2.0, "odd_hours": 0.1, "in_step": 1.0}
+MAX_DEVIATION = 10.0
+STEP_MS = 10_000
+
+
 def login_anomaly_score(labelled: DataFrame) -> DataFrame:
-    """Score clients by how far their login behaviour departs from the population.
+    """Score clients by how far their logins depart from those of other clients.
 
-    Per client: attempts, share blocked, windows that hit the limit, and the
-    busiest window. Each feature is turned into a robust z-score against all
-    clients (median and median absolute deviation, from approximate
-    percentiles), and the score is the mean of the positive z-scores, so a
-    client stands out by doing more, not less, than a typical client.
+    Beside the share of blocked attempts there are three signs that the limit itself does not see:
+    windows filled to the brim without a block (a pace kept just below the limit), attempts at hours when
+    few others log in, and attempts in step with other clients (one sender behind many addresses). Each is
+    measured against the median of all clients in units of its usual spread, from 0 to
+    ``MAX_DEVIATION``; the score is their mean.
     """
+    hour = F.pmod(F.floor(F.col("ts_ms") / 3_600_000), F.lit(24)).cast("int")
+    slot = F.floor(F.col("ts_ms") / STEP_MS)
+    # At most 24 rows come back: the hours that hold less than half of an even share.
+    by_hour = {r["h"]: r["n"] for r in labelled.groupBy(hour.alias("h")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    quiet = [h for h, n in by_hour.items() if 48 * n < sum(by_hour.values())]
+
+    together = labelled.groupBy(slot.alias("slot"), "client").agg(F.count(F.lit(1)).alias("n"))
+    crowd = together.groupBy("slot").agg((F.count(F.lit(1)) - 1).alias("others"))
+    in_step = together.join(crowd, "slot").groupBy("client").agg((F.sum(F.col("n") * F.col("others")) / F.sum("n")).alias("in_step"))
+
     per_window = labelled.groupBy("client", "window_start_ms").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("allowed"), 0).otherwise(1)).alias("b")
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("allowed")).alias("b"), F.count_if(hour.isin(quiet)).alias("q")
     )
     feats = per_window.groupBy("client").agg(
-        F.sum("n").cast("double").alias("attempts"),
-        (F.sum("b") / F.sum("n")).cast("double").alias("blocked_share"),
-        F.sum(F.when(F.col("b") > 0, 1).otherwise(0)).cast("double").alias("limited_windows"),
-        F.max("n").cast("double").alias("peak_window"),
-    )
-    names = ["attempts", "blocked_share", "limited_windows", "peak_window"]
-    # One row of medians, then one row of median absolute deviations, fetched as numbers.
-    med = feats.agg(*[F.percentile_approx(c, 0.5, 1000).alias(c) for c in names]).first().asDict()
-    mad = feats.agg(
-        *[F.percentile_approx(F.abs(F.col(c) - F.lit(med[c] or 0.0)), 0.5, 1000).alias(c) for c in names]
-    ).first().asDict()
-    zs = [
-        F.greatest(F.lit(0.0), (F.col(c) - F.lit(med[c] or 0.0)) / F.lit(max((mad[c] or 0.0) * 1.4826, 1e-9)))
-        for c in names
+        F.sum("n").cast("long").alias("attempts"),
+        (F.sum("b") / F.sum("n")).alias("blocked_share"),
+        F.count_if((F.col("b") == 0) & (F.col("n") >= LOGIN_LIMIT - 1)).cast("double").alias("brim_windows"),
+        # A few attempts at night say little, so they count for less.
+        (F.sum("q") / (F.sum("n") + LOGIN_LIMIT)).alias("odd_hours"),
+    ).join(in_step, "client").checkpoint(eager=True)
+    median = feats.agg(*[F.percentile_approx(c, 0.5, 1000).alias(c) for c in ANOMALY_FEATURES]).first()
+    spread = feats.agg(*[F.percentile_approx(F.abs(F.col(c) - (median[c] or 0.0)), 0.5, 1000).alias(c) for c in ANOMALY_FEATURES]).first()
+    deviations = [
+        F.least(F.greatest((F.col(c) - (median[c] or 0.0)) / max(1.4826 * (spread[c] or 0.0), least), F.lit(0.0)), F.lit(MAX_DEVIATION))
+        for c, least in ANOMALY_FEATURES.items()
     ]
-    score = sum(zs[1:], zs[0]) / F.lit(float(len(names)))
-    scored = feats
-    return scored.select("client", *names, F.round(score, 4).alias("score"))
+    return feats.select("client", "attempts", *ANOMALY_FEATURES, F.round(sum(deviations[1:], deviations[0]) / len(deviations), 4).alias("score"))

@@ -99,6 +99,28 @@ def command_outcome_summary(result: BatchResult) -> DataFrame:
     return batch_outcomes(result).groupBy("kind", "status").agg(F.count(F.lit(1)).alias("requests"))
 
 
+def points_reconciliation(
+    members: DataFrame, transactions: DataFrame, new_members: DataFrame, new_transactions: DataFrame, registered: DataFrame
+) -> DataFrame:
+    """Per member after a batch: balance before and after, what the ledger gained, and the difference, which should be 0.
+
+    The first two tables are those before the batch; ``registered`` names the request behind each member it created.
+    """
+    gained = new_transactions.join(transactions.select("transaction_id"), "transaction_id", "left_anti").groupBy("member_id").agg(
+        F.sum("points_added").alias("_gained")
+    )
+    before = members.select("member_id", F.lit(True).alias("_old"), F.coalesce("total_points", F.lit(0)).alias("_before"))
+    joined = new_members.join(before, "member_id", "left").join(gained, "member_id", "left").join(registered, "member_id", "left")
+    zero = F.lit(0).cast("long")
+    change = joined.select(
+        F.when(F.col("_old"), F.lit("members")).otherwise(F.lit("registrations")).alias("source"),
+        F.when(F.col("_old"), F.col("member_id")).otherwise(F.col("request_id")).alias("source_id"),
+        "member_id", F.coalesce("_before", zero).alias("balance_before"), F.coalesce("_gained", zero).alias("ledger_change"),
+        F.coalesce("total_points", zero).alias("balance_after"),
+    )
+    return change.withColumn("difference", F.col("balance_after") - F.col("balance_before") - F.col("ledger_change"))
+
+
 def _event(df: DataFrame, kind: str, event: str, position: int = 0, **cols) -> DataFrame:
     fields = {"member_id": None, "car_id": None, "new_total": None, "transaction_id": None}
     fields.update(cols)

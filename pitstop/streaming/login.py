@@ -7,8 +7,10 @@ order, only those older than the newest timestamp seen minus the lateness
 bound, with the same exact fold as the batch job (``pitstop.operators.throttle``).
 Per client the state is its open window (reset time, count); it is dropped
 once the labelled horizon passes the reset time, because any later attempt
-opens a new window anyway. Repeated deliveries carry an old request id and
-fall below the stream's high-water mark of request ids.
+opens a new window anyway. A repeated delivery is either among the buffered
+attempts or older than the labelled horizon, where no first delivery can be
+any more. So the state follows the open windows and the last ten minutes, not
+the length of the log.
 
 ``finish`` labels whatever is still buffered once the input has ended.
 """
@@ -43,9 +45,10 @@ def _step(store: VersionedStore, attempts: DataFrame, version: int) -> None:
     prev = store.latest(before=version)
     marks = store.scalar("marks", prev, {"max_ts": None})
     clients = store.read("clients", prev, CLIENTS)
-    fresh = attempts.select("request_id", "client", "ts_ms")
+    labelled_to = -(1 << 62) if marks["max_ts"] is None else marks["max_ts"] - LATENESS_MS
+    fresh = attempts.select("request_id", "client", "ts_ms").where(F.col("ts_ms") >= labelled_to)
     marks = {"max_ts": max_opt(marks["max_ts"], fresh.agg(F.max("ts_ms")).first()[0])}
-    pending = store.read("pending", prev, PENDING).unionByName(fresh)
+    pending = store.read("pending", prev, PENDING).unionByName(fresh).dropDuplicates(["request_id"]).checkpoint(eager=True)
     horizon = -(1 << 62) if marks["max_ts"] is None else marks["max_ts"] - LATENESS_MS
     labelled = _labelled(pending.where(F.col("ts_ms") < horizon), clients).checkpoint(eager=True)
     exits = labelled.groupBy("client").agg(
@@ -68,8 +71,7 @@ def stream_throttle(spark: SparkSession, source: str, work_dir: str, max_files_p
     def handle(batch: DataFrame, batch_id: int) -> None:
         _step(store, login_attempts(batch), batch_id)
 
-    requests = stream_table(spark, source, "api_log", max_files_per_trigger).dropDuplicates(["request_id"])
-    run_available(requests, handle, f"{work_dir}/checkpoint")
+    run_available(stream_table(spark, source, "api_log", max_files_per_trigger), handle, f"{work_dir}/checkpoint")
 
 
 def labels(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from compare import canonical, diff
 from conftest import duck
 
 from pitstop import jobs
-from pitstop.operators import directory, history
+from pitstop.operators import api_log, directory, history
 
 
 def _ts(v):
@@ -111,7 +111,7 @@ def test_ingest_writes_typed_commands_and_quarantine(spark, tables, scratch):
     out = f"{scratch}/commands"
     classified = jobs.ingest_api_log(spark, d, out_dir=out).toPandas()
     log = brute.load(d, "api_log").drop_duplicates("request_id")
-    points = spark.read.parquet(f"{out}/add_points").toPandas()
+    points = api_log.written_commands(spark, "add_points", out).toPandas()
     accepted = classified[(classified.kind == "add_points") & ~classified.quarantined]
     assert sorted(points.request_id) == sorted(accepted.request_id)
     bodies = dict(zip(log.request_id, log.body))
@@ -121,8 +121,10 @@ def test_ingest_writes_typed_commands_and_quarantine(spark, tables, scratch):
         expected = int(raw) if raw is not None and str(raw).isdigit() else None
         assert (None if pd.isna(r.member_id) else int(r.member_id)) == expected
         assert r.points == (None if body.get("points") is None else str(body["points"]))
-    quarantined = spark.read.parquet(f"{out}/quarantined").toPandas()
+    quarantined = api_log.quarantined_requests(spark, out).toPandas()
     assert sorted(quarantined.request_id) == sorted(classified[classified.quarantined].request_id)
     assert all(quarantined.body.fillna("").eq(quarantined.request_id.map(lambda i: bodies[i] or "")))
-    logins = spark.read.parquet(f"{out}/login").toPandas()
-    assert "password" not in logins.columns and set(logins.columns) == {"request_id", "ts_ms", "client"}
+    logins = api_log.written_commands(spark, "login", out)
+    assert logins.columns == ["request_id", "ts_ms", "client"] and logins.where("client IS NULL").isEmpty()
+    # Bodies of accepted requests, which may hold passwords, are nowhere in the files.
+    assert spark.read.parquet(out).where("NOT quarantined AND (body IS NOT NULL OR path IS NOT NULL)").isEmpty()

@@ -269,3 +269,46 @@ def test_requested_histories(spark):
     got = {r["request_id"]: (r["member_id"], r["entries"] if r["entries"] is None else [e["transaction_id"] for e in r["entries"]]) for r in found}
     assert len(found) == 5
     assert got == {1: (7, newest), 2: (7, newest), 3: (8, []), 4: (None, None), 5: (None, None)}
+
+
+def test_strict_registration_strips_before_it_looks(spark):
+    rows = [(1, "Ann", " \t", "  ", TS), (2, "Bea", " ab1 ", None, TS), (3, " ", "AB1", None, TS), (4, "Cid", "ab1", None, TS)]
+    empty = members_df(spark, []), cars_df(spark, [])
+    out = by_id(registry.register_members(spark.createDataFrame(rows, SCHEMAS["registrations"]), *empty, strict=True), "status", "car_plate", "car_id")
+    assert out[1][:2] == ("ok", None) and out[1][2] is None and out[2][:2] == ("ok", "AB1") and out[2][2]
+    assert (out[3][0], out[4][0]) == ("name_required", "plate_taken")
+    assert by_id(registry.register_members(spark.createDataFrame(rows, SCHEMAS["registrations"]), *empty), "car_plate", "car_id")[1][1] is not None
+
+
+def test_paths_that_end_in_a_line_break_are_other_routes(spark):
+    rows = [(i, T0, method, path, None, "10.0.0.1", None) for i, (method, path) in enumerate([
+        ("DELETE", "/api/delete-car/7"), ("DELETE", "/api/delete-car/7\n"), ("POST", "/api/login\n"), ("DELETE", "/api/delete-car/٣"),
+    ])]
+    out = by_id(api.classify_requests(spark.createDataFrame(rows, SCHEMAS["api_log"])), "kind", "quarantined")
+    assert out == {0: ("delete_car", False), 1: ("delete_car", True), 2: ("other", True), 3: ("delete_car", True)}
+
+
+def test_unusual_logins_that_the_limit_does_not_see(spark):
+    quarter, rows = 15 * 60 * 1000, []
+
+    def log_in(client, ts):
+        rows.append((len(rows), client, ts))
+
+    for c in range(60):
+        for day in range(6):
+            log_in(f"usual-{c}", T0 + day * 86_400_000 + (9 + c % 8) * 3_600_000 + c * 47_000)
+    for window in range(30):
+        for i in range(4):
+            log_in("patient", T0 + 10 * 3_600_000 + window * (quarter + 1000) + i * 60_000)
+    for c in range(12):
+        for day in range(6):
+            log_in(f"in-step-{c}", T0 + day * 86_400_000 + 13 * 3_600_000 + c)
+    for day in range(6):
+        log_in("nightly", T0 + day * 86_400_000 + 3 * 3_600_000)
+    for i in range(8):
+        log_in("forgetful", T0 + 11 * 3_600_000 + i * 1000)
+    labelled = throttle.throttle_attempts(spark.createDataFrame(rows, "request_id long, client string, ts_ms long"))
+    scores = {r["client"]: r for r in throttle.login_anomaly_score(labelled).collect()}
+    usual = max(r["score"] for c, r in scores.items() if c.startswith("usual"))
+    assert all(scores[c]["score"] > usual for c in ("patient", "nightly", "forgetful", "in-step-0", "in-step-11"))
+    assert scores["patient"]["blocked_share"] == 0 and max(r["score"] for r in scores.values()) <= throttle.MAX_DEVIATION

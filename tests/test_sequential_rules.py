@@ -13,7 +13,7 @@ from compare import diff
 
 from pitstop import jobs
 from pitstop.operators import api_log, points, throttle
-from pitstop.plans import ordered_fold
+from pitstop.plans import commands, ordered_fold
 from pitstop.sources.tables import SCHEMAS, read_table, read_tables
 
 
@@ -120,6 +120,24 @@ def test_run_command_batch(spark, tables, scale):
     assert diff(got, brute.run_command_batch(d)) is None
 
 
+def test_a_batch_moves_balances_by_what_it_adds_to_the_ledger(spark, tables, scratch, monkeypatch):
+    d = tables("odd")
+    # The first run fails after some tables are written; the second goes on in the same folder.
+    with monkeypatch.context() as m:
+        m.setattr(commands, "change_feed", lambda result: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.run_command_batch(spark, d, scratch)
+    checked = jobs.points_reconciliation_after_batch(spark, d, scratch)
+    assert diff(jobs.run_command_batch(spark, d, scratch).toPandas(), brute.run_command_batch(d)) is None
+    rows = checked.toPandas()
+    assert (rows.difference == 0).all() and (rows.ledger_change != 0).any() and rows.member_id.is_unique
+    deleted = brute.load(d, "member_deletes").member_id
+    kept = set(brute.load(d, "members").member_id) - set(deleted)
+    registered = brute.register_members(d)
+    assert set(rows[rows.source == "members"].source_id) == kept
+    assert set(rows[rows.source == "registrations"].source_id) == set(registered[registered.status == "ok"].request_id)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_ingest_api_log_classification(spark, tables, scale):
     d = tables(scale)
