@@ -15,16 +15,18 @@ none is left. Only built-in Spark functions are used.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitstop.session import fresh_folder
+from pitstop.session import fresh_folder, remove_folder
 
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа")
 
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|(?:AKIA|ghp_|sk-)[0-9A-Za-z]{16,}+)(?![0-9A-Za-z])",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
     "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])"
@@ -55,6 +57,9 @@ LETTERS = {
     r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхэюя",
     r"[\p{IsGreek}&&\p{Lu}]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
     r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"\p{IsArabic}": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하고노도로모보소",
     r"\p{L}": "山川田中林木水火土金日月石花鳥風雪空海星",
 }
 GIVEN_NAMES = {
@@ -63,6 +68,8 @@ GIVEN_NAMES = {
     ("male", True): ["Иван", "Пётр", "Олег", "Павел", "Антон", "Борис", "Денис", "Игорь", "Максим", "Юрий"],
     ("female", True): ["Анна", "Мария", "Ольга", "Елена", "Ирина", "Нина", "Вера", "Дарья", "Юлия", "Софья"],
 }
+# After so many attempts an address is taken from a crowded format, and its surrogates grow.
+CROWDED = 5
 SYLLABLES = {False: "bar den fel gor han kel lan mor nev pol rin sat tol van wes".split(), True: "бар ден фел гор ган кел лан мор нев пол рин сат тол ван вес".split()}
 
 
@@ -119,7 +126,8 @@ def _surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, same, attempt.cast("string")), 256)
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: _draw(seed, i, 254).cast("int") + 1), ".")
     ending = F.regexp_extract(value, r"(\.[\p{L}\p{N}-]+)$", 1)
-    address = F.concat(_scrambled(F.regexp_replace(value, r"\.[\p{L}\p{N}-]+$", ""), seed), ending)
+    longer = F.substring(F.translate(F.sha2(F.concat(seed, F.lit("longer")), 512), "0123456789", "ghijklmnop"), F.lit(1), F.greatest(attempt - CROWDED, F.lit(0)))
+    address = F.concat(longer, _scrambled(F.regexp_replace(value, r"\.[\p{L}\p{N}-]+$", ""), seed), ending)
     country = F.regexp_extract(value, r"^(\+[0-9]{1,3}(?=[ .(-]))?", 1)
     phone = F.concat(country, _scrambled(F.substring(value, F.length(country) + 1, F.length(value)), seed))
     digits = F.concat(*[F.sha2(F.concat(seed, F.lit(str(i))), 512) for i in range(2)])
@@ -130,24 +138,30 @@ def _surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column
     )
 
 
-def surrogates(values: DataFrame, key: str) -> DataFrame:
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def surrogates(values: DataFrame, key: str, folder: str) -> DataFrame:
     """(value, kind, surrogate) for distinct values, names by their parts: no surrogate occurs twice or among the values.
 
-    Only given names may be among them, as another's; with the family name they are nobody's.
+    Only given names may be among them, as another's; with the family name they are nobody's. Each round
+    of drawing is kept in ``folder``.
     """
     kind = F.lit("name")
     for name, pattern in reversed((KINDS | {"name": f"{ROLE}.*"}).items()):
         kind = F.when(F.col("value").rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(kind)
     typed = values.select("value", kind.alias("kind"), F.lit(0).alias("attempt"))
-    while True:
-        drawn = typed.withColumn("surrogate", _surrogate(F.col("value"), F.col("kind"), F.col("attempt"), key)).checkpoint(eager=True)
+    for round_ in count():
+        drawn = _stored(typed.withColumn("surrogate", _surrogate(F.col("value"), F.col("kind"), F.col("attempt"), key)), f"{folder}/drawn-{round_}")
         # Values that only differ in case may share one surrogate; else the first keeps it.
         owners = drawn.groupBy("surrogate").agg(F.min("value").alias("owner"))
         taken = values.select(F.col("value").alias("surrogate"), F.lit(True).alias("taken"))
         given = F.col("value").rlike("^(?:male|female) ")
-        judged = drawn.join(owners, "surrogate").join(taken, "surrogate", "left").withColumn(
+        judged = _stored(drawn.join(owners, "surrogate").join(taken, "surrogate", "left").withColumn(
             "again", (F.coalesce("taken", F.lit(False)) & (~given | (F.col("surrogate") == F.col("value")))) | (F.lower("owner") != F.lower("value"))
-        ).checkpoint(eager=True)
+        ), f"{folder}/judged-{round_}")
         if judged.where("again").isEmpty():
             return judged.select("value", "kind", "surrogate")
         typed = judged.select("value", "kind", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
@@ -181,20 +195,20 @@ def without_private_data(docs: DataFrame, key: str) -> DataFrame:
     Takes ``doc_id`` and ``text`` of ``docs``; other columns are not read. The same ``key`` gives the same
     surrogates for the same corpus. A null text stays null, and an empty one empty. Repeated rows are
     changed alike, also rows without an id. An empty table gives an empty result. ``n_replaced`` counts
-    mentions of names too.
+    mentions of names too. What is written on the way, which holds the private data in the clear, is removed
+    before this returns.
     """
-    folder = f"{fresh_folder(docs.sparkSession, 'private')}/cut"
+    spark = docs.sparkSession
+    working, result = fresh_folder(spark, "private"), fresh_folder(spark, "surrogates")
     docs.select("doc_id", _pieces(F.col("text")).alias("pieces")).select(
         "*", F.coalesce(F.floor(F.size("pieces") / 2), F.lit(0)).cast("long").alias("n_replaced")
-    ).write.parquet(folder)
-    cut = docs.sparkSession.read.parquet(folder)
+    ).write.parquet(f"{working}/cut")
+    cut = spark.read.parquet(f"{working}/cut")
     values = F.array_distinct(F.filter("pieces", lambda _, i: i % 2 == 1))
-    found = (
-        cut.where("n_replaced > 0")
-        .select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform(values, _parts)))).alias("value"))
-        .checkpoint(eager=True)
+    found = _stored(
+        cut.where("n_replaced > 0").select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform(values, _parts)))).alias("value")), f"{working}/found"
     )
-    known = surrogates(found.select("value").distinct(), key)
+    known = surrogates(found.select("value").distinct(), key, working)
     per_document = (
         found.join(known, "value")
         .groupBy(F.col("doc_id").alias("_doc"))
@@ -216,4 +230,7 @@ def without_private_data(docs: DataFrame, key: str) -> DataFrame:
     changed = cut.where("n_replaced > 0").join(per_document, F.col("doc_id").eqNullSafe(F.col("_doc"))).select(
         "doc_id", rebuilt.alias("pieces"), (F.col("n_replaced") + F.when(F.col("named"), mentions).otherwise(0)).alias("n_replaced")
     )
-    return changed.unionByName(cut.where("n_replaced <= 0")).select("doc_id", _joined(F.col("pieces")).alias("text"), "n_replaced")
+    whole = changed.unionByName(cut.where("n_replaced <= 0")).select("doc_id", _joined(F.col("pieces")).alias("text"), "n_replaced")
+    written = _stored(whole, result)
+    remove_folder(spark, working)
+    return written

@@ -37,7 +37,6 @@ EM_ROUNDS = 50
 MOST_FALSE = 0.01
 # How likely a document is bad on which all labellers are silent; votes cannot tell.
 BAD_IF_SILENT = 0.02
-LEXICON_WORDS = 1000
 
 # Insults that are not ordinary words in another of the languages.
 INSULTS = (
@@ -47,8 +46,8 @@ INSULTS = (
 ).split()
 
 
-def toxic_words(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, most: int = LEXICON_WORDS) -> list[str]:
-    """Words that mark toxic texts, from at most ``rows`` reviewed documents; at most ``most`` words.
+def toxic_words(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> list[str]:
+    """Words that mark toxic texts, from at most ``rows`` reviewed documents.
 
     ``labels`` has doc_id and toxic (0 or 1). A word counts once per word that precedes it. It is chosen if
     toxic documents hold it in nearly all its contexts, and in so many that chance would not do it for
@@ -71,7 +70,7 @@ def toxic_words(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, most
         return []
     least = max(3, int(np.ceil(np.log(0.05 / n_words) / np.log(bad / (bad + good)))))
     found = counted.where((F.col("bad") >= least) & (F.col("good") <= F.col("bad") * 0.1))
-    return [r["word"] for r in found.orderBy(F.desc("bad"), "word").limit(most).collect()]
+    return [r["word"] for r in found.orderBy(F.desc("bad"), "word").collect()]
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -143,12 +142,17 @@ def _good_share(weights: np.ndarray, intercept: float) -> Callable[[str], Column
     return F.pandas_udf(score, "double")
 
 
+def _in_share(share: float, *columns: str) -> Column:
+    """True for about ``share`` of all rows, however small it is, by a hash of ``columns``."""
+    return F.lit(True) if share >= 1 else F.xxhash64(*columns) < int(share * 2**64) - 2**63
+
+
 def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows: int = TRAIN_ROWS, threshold: float = 0.5) -> DataFrame:
     """How good each text is: doc_id, weak_label (posterior of bad), score (0 bad to 1 good) and kept.
 
     Takes ``doc_id`` and ``text`` of ``docs``; other columns are not read. ``labels`` (doc_id, toxic) are
     reviewed examples for one of the labellers, which is left out without them. The scorer learns from about
-    ``train_rows`` documents at most, chosen by a hash of their id; votes and accuracies cover all documents. A
+    ``train_rows`` documents at most, chosen by a hash of id and words; votes and accuracies cover all documents. A
     document is kept if its score is at least ``threshold``. Null and empty texts raise no objection and
     are scored like a text of unknown words. Repeated rows are scored alike; an empty table gives an
     empty result.
@@ -174,7 +178,9 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, train_rows:
     labelled = voted.withColumn("weak_label", F.when(spoken, 1 / (1 + F.exp(-evidence))).otherwise(BAD_IF_SILENT))
 
     share = min(1.0, train_rows / max(1, sum(r[-1] for r in patterns)))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = labelled.where(_in_share(share, "doc_id", "features"))
+    if patterns and sample.isEmpty():
+        raise ValueError(f"no document to learn from: train_rows = {train_rows} is too few for this table")
     # A soft label is one row of each class, weighted; two light rows without words make sure that both occur.
     both = sample.select(
         "features",

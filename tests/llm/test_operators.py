@@ -137,6 +137,28 @@ def test_names_keep_reference_without_title_and_plain_phone_numbers_go(spark):
     assert [got[i]["text"] for i in range(len(rows) - len(kept), len(rows))] == [f"see {k} now" for k in kept]
 
 
+def test_surrogates_of_long_crowded_and_foreign_addresses(spark):
+    crowded = [f"{a}@{b}.xx" for a in range(10) for b in range(10)]
+    texts = ["a@" + "x." * 5000 + "org", *crowded, "سلام@example.org", "김민@example.org"]
+    got = {r["doc_id"]: r["text"] for r in private_data.without_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()}
+    assert got[0] != texts[0] and len(got[0]) == len(texts[0])
+    assert len({got[i] for i in range(1, 101)}) == 100 and not set(crowded) & set(got.values())
+    assert re.fullmatch(r"[\u0600-\u06ff]{4}@\w{7}\.org", got[101]) and re.fullmatch(r"[가-힣]{2}@\w{7}\.org", got[102])
+
+
+def test_no_private_data_is_left_on_the_way(spark):
+    before = "someone.real@mail.example.com"
+    private_data.without_private_data(spark.createDataFrame([(1, f"write to {before}")], "doc_id long, text string"), "k").collect()
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    assert not [f for folder, _, files in os.walk(root) for f in files if before.encode() in open(os.path.join(folder, f), "rb").read()]
+
+
+def test_small_shares_of_many_documents_are_not_rounded_away(spark):
+    share = 5e-7
+    chosen = spark.range(40_000_000).where(quality_model._in_share(share, "id")).count()
+    assert 5 <= chosen <= 45
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>T</title></head><body><header>Site</header><nav>Menu</nav><article><h1>A &amp; B</h1><p>one\n two<p>three <b>four</b>"
