@@ -4,10 +4,11 @@ Pages of one host come from one template. A token of the template occurs in
 every page as often as the template says, so tokens of the same part have the
 same occurrence vector: how often they occur in page 1, page 2, and so on.
 Tokens are grouped by that vector. Here a token is an element, named by the
-template elements it is nested in, or a whole block of text at its place. A
-block whose vector is that of the element around it is part of the template: a
-fixed notice, not an article. What the template leaves open are its slots, and
-the slots of the article make the main text.
+template elements it is nested in, or a whole block of text at its place. As
+names hold all that is around an element, the groups nest into one template. A
+block whose vector is that of its element, or of the page as a whole, is part of
+the template: a fixed notice, not an article. What the template leaves open are
+its slots, and the slots of the article make the main text.
 
 Vectors are as long as a host has distinct pages: copies of an article say no more
 about the template than the article itself. Vectors are never gathered: each page
@@ -22,8 +23,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +34,8 @@ from pitstop.session import fresh_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Fewer pages than this do not tell a template from pages that happen to be alike.
-LEAST_PAGES = 10
+# In fewer pages than this a block needs two signs to count as part of the template.
+MANY_PAGES = 10
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set(
@@ -64,108 +67,138 @@ ENDED_BY = {
 AROUND_PARAGRAPHS = {"button", "caption", "object", "table", "td", "template", "th"}
 
 
+class _Open(NamedTuple):
+    """An element that is open: its place in the template, and what holds for the text in it."""
+
+    tag: str
+    place: int
+    dropped: bool
+    in_content: bool
+    form: int  # the innermost form around it
+
+
+BODY = _Open("", 0, False, False, -1)
+
+
 class _Page(HTMLParser):
-    """Blocks of text of one page, each with its place: the elements it is nested in."""
+    """Blocks of text of one page, each with its place: a hash of the elements it is nested in.
+
+    Time and memory are linear in the page, however deeply its elements are nested.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, name in the template, whether text is dropped there, forms around
-        self.elements: Counter[str] = Counter()
-        self.blocks: list[tuple[str, bool, str]] = []  # place, whether in an article, text
+        self.open: list[_Open] = []
+        self.n_open: Counter[str] = Counter()  # open elements by tag
+        self.elements: Counter[int] = Counter({BODY.place: 1})
+        self.blocks: list[tuple[int, bool, str]] = []  # place, whether in an article, text
         self.parts: list[str] = []
-        self.forms: list[tuple[int, ...]] = []  # of each block
-        self.n_forms = 0
+        self.forms: list[int] = []  # of each block
+        self.form_around: list[int] = []  # of each form; -1 for none
         self.has_article = False
         self.article_forms: set[int] = set()  # those around an article
 
-    def _place(self) -> str:
-        return self.open[-1][1] if self.open else ""
+    def _inner(self) -> _Open:
+        return self.open[-1] if self.open else BODY
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            self.blocks.append((self._place(), any(e[0] in CONTENT for e in self.open), text))
-            self.forms.append(self._forms())
+            inner = self._inner()
+            self.blocks.append((inner.place, inner.in_content, text))
+            self.forms.append(inner.form)
 
-    def _forms(self) -> tuple[int, ...]:
-        return self.open[-1][3] if self.open else ()
+    def _end_from(self, first: int) -> None:
+        self.n_open.subtract(e.tag for e in self.open[first:])
+        del self.open[first:]
 
     def _end_open(self, tags: set[str], bounds: set[str]) -> None:
         """End the outermost open element of ``tags`` within ``bounds``, and all in it."""
-        first = None
+        first, left = None, sum(self.n_open[t] for t in tags)
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in bounds:
+            if not left or self.open[i].tag in bounds:
                 break
-            if self.open[i][0] in tags:
-                first = i
+            if self.open[i].tag in tags:
+                first, left = i, left - 1
         if first is not None:
-            if any(e[0] in BLOCKS for e in self.open[first:]):
+            if any(e.tag in BLOCKS for e in self.open[first:]):
                 self._end_block()
-            del self.open[first:]
+            self._end_from(first)
 
     def leave_out_forms(self) -> None:
         """Drop the text of forms, but not of one that holds the article or, where none is marked, most of the text."""
-        if not self.n_forms:
+        if not self.form_around:
             return
         kept = self.article_forms
         if not self.has_article:
-            size: Counter[int] = Counter()
-            for (_, _, text), forms in zip(self.blocks, self.forms, strict=True):
-                size.update(dict.fromkeys(forms, len(text)))
+            size = [0] * len(self.form_around)
+            for (_, _, text), form in zip(self.blocks, self.forms, strict=True):
+                if form >= 0:
+                    size[form] += len(text)
+            for form in range(len(size) - 1, -1, -1):
+                if self.form_around[form] >= 0:
+                    size[self.form_around[form]] += size[form]
             total = sum(len(text) for _, _, text in self.blocks)
-            kept = {form for form, n in size.items() if 2 * n > total}
-        self.blocks = [b for b, forms in zip(self.blocks, self.forms, strict=True) if kept.issuperset(forms)]
+            kept = {form for form, n in enumerate(size) if 2 * n > total}
+        stays = {-1}
+        for form, around in enumerate(self.form_around):
+            if form in kept and around in stays:
+                stays.add(form)
+        self.blocks = [b for b, form in zip(self.blocks, self.forms, strict=True) if form in stays]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_block()
         elif tag == "br" or tag in ("td", "th"):
             self.parts.append(" ")
-        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
-            self.open.pop()  # the body starts
+        if self._inner().tag == "head" and tag not in IN_HEAD:
+            self._end_from(-1)  # the body starts
         if tag in VOID:
             return
         if tag in ENDED_BY:
             self._end_open(*ENDED_BY[tag])
-        if tag in BLOCKS and self.open and (self.open[-1][0] == "p" or self.open[-1][0] not in BLOCKS):
+        if tag in BLOCKS and self.open and (self.open[-1].tag == "p" or self.open[-1].tag not in BLOCKS):
             self._end_open({"p"}, AROUND_PARAGRAPHS)  # a block ends an open paragraph
         given = {k: v or "" for k, v in attrs}
         names = set(re.split(r"[^a-z]+", f"{given.get('class', '')} {given.get('id', '')}".lower()))
-        in_content = any(e[0] in CONTENT for e in self.open)
-        forms = self._forms()
+        inner = self._inner()
+        form = inner.form
         dropped = (
-            (bool(self.open) and self.open[-1][2])
+            inner.dropped
             or tag in NOT_TEXT
-            or (bool(forms) and tag in NOT_TEXT_IN_FORMS)
-            or (tag == "header" and not in_content)
+            or (form >= 0 and tag in NOT_TEXT_IN_FORMS)
+            or (tag == "header" and not inner.in_content)
             or (tag not in CONTENT and tag not in ("html", "body") and bool(names & NOT_TEXT_NAMES))
             or given.get("role", "").lower() in NOT_TEXT_ROLES
             or "hidden" in given
         )
         if tag == "form":
-            forms = (*forms, self.n_forms)
-            self.n_forms += 1
+            self.form_around.append(form)
+            form = len(self.form_around) - 1
         elif tag in CONTENT and not dropped:
             self.has_article = True
-            self.article_forms.update(forms)
+            around = form
+            while around >= 0 and around not in self.article_forms:
+                self.article_forms.add(around)
+                around = self.form_around[around]
         if tag in BLOCKS or dropped:
-            name = f"{self._place()}/{tag}.{given.get('class', '')}"
-            self.elements[name] += 1
-            self.open.append((tag, name, dropped, forms))
+            # Signed, as Spark's long is.
+            place = xxhash.xxh64_intdigest(f"{inner.place}/{tag}.{given.get('class', '')}".encode(errors="replace")) - (1 << 63)
+            self.elements[place] += 1
+            self.n_open[tag] += 1
+            self.open.append(_Open(tag, place, dropped, inner.in_content or tag in CONTENT, form))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.n_open[tag]:
+            self._end_from(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag))
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] == "head" and data.strip():
-            self.open.pop()  # text starts the body
-        if not (self.open and self.open[-1][2]):
+        if self._inner().tag == "head" and data.strip():
+            self._end_from(-1)  # text starts the body
+        if not self._inner().dropped:
             self.parts.append(data)
 
 
@@ -198,29 +231,38 @@ def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url and host of ``pages`` with the elements and blocks of their html, places and texts also as hashes."""
+    """page_id, url and host of ``pages`` with the elements and blocks of their html; ``block`` is the hash of a text at its place."""
     parsed = pages.select("page_id", "url", "host", "html").mapInPandas(
         _parse,
-        "page_id long, url string, host string, elements array<struct<place string, n int>>, "
-        "blocks array<struct<place string, in_article boolean, text string, n int>>",
+        "page_id long, url string, host string, elements array<struct<place long, n int>>, "
+        "blocks array<struct<place long, in_article boolean, text string, n int>>",
     )
     return parsed.select(
         "page_id",
         "url",
         "host",
-        F.transform("elements", lambda e: F.struct(F.xxhash64(e["place"]).alias("place"), e["n"].alias("n"))).alias("elements"),
+        "elements",
         F.transform(
             "blocks",
-            lambda b: F.struct(F.xxhash64(b["place"]).alias("place"), F.xxhash64(b["place"], b["text"]).alias("block"), b["in_article"].alias("in_article"), b["text"].alias("text"), b["n"].alias("n")),
+            lambda b: F.struct(b["place"].alias("place"), F.xxhash64(b["place"], b["text"]).alias("block"), b["in_article"].alias("in_article"), b["text"].alias("text"), b["n"].alias("n")),
         ).alias("blocks"),
     )
 
 
-def site_templates(parsed: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """(host, template) with the hashes of the text blocks that belong to the template of each host."""
+def site_templates(parsed: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame:
+    """(host, template) with the hashes of the text blocks that belong to the template of each host.
+
+    Two pages with different texts are enough to deduce a template. With fewer than ``many_pages`` that hold
+    a block, it must occur as often as its element and as the page itself, so once in every page and alone
+    at its place; with more, one of the two will do. In an article only blocks as frequent as their element count, and only
+    in many pages: few articles may well share a heading or a quotation.
+    """
     tokens = F.concat(
-        F.transform("elements", lambda e: F.struct(e["place"].alias("place"), F.lit(None).cast("long").alias("block"), e["n"].alias("n"))),
-        F.transform(F.filter("blocks", lambda b: b["n"] > 0), lambda b: F.struct(b["place"].alias("place"), b["block"].alias("block"), b["n"].alias("n"))),
+        F.transform("elements", lambda e: F.struct(e["place"].alias("place"), F.lit(None).cast("long").alias("block"), F.lit(False).alias("in_article"), e["n"].alias("n"))),
+        F.transform(
+            F.filter("blocks", lambda b: b["n"] > 0),
+            lambda b: F.struct(b["place"].alias("place"), b["block"].alias("block"), b["in_article"].alias("in_article"), b["n"].alias("n")),
+        ),
     )
     # Pages with the same text at the same places are copies. Their empty elements may differ; the least list stands for all.
     distinct = parsed.select("host", F.xxhash64(F.col("blocks.block")).alias("content"), tokens.alias("tokens")).groupBy("host", "content").agg(F.min("tokens").alias("tokens"))
@@ -228,18 +270,27 @@ def site_templates(parsed: DataFrame, least_pages: int = LEAST_PAGES) -> DataFra
     vectors = (
         distinct.select("host", "content", F.explode("tokens").alias("token"))
         # Halves of a hash, so that their sums stay within a long.
-        .select("host", "token.place", "token.block", part.bitwiseAND(0xFFFFFFFF).alias("low"), F.shiftright(part, 32).alias("high"))
-        .groupBy("host", "place", "block")
+        .select("host", "token.place", "token.block", "token.in_article", part.bitwiseAND(0xFFFFFFFF).alias("low"), F.shiftright(part, 32).alias("high"))
+        .groupBy("host", "place", "block", "in_article")
         .agg(F.sum("low").alias("low"), F.sum("high").alias("high"), F.count(F.lit(1)).alias("n_pages"))
-        .where(F.col("n_pages") >= least_pages)
+        .where("n_pages > 1")
     )
     elements = vectors.where("block IS NULL").select("host", "place", "low", "high")
-    fixed = vectors.where("block IS NOT NULL").join(elements, ["host", "place", "low", "high"], "left_semi")
+    blocks = vectors.where("block IS NOT NULL")
+    as_element = blocks.join(elements, ["host", "place", "low", "high"], "left_semi").withColumn("sign", F.lit("element"))
+    whole_page = elements.where(F.col("place") == BODY.place).drop("place")
+    as_page = blocks.where("NOT in_article").join(whole_page, ["host", "low", "high"], "left_semi").withColumn("sign", F.lit("page"))
+    columns = ["host", "block", "in_article", "n_pages", "sign"]
+    fixed = (
+        as_element.select(columns).unionByName(as_page.select(columns))
+        .groupBy("host", "block").agg(F.count(F.lit(1)).alias("signs"), F.max("n_pages").alias("n_pages"))
+        .where((F.col("signs") == 2) | (F.col("n_pages") >= many_pages))
+    )
     # A template has no more blocks than a page of its host.
     return fixed.groupBy("host").agg(F.collect_set("block").alias("template"))
 
 
-def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame:
     """Main text of every page: page_id, url, text and n_chars (its code points).
 
     Takes ``page_id``, ``url`` and ``html`` of ``pages``; other columns are not read. Menus, headers,
@@ -254,7 +305,7 @@ def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     parsed_pages(pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))).write.parquet(f"{folder}/parsed")
     parsed = spark.read.parquet(f"{folder}/parsed")
     # Written, the templates have a known size, by which Spark decides whether to broadcast them.
-    site_templates(parsed, least_pages).write.parquet(f"{folder}/templates")
+    site_templates(parsed, many_pages).write.parquet(f"{folder}/templates")
     templates = spark.read.parquet(f"{folder}/templates").withColumnRenamed("host", "_host")
     text = _chosen(F.col("blocks"), F.coalesce("template", F.array().cast("array<long>")))
     return (

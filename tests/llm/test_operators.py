@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -176,6 +177,33 @@ def test_template_text_of_a_site_is_left_out(spark):
     assert sorted(texts) == sorted(f"story {i}" for i in range(12))
 
 
+@pytest.mark.parametrize("n_pages", [2, 12])
+def test_unmarked_notices_go_once_a_site_has_two_pages(spark, n_pages):
+    def texts(site):
+        rows = [(i, f"http://{site(i)}.example/", f"<body><div>We use your data well.</div><p>story {i}</p><p>more of {i}</p></body>") for i in range(n_pages)]
+        return {r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+    assert texts(lambda i: "one") == {f"story {i}\n\nmore of {i}" for i in range(n_pages)}
+    # Pages of different sites have no template in common.
+    assert texts(lambda i: f"site{i}") == {f"We use your data well.\n\nstory {i}\n\nmore of {i}" for i in range(n_pages)}
+
+
+def test_notice_among_paragraphs_goes_but_shared_quotation_in_articles_stays(spark):
+    rows = [(i, "http://a.example/", f"<body><p>story {i}</p><p>All rights kept.</p>{'<p>more</p>' * (i % 3)}</body>") for i in range(12)]
+    rows += [(i, "http://b.example/", f"<article><p>story {i}</p><blockquote>To be or not</blockquote></article>") for i in range(20, 25)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n\n".join([f"story {i}", *["more"] * (i % 3)]) for i in range(12)} | {i: f"story {i}\n\nTo be or not" for i in range(20, 25)}
+
+
+@pytest.mark.parametrize("tag", ["div", "form", "li", "span class=ad", "article"])
+def test_deep_nesting_takes_little_memory(tag):
+    tracemalloc.start()
+    page = html_text._parsed("<p>start</p>" + f"<{tag}>" * 20_000 + "<p>end" * 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert page.blocks[0][2] == "start" and peak < 30 << 20
+
+
 def test_copies_of_an_article_are_no_template(spark):
     copied = "<body><div><h1>Storm at sea</h1><p>All boats came home.</p></div></body>"
     rows = [(i, f"http://{host}.example/{i}", copied) for host in ("alone", "mixed") for i in range(12)] + [(7, "http://again.example/7", copied)] * 12
