@@ -277,10 +277,10 @@ def site_templates(parsed: DataFrame, many_pages: int = MANY_PAGES) -> DataFrame
     )
     elements = vectors.where("block IS NULL").select("host", "place", "low", "high")
     blocks = vectors.where("block IS NOT NULL")
-    as_element = blocks.join(elements, ["host", "place", "low", "high"], "left_semi").withColumn("sign", F.lit("element"))
+    as_element = blocks.join(elements, ["host", "place", "low", "high"], "left_semi")
     whole_page = elements.where(F.col("place") == BODY.place).drop("place")
-    as_page = blocks.where("NOT in_article").join(whole_page, ["host", "low", "high"], "left_semi").withColumn("sign", F.lit("page"))
-    columns = ["host", "block", "in_article", "n_pages", "sign"]
+    as_page = blocks.where("NOT in_article").join(whole_page, ["host", "low", "high"], "left_semi")
+    columns = ["host", "block", "n_pages"]
     fixed = (
         as_element.select(columns).unionByName(as_page.select(columns))
         .groupBy("host", "block").agg(F.count(F.lit(1)).alias("signs"), F.max("n_pages").alias("n_pages"))

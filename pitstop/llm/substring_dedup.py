@@ -41,6 +41,9 @@ PAIR_ROUNDS = 2
 # Words at either side of a window whose symbols may depend on its surroundings, after PAIR_ROUNDS rounds.
 LEFT, RIGHT = 4, 8
 CHUNK_CHARS = 4 << 20
+# Longer texts are searched in pieces that share a window less one word. Positions in a chunk must fit PLACE_BITS.
+PIECE_WORDS = 1 << 20
+PLACE_BITS = 24
 HASH_BYTES = 5
 _FIRST = np.uint64(0x9E3779B97F4A7C15)
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -92,7 +95,7 @@ def recompress(words: np.ndarray, text_of: np.ndarray, rounds: int = PAIR_ROUNDS
 def _anchors(words: np.ndarray, text_of: np.ndarray, window: int) -> np.ndarray:
     """Word at which the anchor of each window starts: the smallest symbol name in its interior, leftmost on ties."""
     names, starts = recompress(words, text_of)
-    place = np.uint64((1 << 24) - 1)
+    place = np.uint64((1 << PLACE_BITS) - 1)
     rank = np.full(len(words), _LAST)
     rank[starts] = (_name(names, 99) & ~place) | starts.astype(np.uint64)
     width, span, low = window - LEFT - RIGHT + 1, 1, rank[LEFT:]
@@ -114,12 +117,19 @@ def _bits(at: np.ndarray, first: np.ndarray, group: np.ndarray, n: int) -> np.nd
     return mask
 
 
-def _windows(window: int):
+def _pieces(words: list[bytes], window: int, piece_words: int) -> list[tuple[int, list[bytes]]]:
+    """(first word, words) of pieces that hold each window of ``words`` once; ``piece_words`` windows at most in each."""
+    return [(at, words[at : at + piece_words + window - 1]) for at in range(0, max(1, len(words) - window + 1), piece_words)]
+
+
+def _windows(window: int, piece_words: int):
     schema_columns = ["key", "doc_id", "start", "hashes", "repeats"]
 
-    def of_chunk(doc_ids: np.ndarray, texts: list) -> pd.DataFrame | None:
-        """A row per anchor: its key, place and window hashes; and which windows are known to be repeats already."""
-        lists = _word_lists(texts)
+    def of_chunk(doc_ids: np.ndarray, offsets: np.ndarray, lists: list[list[bytes]]) -> pd.DataFrame | None:
+        """A row per anchor: its key, place and window hashes; and which windows are known to be repeats already.
+
+        ``lists`` holds words of the documents ``doc_ids``, from the word ``offsets`` on.
+        """
         sizes = np.array([len(x) for x in lists])
         if sizes.max(initial=0) < window:
             return None
@@ -131,7 +141,7 @@ def _windows(window: int):
         anchor = _anchors(words, text_of, window)[inside]
         around = LEFT + RIGHT
         keys = _spans(words, around)[anchor - LEFT]
-        docs, place = doc_ids[text_of[inside]], inside - begin[text_of[inside]]
+        docs, place = doc_ids[text_of[inside]], inside + (offsets - begin)[text_of[inside]]
         # The earliest of equal windows in this chunk stands for them; later ones are repeats.
         order = np.lexsort((place, docs, hashes))
         h, d, p = hashes[order], docs[order], place[order]
@@ -161,13 +171,24 @@ def _windows(window: int):
         rows.loc[settled, "key"] = np.arange(settled.sum()) * 7919 + int(rows["key"].iloc[0] >> 8)
         return rows
 
+    def chunks(doc_ids: np.ndarray, lists: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray, list[list[bytes]]]]:
+        """The short texts together, and each piece of a long one by itself."""
+        long = np.array([len(x) - window + 1 > piece_words for x in lists], bool)
+        short = np.flatnonzero(~long)
+        if len(short):
+            yield doc_ids[short], np.zeros(len(short), np.int64), [lists[i] for i in short]
+        for i in np.flatnonzero(long):
+            for at, words in _pieces(lists[i], window, piece_words):
+                yield doc_ids[i : i + 1], np.array([at]), [words]
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             ids, texts = frame["doc_id"].to_numpy(), frame["text"].tolist()
             cuts = np.cumsum([len(t) for t in texts]) // CHUNK_CHARS
             for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(cuts)) + 1):
-                if len(at) and (rows := of_chunk(ids[at], texts[at[0] : at[-1] + 1])) is not None:
-                    yield rows[schema_columns]
+                for part in chunks(ids[at], _word_lists(texts[at[0] : at[-1] + 1]) if len(at) else []):
+                    if (rows := of_chunk(*part)) is not None:
+                        yield rows[schema_columns]
 
     return run
 
@@ -237,12 +258,13 @@ def _kept(window: int):
     return run
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, piece_words: int = PIECE_WORDS) -> DataFrame:
     """Every document without the passages of ``window`` words or more that occurred before.
 
     Takes ``doc_id`` and ``text`` of ``docs``; ids are unique, and other columns are not read. A word
     goes if it lies in a window of words that also starts earlier: in a document with a smaller id, or
-    further up in the same one. Windows are judged on the input, not on what is left. Returns doc_id,
+    further up in the same one. Windows are judged on the input, not on what is left. Texts with more than ``piece_words`` windows are searched
+    piece by piece, with the same result. Returns doc_id,
     n_words, n_removed, kept_text (the words left, joined by single spaces) and kept_sha256. A null or
     empty text has no words. A document without an id is neither searched nor cut. Rows that
     repeat an id and its text are judged as one document. An empty table gives an empty result.
@@ -251,7 +273,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         raise ValueError(f"the window must have at least {LEFT + RIGHT + 3} words")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keyed = rows.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(
-        _windows(window), "key long, doc_id long, start int, hashes binary, repeats long"
+        _windows(window, piece_words), "key long, doc_id long, start int, hashes binary, repeats long"
     )
     found = (
         keyed.repartition("key")
