@@ -38,14 +38,19 @@ def _repeat_words(words: Column) -> Column:
     """Words covered by a three-word window that the text holds at least twice.
 
     Windows are hashed and sorted with their position in the low bits, so equal windows become
-    neighbours. The positions of those that have an equal neighbour, back in order, tell how many
+    neighbours. The position takes bits from the hash, so those that seem to have an equal neighbour are
+    sorted once more by their whole hash. The positions that remain, back in order, tell how many
     words they cover together. Everything is linear in the words but for the sorts.
     """
     n = F.size(words)
     bits = F.ceil(F.log2(n.cast("double") + 2)).cast("int")
     place = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+
+    def window_hash(i: Column) -> Column:
+        return F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])
+
     window = F.transform(
-        F.sequence(F.lit(0), n - WINDOW), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]).bitwiseAND(F.bitwise_not(place)).bitwiseOR(i.cast("long"))
+        F.sequence(F.lit(0), n - WINDOW), lambda i: window_hash(i).bitwiseAND(F.bitwise_not(place)).bitwiseOR(i.cast("long"))
     )
     # Each `let` binds a value once, so that the lambdas below do not compute it per element.
     sorted_windows = _let(F.sort_array(window), lambda s: F.filter(
@@ -53,7 +58,11 @@ def _repeat_words(words: Column) -> Column:
         lambda x, i: ((i > 0) & (F.get(s, i - 1).bitwiseAND(F.bitwise_not(place)) == x.bitwiseAND(F.bitwise_not(place))))
         | F.coalesce(F.get(s, i + 1).bitwiseAND(F.bitwise_not(place)) == x.bitwiseAND(F.bitwise_not(place)), F.lit(False)),
     ))
-    starts = F.sort_array(F.transform(sorted_windows, lambda x: x.bitwiseAND(place)))
+    candidates = F.transform(sorted_windows, lambda x: _let(x.bitwiseAND(place).cast("int"), lambda i: F.struct(window_hash(i).alias("hash"), i.cast("long").alias("start"))))
+    repeated = _let(F.sort_array(candidates), lambda s: F.filter(
+        s, lambda x, i: ((i > 0) & (F.get(s, i - 1)["hash"] == x["hash"])) | F.coalesce(F.get(s, i + 1)["hash"] == x["hash"], F.lit(False))
+    ))
+    starts = F.sort_array(F.transform(repeated, lambda x: x["start"]))
     covered = F.aggregate(
         starts,
         F.struct(F.lit(0).cast("long").alias("words"), F.lit(-WINDOW).cast("long").alias("last")),
