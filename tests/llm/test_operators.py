@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import os
 import re
 import tracemalloc
@@ -72,8 +73,9 @@ def test_near_duplicates(docs):
     assert {i: (r["fingerprint"], r["component_id"]) for i, r in got.items()} == {i: (f"{p:016x}", label[i]) for i, p in prints.items()}
 
 
-def test_repeated_passages(docs):
-    seen, got = set(), {r["doc_id"]: r for r in substring_dedup.without_repeats(docs).collect()}
+@pytest.mark.parametrize("piece_words", [substring_dedup.PIECE_WORDS, 50, 7])
+def test_repeated_passages(docs, piece_words):
+    seen, got = set(), {r["doc_id"]: r for r in substring_dedup.without_repeats(docs, piece_words=piece_words).collect()}
     for i, t in enumerate(TEXTS):
         w = words(t)
         cut = set()
@@ -237,10 +239,35 @@ def test_tool_calls_are_ordered_and_validated(spark):
         spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"),
         {"f": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}},
     ).orderBy("position").collect()
-    assert [(r["call_id"], r["status"]) for r in linked] == [("a", "ok"), ("b", "ok"), ("c", "invalid_arguments"), ("d", "unknown_tool")]
+    assert [(r["call_id"], r["status"]) for r in linked] == [("a", "ok"), ("b", "ok"), ("c", "invalid_arguments"), ("d", "unknown_tool"), ("zz", "no_call")]
     assert linked[0]["message"] == '{"arguments":{"x":1},"id":"a","name":"f","result":7}'
 
 
+def test_reused_call_identifiers_pair_up_in_order(spark):
+    calls = [(1, 1, "a", "f", '{"x": 1}'), (1, 3, "a", "f", '{"x": 2}'), (1, 3, "a", "f", '{"x": 2}'), (1, 5, "b", "f", '{"x": {"$result": "a"}}'), (1, 7, "a", "f", '{"x": 3}')]
+    results = [(1, 4, "a", "20"), (1, 2, "a", "10"), (1, 6, "b", "30"), (1, 8, "b", "40"), (2, 1, "a", "50")]
+    linked = tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"),
+        {"f": {"type": "object"}},
+    ).orderBy("conv_id", "position").collect()
+    got = [(r["conv_id"], r["call_id"], r["status"], json.loads(r["message"])["result"]) for r in linked]
+    assert got == [(1, "a", "ok", 10), (1, "a", "ok", 20), (1, "b", "ok", 30), (1, "a", "no_result", None), (1, "b", "no_call", 40), (2, "a", "no_call", 50)]
+
+
+@pytest.mark.parametrize("text", ["[" * 500 + "]" * 500, "[" * 100_000, "[" * 100_000 + "]" * 100_000, r'"\ud83d"', "NaN", "1e999"])
+def test_values_that_cannot_be_written_stay_text(text):
+    assert tool_calls._parsed(text) == text
+
+
+def test_repeated_words_compare_whole_hashes(spark, monkeypatch):
+    # Neighbours by a few bits of their hash are no repeats: long random texts have many of those.
+    monkeypatch.setattr(quality_rules.F, "log2", lambda n: F.lit(58.0))
+    text = " ".join(f"w{i}" for i in range(2000)) + " w5 w6 w7 w8"
+    row = spark.createDataFrame([(text,)], "text string").select(quality_rules.text_measures(F.col("text"))["n_repeat_words"]).first()
+    assert row[0] == 8
+
+
 def test_classifier_on_held_out_labels(spark, tables):
     folder = tables("sf0.01")
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
