@@ -97,6 +97,15 @@ def suspected_double_postings(spark: SparkSession, tables_dir: str, minutes: int
     return ledger.suspected_double_postings(read_table(spark, tables_dir, "point_transactions"), minutes)
 
 
+def archive_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move entries that no history panel shows to an archive; write and return the new ledger with a carry-over per member."""
+    entries = read_table(spark, tables_dir, "point_transactions")
+    folder = out_dir or fresh_folder(spark, "ledger_archive")
+    # Written, the cutoffs are worked out once and have a known size, by which Spark picks the join.
+    live, old = ledger.split_by_cutoff(entries, write_table(ledger.archive_cutoffs(entries), f"{folder}/cutoffs"))
+    return write_table(ledger.with_carry_over(live, write_table(old, f"{folder}/archive")), f"{folder}/point_transactions")
+
+
 def balance_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     members, tx = read_tables(spark, tables_dir, "members", "point_transactions")
     return ledger.balance_reconciliation(members, tx)

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitstop.operators.history import HISTORY_SIZE, recent_transactions
+from pitstop.operators.points import DEFAULT_DESCRIPTION
 from pitstop.plans.running import PIECE_ROWS, running
 
 # The whole ledger is one key when entries are compared with all before them.
@@ -87,6 +89,49 @@ def suspected_double_postings(transactions: DataFrame, minutes: int = 60) -> Dat
     )
 
 
+def archive_cutoffs(transactions: DataFrame, keep: int = HISTORY_SIZE) -> DataFrame:
+    """(_member, cutoff) of every member with more than ``keep`` + 1 entries: the newest entry that goes to the archive.
+
+    Only ``keep`` + 2 rows per member and input partition are shuffled, however long a member's history is.
+    """
+    newest = recent_transactions(transactions, keep + 2)
+    return (
+        newest.groupBy(F.col("member_id").alias("_member"))
+        .agg(F.max(F.when(F.col("rank") == keep + 1, _age())).alias("cutoff"), F.max("rank").alias("_entries"))
+        .where(F.col("_entries") == keep + 2)
+        .drop("_entries")
+    )
+
+
+def _age() -> Column:
+    """Grows from the oldest entry to the newest; undated ones count as newest, as on the history panel."""
+    return F.struct(F.col("transaction_date").isNull().alias("undated"), F.col("transaction_date").alias("date"), F.col("transaction_id").alias("id"))
+
+
+def split_by_cutoff(transactions: DataFrame, cutoffs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries that stay in the ledger and those at or before their member's cutoff, both unchanged."""
+    marked = transactions.join(cutoffs, F.col("member_id") == F.col("_member"), "left")
+    old = F.coalesce(_age() <= F.col("cutoff"), F.lit(False))
+    return marked.where(~old).select(transactions.columns), marked.where(old).select(transactions.columns)
+
+
+def with_carry_over(live: DataFrame, archived: DataFrame) -> DataFrame:
+    """The new ledger: ``live`` and one entry per member that stands for their ``archived`` ones.
+
+    It has the id and date of the newest entry it replaces and the sum of all points. ``archived`` tells how many it replaces.
+    """
+    carried = (
+        archived.groupBy("member_id")
+        .agg(F.max(_age()).alias("newest"), F.sum("points_added").cast("long").alias("points_added"), F.count(F.lit(1)).alias("archived"))
+        .select(
+            F.col("newest.id").alias("transaction_id"), "member_id", "points_added", F.lit(DEFAULT_DESCRIPTION).alias("description"),
+            F.col("newest.date").alias("transaction_date"), "archived",
+        )
+    )
+    columns = ["transaction_id", "member_id", F.col("points_added").cast("long").alias("points_added"), "description", "transaction_date"]
+    return live.select(*columns, F.lit(0).cast("long").alias("archived")).unionByName(carried)
+
+
 def late_ledger_entries(transactions: DataFrame) -> DataFrame:
     """Entries dated earlier than some entry inserted before them (smaller id)."""
     rows = transactions.where(F.col("transaction_date").isNotNull()).select("transaction_id", "member_id", "transaction_date")
@@ -293,6 +338,20 @@ SELECT transaction_id, member_id, points_added, transaction_date, CAST(least(poi
 FROM e WHERE points_added > 0 AND remaining > 0
 """
 
+ARCHIVE_LEDGER_SQL = """
+WITH e AS (
+  SELECT *, row_number() OVER newest AS rank, count(*) OVER (PARTITION BY member_id) AS entries
+  FROM point_transactions
+  WINDOW newest AS (PARTITION BY member_id ORDER BY transaction_date DESC NULLS FIRST, transaction_id DESC)),
+s AS (SELECT *, member_id IS NOT NULL AND entries > 51 AND rank > 50 AS old FROM e)
+SELECT transaction_id, member_id, CAST(points_added AS BIGINT) AS points_added, description, transaction_date, CAST(0 AS BIGINT) AS archived
+FROM s WHERE NOT old
+UNION ALL
+SELECT max(transaction_id) FILTER (rank = 51), member_id, CAST(sum(points_added) AS BIGINT), 'Manual Adjustment',
+       max(transaction_date) FILTER (rank = 51), count(*)
+FROM s WHERE old GROUP BY member_id
+"""
+
 SUSPECTED_DOUBLE_POSTINGS_SQL = """
 WITH e AS (
   SELECT *, lag(transaction_id) OVER alike AS previous_id, lag(transaction_date) OVER alike AS previous_date
