@@ -1,84 +1,34 @@
 """Point requests read as a stream: balances carried across micro-batches.
 
-Spark's state store keeps, per member, the posted balance and the highest
-request id applied (``applyInPandasWithState``). In each micro-batch a
-member's new requests are sorted by request id and folded with the same
-rules as the batch job; requests at or below the last applied id are
-repeated deliveries and are dropped. The opening balance is read from the
-members table once, the first time a member appears. Requests for unknown
-members share their own state keys so that their repeated deliveries are
-dropped as well. Only members present in a micro-batch are touched.
+Each micro-batch is admitted by the batch job's own fold
+(``pitstop.operators.points.admit_points``), which follows many members per
+task and splits those with many requests. Per member named so far, the state
+keeps the balance and the highest request id applied: the balance takes the
+place of the stored one, and requests at or below that id are repeated
+deliveries and are dropped. Members that do not exist have an id but no
+balance. The state lies in member-hash buckets, and a micro-batch reads and
+rewrites only those of the members it names.
 
 ``foreachBatch`` writes each micro-batch's outcomes, ledger rows, change
 events and tier changes under its batch id, so a replay overwrites its own
-output and a restart continues from the checkpointed state.
+output and a restart continues from the last finished micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitstop.functions.text import tier_of
 from pitstop.operators import points as pts
-from pitstop.session import ship_with_tasks
 from pitstop.sources.tables import stream_table
-from pitstop.streaming.state import VersionedStore
-
-ship_with_tasks(__name__)
+from pitstop.streaming.state import BucketedView, VersionedStore, run_available
 
 OUTCOMES = "request_id long, member_id long, points long, description string, status string, balance_after long"
 LEDGER = "transaction_id long, member_id long, points_added long, description string, transaction_date timestamp_ntz"
 EVENTS = "request_id long, position int, event string, member_id long, new_total long, transaction_id long"
 TIERS = "request_id long, member_id long, balance_before long, balance_after long, tier_before string, tier_after string"
-FOLDED = OUTCOMES + ", ts timestamp_ntz"
-STATE = "balance long, last_request long"
-UNKNOWN_KEY = -(2**63)
-
-
-def _fold_member(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("request_id", kind="stable")
-    rows = rows.drop_duplicates("request_id")
-    if state.exists:
-        balance, last = state.get
-    else:
-        balance, last = None, None
-    if last is not None:
-        rows = rows[rows["request_id"] > last]
-    if rows.empty:
-        return
-    known = bool(rows["known"].iloc[0])
-    if known and balance is None:
-        balance = int(rows["opening"].iloc[0])
-    status, after = [], []
-    for p, ok in zip(rows["points"].tolist(), rows["valid"].tolist()):
-        if not ok:
-            status.append("invalid_points")
-        elif not known:
-            status.append("member_not_found")
-        elif p < 0 and balance + p < 0:
-            status.append("insufficient_points")
-        else:
-            balance += int(p)
-            status.append("ok")
-        after.append(balance if known else None)
-    state.update((balance, int(rows["request_id"].max())))
-    yield pd.DataFrame(
-        {
-            "request_id": rows["request_id"].to_numpy(dtype=np.int64),
-            "member_id": rows["member_id"].astype("Int64").to_numpy(),
-            "points": rows["points"].astype("Int64").to_numpy(),
-            "description": rows["description"].to_numpy(),
-            "status": status,
-            "balance_after": pd.array(after, dtype="Int64"),
-            "ts": rows["ts"].to_numpy(),
-        }
-    )
+BALANCES = "member_id long, balance long, last_request long"
 
 
 def tier_changes(outcomes: DataFrame) -> DataFrame:
@@ -104,41 +54,55 @@ def point_events(ledger_rows: DataFrame) -> DataFrame:
     return updated.unionByName(added)
 
 
+def _not_applied(requests: DataFrame, balances: DataFrame) -> DataFrame:
+    """Requests above the last one applied to their member; a missing member id counts as one member."""
+    last = balances.select(F.col("member_id").alias("_member"), "last_request")
+    joined = requests.join(last, F.col("member_id").eqNullSafe(F.col("_member")), "left")
+    return joined.where(F.col("last_request").isNull() | (F.col("request_id") > F.col("last_request"))).select(*requests.columns)
+
+
+def _with_balances(members: DataFrame, balances: DataFrame) -> DataFrame:
+    """Members with the balance that their requests so far have left."""
+    return members.join(balances, "member_id", "left").select(
+        "member_id", F.coalesce("balance", "total_points").alias("total_points")
+    )
+
+
+def _balances_after(balances: DataFrame, outcomes: DataFrame) -> DataFrame:
+    applied = outcomes.select("member_id", F.col("balance_after").alias("balance"), F.col("request_id").alias("last_request"))
+    return balances.unionByName(applied).groupBy("member_id").agg(
+        F.max_by("balance", "last_request").alias("balance"), F.max("last_request").alias("last_request")
+    )
+
+
 def stream_points(
     spark: SparkSession, source: str, members: DataFrame, presets: DataFrame, transactions: DataFrame,
-    work_dir: str, max_files_per_trigger: int | None = None,
+    work_dir: str, max_files_per_trigger: int | None = None, buckets: int = 64,
 ) -> None:
     """Admit every point request file now in ``source``; outputs and state go under ``work_dir``."""
     store = VersionedStore(spark, f"{work_dir}/state")
-    base = transactions.agg(F.coalesce(F.max("transaction_id"), F.lit(0)).alias("_base")).first()["_base"]
-    requests = stream_table(spark, source, "point_requests", max_files_per_trigger)
-    classified = pts.classify_point_requests(requests, members, presets, dedupe=False)
-    keyed = classified.withColumn("_key", F.coalesce(F.when(F.col("known"), F.col("member_id")), F.lit(UNKNOWN_KEY)))
-    folded = keyed.groupBy("_key").applyInPandasWithState(
-        _fold_member, FOLDED, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def handle(outcomes: DataFrame, batch_id: int) -> None:
-        outcomes = outcomes.checkpoint(eager=True)
-        ok = outcomes.where(F.col("status") == "ok")
-        ledger_rows = ok.select(
-            (F.lit(base) + F.col("request_id")).alias("transaction_id"), "member_id",
-            F.col("points").alias("points_added"), "description", F.col("ts").alias("transaction_date"),
-            "request_id", "balance_after",
-        )
-        store.write("outcomes", outcomes.drop("ts"), batch_id)
+    view = BucketedView(store, "balances", BALANCES, buckets)
+    newest = transactions.agg(F.max("transaction_id").alias("transaction_id")).checkpoint(eager=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        prev = store.latest(before=batch_id)
+        manifest = view.manifest(prev)
+        named = batch.select(view.bucket_of(F.col("member_id")).alias("b")).distinct().collect()
+        touched = sorted(r["b"] for r in named)
+        balances = view.read(manifest, touched)
+        requests, current = batch, members
+        if prev is not None:
+            requests, current = _not_applied(batch, balances), _with_balances(members, balances)
+        store.write("outcomes", pts.admit_points(requests, current, presets), batch_id)
+        outcomes = spark.read.schema(OUTCOMES).parquet(store.path("outcomes", batch_id))
+        ledger_rows = pts.new_ledger_rows(outcomes, batch, newest).checkpoint(eager=True)
         store.write("ledger", ledger_rows.drop("request_id", "balance_after"), batch_id)
         store.write("events", point_events(ledger_rows), batch_id)
         store.write("tiers", tier_changes(outcomes), batch_id)
+        view.write(_balances_after(balances, outcomes), batch_id, manifest, touched)
         store.commit(batch_id)
 
-    query = (
-        folded.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_available(stream_table(spark, source, "point_requests", max_files_per_trigger), handle, f"{work_dir}/checkpoint")
 
 
 def outputs(spark: SparkSession, work_dir: str, name: str) -> DataFrame:

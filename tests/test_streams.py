@@ -236,3 +236,36 @@ def test_plate_named_like_a_salt_key(spark, tables, scratch):
     sreg.stream_registrations(spark, source, members, cars, work)
     found = {r["request_id"]: r["status"] for r in sreg.outcomes(spark, work, "register").collect()}
     assert list(found[r[0]] for r in rows) == ["ok", "ok", "plate_taken"]
+
+
+MANY = 3000
+
+
+def many_requests(spark, scratch, log, columns):
+    """Made-up requests, each naming a member or plate of its own; (source folder, work folder)."""
+    source, work = os.path.join(scratch, log), os.path.join(scratch, f"{log}-work")
+    spark.sql(f"SELECT {columns}, timestamp_ntz'2024-01-02' AS ts FROM range(1, {MANY + 1})").write.parquet(source)
+    return source, work
+
+
+def many_members(spark):
+    return spark.sql(
+        f"SELECT id AS member_id, concat('M', id) AS full_name, 498L AS total_points, timestamp_ntz'2024-01-01' AS date_joined FROM range(1, {MANY + 1})"
+    )
+
+
+def empty(spark, *names):
+    return [spark.createDataFrame([], SCHEMAS[n]) for n in names]
+
+
+def accepted_in_bulk(spark, work):
+    """Every request is accepted, and none needed a Python call and a state entry of its own."""
+    outcomes = VersionedStore(spark, f"{work}/state").read_all("outcomes", "status string")
+    return outcomes.where("status = 'ok'").count() == MANY and not os.path.exists(f"{work}/checkpoint/state")
+
+
+def test_points_of_many_members_are_admitted_in_bulk(spark, scratch):
+    columns = "id AS request_id, id AS member_id, '5' AS points, 'Wash' AS description, string(null) AS preset"
+    source, work = many_requests(spark, scratch, "point_requests", columns)
+    spoints.stream_points(spark, source, many_members(spark), *empty(spark, "presets", "point_transactions"), work)
+    assert accepted_in_bulk(spark, work)
