@@ -269,3 +269,4 @@ def test_points_of_many_members_are_admitted_in_bulk(spark, scratch):
     source, work = many_requests(spark, scratch, "point_requests", columns)
     spoints.stream_points(spark, source, many_members(spark), *empty(spark, "presets", "point_transactions"), work)
     assert accepted_in_bulk(spark, work)
+    assert spoints.outputs(spark, work, "tiers").where("tier_before = 'BRONZE' AND tier_after = 'SILVER'").count() == MANY
