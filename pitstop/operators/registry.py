@@ -59,7 +59,9 @@ def _with_stored_owner(
     """
     owners = stored_plate_owners(members, cars).select("plate", "owner_name")
     if claims is not None:
-        owners = owners.unionByName(claims.select("plate", "owner_name"))
+        # A claimed plate may have reached the stored cars since; then the stored owner counts.
+        both = owners.withColumn("_later", F.lit(0)).unionByName(claims.select("plate", "owner_name", F.lit(1).alias("_later")))
+        owners = both.groupBy("plate").agg(F.min(F.struct("_later", "owner_name"))["owner_name"].alias("owner_name"))
     owners = owners.select(
         F.col("plate").alias("_stored_plate"), F.col("owner_name").alias("_stored_owner"), F.lit(True).alias("_stored")
     )
@@ -259,10 +261,9 @@ def without_members(df: DataFrame, member_deletes: DataFrame) -> DataFrame:
 
 
 def new_claims(outcomes: DataFrame) -> DataFrame:
-    """Plates taken by accepted requests, with the name a later conflict reports."""
-    name = "full_name" if "full_name" in outcomes.columns else "_claim_owner"
+    """Plates taken by accepted requests, with the name (``full_name``) a later conflict reports."""
     return outcomes.where((F.col("status") == "ok") & (F.col("car_plate") != "")).select(
-        F.col("car_plate").alias("plate"), F.col(name).alias("owner_name")
+        F.col("car_plate").alias("plate"), F.col("full_name").alias("owner_name")
     )
 
 

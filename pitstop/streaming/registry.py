@@ -1,192 +1,78 @@
 """Registrations and car requests read as streams, keeping plate claims.
 
-Spark's state store keeps one entry per claimed plate: the name a later
-conflict reports and the highest request id seen for that plate. Requests
-are grouped by their cleaned plate; requests without a plate go to one of
-``SALT`` keys picked from the request id, whose state only records the last
-request id, so no single key collects all plate-less requests. Within a key,
-a micro-batch's requests are applied in request-id order; request ids rise
-with arrival, so an id at or below the key's last one is a repeated delivery
-and is dropped. Stored plates (owned cars of existing members) are looked up
-with a stream-static join; new ids derive from the stored tables' highest
-ids plus the request id, stable across restarts and never reused.
-
-``foreachBatch`` writes each micro-batch's outcomes, change events and new
-members and cars under its batch id, so a replay overwrites its own output.
+Each micro-batch is decided by the batch job's own joins and aggregations
+(``pitstop.operators.registry``). What earlier micro-batches decided comes
+back as two tables: the plates they claimed, with the name a later conflict
+reports, block like stored plates, and requests whose ids are among the
+outcomes so far are repeated deliveries and are dropped. New ids derive from
+the stored tables' highest ids plus the request id, stable across restarts
+and never reused.
+
+``foreachBatch`` writes each micro-batch's outcomes, claims, change events and
+new members and cars under its batch id, so a replay overwrites its own output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pitstop.functions.text import strip_blanks
 from pitstop.operators import registry as reg
-from pitstop.operators.audits import stored_plate_owners
-from pitstop.session import ship_with_tasks
 from pitstop.sources.tables import SCHEMAS, stream_table
-from pitstop.streaming.state import VersionedStore
-
-ship_with_tasks(__name__)
+from pitstop.streaming.state import VersionedStore, run_available
 
 REGISTERED = (
     "request_id long, status string, full_name string, car_plate string, car_model string, owner_name string, "
     "member_id long, car_id long"
 )
 ADDED = "request_id long, member_id long, status string, car_plate string, car_model string, owner_name string, car_id long"
-DECIDED = "request_id long, status string, owner_name string"
-STATE = "claimed boolean, claimed_by string, last_request long"
-SALT = 1024
-
-
-def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("request_id", kind="stable")
-    rows = rows.drop_duplicates("request_id")
-    claimed, claimed_by, last = state.get if state.exists else (False, None, None)
-    if last is not None:
-        rows = rows[rows["request_id"] > last]
-    if rows.empty:
-        return
-    status, owner = [], []
-    for r in rows.itertuples(index=False):
-        if r.blocked is not None:
-            status.append(r.blocked)
-            owner.append(None)
-        elif r.stored:
-            status.append("plate_taken")
-            owner.append(r.stored_owner)
-        elif claimed:
-            status.append("plate_taken")
-            owner.append(claimed_by)
-        elif r.missing_member:
-            status.append("member_not_found")
-            owner.append(None)
-        else:
-            status.append("ok")
-            owner.append(None)
-            if r.claims:
-                claimed, claimed_by = True, r.claimer_name
-    state.update((claimed, claimed_by, int(rows["request_id"].max())))
-    yield pd.DataFrame({"request_id": rows["request_id"].to_numpy(), "status": status, "owner_name": owner})
-
-
-def _keyed(requests: DataFrame, members: DataFrame, cars: DataFrame) -> DataFrame:
-    owners = stored_plate_owners(members, cars).select(
-        F.col("plate").alias("car_plate"), F.col("owner_name").alias("stored_owner"), F.lit(True).alias("_stored")
-    )
-    with_owner = requests.join(owners, "car_plate", "left")
-    has_plate = F.coalesce(F.col("car_plate") != "", F.lit(False))
-    return with_owner.select(
-        "*",
-        (has_plate & F.coalesce(F.col("_stored"), F.lit(False))).alias("stored"),
-        F.when(has_plate, F.concat(F.lit("="), F.col("car_plate")))
-        .otherwise(F.concat(F.lit("#"), (F.col("request_id") % F.lit(SALT)).cast("string")))
-        .alias("_key"),
-    ).drop("_stored")
+CLAIMS = "plate string, owner_name string"
 
 
 def stream_registrations(
     spark: SparkSession, source: str, members: DataFrame, cars: DataFrame, work_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    store = VersionedStore(spark, f"{work_dir}/state")
-    member_base = members.agg(F.coalesce(F.max("member_id"), F.lit(0))).first()[0]
-    car_base = cars.agg(F.coalesce(F.max("car_id"), F.lit(0))).first()[0]
-    raw = stream_table(spark, source, "registrations", max_files_per_trigger)
-    cleaned = raw.select(
-        "request_id",
-        strip_blanks("full_name").alias("full_name"),
-        reg.requested_plate(F.col("car_plate")).alias("car_plate"),
-        F.col("car_model").alias("raw_model"),
-        "ts",
-    )
-    named = F.coalesce(F.col("full_name") != "", F.lit(False))
-    has_plate = F.coalesce(F.col("car_plate") != "", F.lit(False))
-    prepared = _keyed(cleaned, members, cars).select(
-        "*",
-        F.when(~named, F.lit("name_required")).alias("blocked"),
-        (named & has_plate).alias("claims"),
-        F.col("full_name").alias("claimer_name"),
-        F.lit(False).alias("missing_member"),
-    )
     _stream_outcomes(
-        spark, store, prepared, work_dir,
-        carry=("full_name", "car_plate", "raw_model", "ts"),
-        finish=lambda d: _registration_outcomes(d, member_base, car_base),
+        stream_table(spark, source, "registrations", max_files_per_trigger), work_dir,
+        decide=lambda requests, claims: reg.register_members(requests, members, cars, claims),
+        claims_of=reg.new_claims,
         event="memberAdded",
         new_rows={"members": reg.registered_members, "cars": reg.registered_cars},
     )
 
 
-def _registration_outcomes(d: DataFrame, member_base: int, car_base: int) -> DataFrame:
-    ok = F.col("status") == "ok"
-    has_plate = F.coalesce(F.col("car_plate") != "", F.lit(False))
-    model_given = F.col("raw_model").isNotNull() & (F.col("raw_model") != "")
-    has_car = ok & (has_plate | model_given)
-    return d.select(
-        "request_id", "status", "full_name", "car_plate",
-        F.when(has_car, reg.requested_model(F.col("raw_model"))).alias("car_model"),
-        F.when(F.col("status") == "plate_taken", F.col("owner_name")).alias("owner_name"),
-        F.when(ok, F.lit(member_base) + F.col("request_id")).alias("member_id"),
-        F.when(has_car, F.lit(car_base) + F.col("request_id")).alias("car_id"),
-        "ts",
-    )
-
-
 def stream_add_cars(
     spark: SparkSession, source: str, members: DataFrame, cars: DataFrame, work_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    store = VersionedStore(spark, f"{work_dir}/state")
-    car_base = cars.agg(F.coalesce(F.max("car_id"), F.lit(0))).first()[0]
-    names = members.select("member_id", F.col("full_name").alias("claimer_name"), F.lit(True).alias("_known"))
-    raw = stream_table(spark, source, "car_requests", max_files_per_trigger)
-    cleaned = raw.select(
-        "request_id", "member_id",
-        reg.requested_plate(F.col("car_plate")).alias("car_plate"),
-        reg.requested_model(F.col("car_model")).alias("car_model"),
-    ).join(names, "member_id", "left")
-    known = F.coalesce(F.col("_known"), F.lit(False))
-    has_plate = F.coalesce(F.col("car_plate") != "", F.lit(False))
-    prepared = _keyed(cleaned, members, cars).select(
-        "*",
-        F.lit(None).cast("string").alias("blocked"),
-        (known & has_plate).alias("claims"),
-        (~known).alias("missing_member"),
-    ).drop("_known")
+    names = members.select("member_id", "full_name")
     _stream_outcomes(
-        spark, store, prepared, work_dir,
-        carry=("member_id", "car_plate", "car_model"),
-        finish=lambda d: d.select(
-            "request_id", "member_id", "status", "car_plate",
-            F.when(F.col("status") == "ok", F.col("car_model")).alias("car_model"),
-            F.when(F.col("status") == "plate_taken", F.col("owner_name")).alias("owner_name"),
-            F.when(F.col("status") == "ok", F.lit(car_base) + F.col("request_id")).alias("car_id"),
-        ),
+        stream_table(spark, source, "car_requests", max_files_per_trigger), work_dir,
+        decide=lambda requests, claims: reg.add_cars(requests, members, cars, claims=claims),
+        claims_of=lambda outcomes: reg.new_claims(outcomes.join(names, "member_id")),
         event="carAdded",
         new_rows={"cars": reg.added_cars},
     )
 
 
-def _stream_outcomes(spark, store, prepared, work_dir, carry, finish, event, new_rows):
-    """Decide statuses per plate key, then finish and write each micro-batch's outcomes, events and new table rows."""
-    state_cols = ["_key", "request_id", "blocked", "stored", "stored_owner", "claims", "claimer_name", "missing_member"]
-    schema = DECIDED + "".join(f", {c} {t}" for c, t in _CARRY_TYPES.items() if c in carry)
-
-    def decide(key, batches, state):
-        yield from _decide_with_carry(key, batches, state, carry)
-
-    decided = prepared.select(*state_cols, *carry).groupBy("_key").applyInPandasWithState(
-        decide, schema, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def _stream_outcomes(
+    requests: DataFrame, work_dir: str, decide: Callable[[DataFrame, DataFrame | None], DataFrame],
+    claims_of: Callable[[DataFrame], DataFrame], event: str, new_rows: dict[str, Callable[[DataFrame], DataFrame]],
+) -> None:
+    """Decide each micro-batch's new requests, then write their outcomes, claims, events and new table rows."""
+    store = VersionedStore(requests.sparkSession, f"{work_dir}/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        outcomes = finish(batch).checkpoint(eager=True)
+        claims = None
+        if store.latest(before=batch_id) is not None:
+            batch = batch.join(store.read_all("outcomes", "request_id long"), "request_id", "left_anti")
+            claims = store.read_all("claims", CLAIMS)
+        outcomes = decide(batch, claims).checkpoint(eager=True)
         store.write("outcomes", outcomes, batch_id)
+        store.write("claims", claims_of(outcomes), batch_id)
         store.write(
             "events",
             outcomes.where(F.col("status") == "ok").select(
@@ -198,24 +84,7 @@ def _stream_outcomes(spark, store, prepared, work_dir, carry, finish, event, new
             store.write(table, rows(outcomes), batch_id)
         store.commit(batch_id)
 
-    query = (
-        decided.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-_CARRY_TYPES = {"full_name": "string", "car_plate": "string", "raw_model": "string", "member_id": "long", "car_model": "string", "ts": "timestamp_ntz"}
-
-
-def _decide_with_carry(key, batches, state, carry):
-    """``_decide``, passing the requests' own cleaned fields through to the output."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    for decided in _decide(key, iter([rows]), state):
-        extra = rows.drop_duplicates("request_id").set_index("request_id").loc[decided["request_id"], list(carry)]
-        yield pd.concat([decided.reset_index(drop=True), extra.reset_index(drop=True)], axis=1)
+    run_available(requests, handle, f"{work_dir}/checkpoint")
 
 
 def outcomes(spark: SparkSession, work_dir: str, kind: str) -> DataFrame:

@@ -228,7 +228,7 @@ def test_interrupted_write_is_not_read(spark, scratch):
 def test_plate_named_like_a_salt_key(spark, tables, scratch):
     members, cars = read_tables(spark, tables("sf0.001"), "members", "cars")
     # Made-up registrations: a plate that looks like a salt key, then requests without a plate.
-    rows = [(5, "Ann", "#5", "Kombi"), (5 + sreg.SALT, "Bea", None, None), (6 + sreg.SALT, "Cid", "#5", None)]
+    rows = [(5, "Ann", "#5", "Kombi"), (5 + 1024, "Bea", None, None), (6 + 1024, "Cid", "#5", None)]
     source = os.path.join(scratch, "src")
     requests = spark.createDataFrame([(*r, None) for r in rows], SCHEMAS["registrations"])
     requests.write.parquet(source)
@@ -270,3 +270,10 @@ def test_points_of_many_members_are_admitted_in_bulk(spark, scratch):
     spoints.stream_points(spark, source, many_members(spark), *empty(spark, "presets", "point_transactions"), work)
     assert accepted_in_bulk(spark, work)
     assert spoints.outputs(spark, work, "tiers").where("tier_before = 'BRONZE' AND tier_after = 'SILVER'").count() == MANY
+
+
+def test_cars_of_many_plates_are_added_in_bulk(spark, scratch):
+    columns = "id AS request_id, id AS member_id, concat('P', id) AS car_plate, 'Kombi' AS car_model"
+    source, work = many_requests(spark, scratch, "car_requests", columns)
+    sreg.stream_add_cars(spark, source, many_members(spark), *empty(spark, "cars"), work)
+    assert accepted_in_bulk(spark, work)
