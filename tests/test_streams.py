@@ -277,3 +277,10 @@ def test_cars_of_many_plates_are_added_in_bulk(spark, scratch):
     source, work = many_requests(spark, scratch, "car_requests", columns)
     sreg.stream_add_cars(spark, source, many_members(spark), *empty(spark, "cars"), work)
     assert accepted_in_bulk(spark, work)
+
+
+def test_members_of_many_plates_are_registered_in_bulk(spark, scratch):
+    columns = "id AS request_id, concat('N', id) AS full_name, concat('P', id) AS car_plate, 'Kombi' AS car_model"
+    source, work = many_requests(spark, scratch, "registrations", columns)
+    sreg.stream_registrations(spark, source, *empty(spark, "members", "cars"), work)
+    assert accepted_in_bulk(spark, work)
