@@ -5,6 +5,7 @@ some of them, stops, and is restarted with all of them and a different batch
 size.
 """
 
+import glob
 import os
 import time
 
@@ -16,7 +17,7 @@ from compare import diff
 
 from pitstop import jobs
 from pitstop.sources.tables import SCHEMAS, read_tables
-from pitstop.streaming import deletions, ingest, ledger_flow, login, opened_histories
+from pitstop.streaming import deletions, ingest, ledger_flow, live_views, login, opened_histories
 from pitstop.streaming import points as spoints
 from pitstop.streaming import registry as sreg
 from pitstop.streaming.state import VersionedStore
@@ -291,3 +292,21 @@ def test_history_entries_are_written_once(spark, tables, scratch):
     current = jobs.live_history(spark, tables("sf0.001"), work_dir=scratch)
     written = spark.read.parquet(f"{scratch}/view/state/history")
     assert written.count() == written.select("transaction_id").distinct().count() >= current.count() > 0
+
+
+def test_live_members_wait_for_missing_events_and_keep_untouched_cars(spark, scratch):
+    """A made-up feed whose second event comes in a later file, after a repeated third one."""
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    for i, events in enumerate([[(1, 1, 5), (3, 1, 9), (3, 1, 9)], [(2, 1, 7), (4, 2, 8)]]):
+        rows = pd.DataFrame(events, columns=["seq", "member_id", "new_total"]).assign(event="pointsUpdated")
+        rows.to_parquet(f"{feed}/{i}.parquet", index=False)
+        os.utime(f"{feed}/{i}.parquet", (time.time() - 60 + 10 * i,) * 2)
+    members = spark.sql("SELECT id AS member_id, 'Ann' AS full_name, 0L AS total_points, timestamp_ntz'2024-01-01' AS date_joined FROM range(1, 3)")
+    cars = spark.createDataFrame([(10, 1, "P1", "Kombi")], SCHEMAS["cars"])
+    details = live_views.Details(*empty(spark, "members", "cars", "point_transactions"))
+    work = os.path.join(scratch, "work")
+    live_views.live_members(spark, feed, members, cars, details, work, max_files_per_trigger=1, buckets=4)
+    got = {r["member_id"]: (r["total_points"], len(r["cars"])) for r in live_views.member_view(spark, work, buckets=4).collect()}
+    assert got == {1: (9, 1), 2: (8, 0)}
+    assert glob.glob(f"{work}/state/cars/v=0/run=*/_bucket=*") and not glob.glob(f"{work}/state/cars/v=1/run=*/_bucket=*")
