@@ -17,6 +17,6 @@ def write_table(df: DataFrame, path: str, read_back: bool = True) -> DataFrame |
     return None
 
 
-def write_json_lines(docs: DataFrame, path: str) -> None:
+def write_json_lines(docs: DataFrame, path: str, compression: str = "none") -> None:
     """Write a single string column as UTF-8 text, one document per line."""
-    docs.write.mode("errorifexists").text(path)
+    docs.write.mode("errorifexists").text(path, compression=compression)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import pathlib
 
 import brute
 import pandas as pd
@@ -128,3 +129,9 @@ def test_ingest_writes_typed_commands_and_quarantine(spark, tables, scratch):
     assert logins.columns == ["request_id", "ts_ms", "client"] and logins.where("client IS NULL").isEmpty()
     # Bodies of accepted requests, which may hold passwords, are nowhere in the files.
     assert spark.read.parquet(out).where("NOT quarantined AND (body IS NOT NULL OR path IS NOT NULL)").isEmpty()
+
+
+def test_statement_files_are_much_smaller_than_their_text(spark, tables, scratch):
+    written = jobs.member_statements_export(spark, tables("sf0.001"), out_dir=f"{scratch}/statements").toPandas()
+    size = sum(f.stat().st_size for f in pathlib.Path(scratch, "statements").iterdir())
+    assert 0 < size < written.document.str.len().sum() / 3
