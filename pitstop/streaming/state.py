@@ -138,11 +138,18 @@ class BucketedView:
         return spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, df: DataFrame, version: int, manifest: dict[int, int], touched: list[int]) -> dict[int, int]:
-        """Write the rows of the touched buckets as ``version``; returns the new manifest."""
-        rows = df.withColumn("_bucket", self.bucket_of(F.col("member_id")))
+        """Write the rows of the touched buckets as ``version``; returns the new manifest.
+
+        The rows of a bucket are brought together first. Else every task would write a small file into every bucket.
+        """
+        rows = df.withColumn("_bucket", self.bucket_of(F.col("member_id"))).hint("rebalance", "_bucket")
         rows.write.mode("overwrite").partitionBy("_bucket").parquet(self.store.path(self.name, version))
         updated = dict(manifest)
         updated.update({b: version for b in touched})
         table = self.store.spark.createDataFrame(sorted(updated.items()), "bucket int, version long")
         self.store.write(f"{self.name}_manifest", table, version)
         return updated
+
+    def written(self, version: int) -> DataFrame:
+        """The rows that this run has written as ``version``, which need not be committed yet."""
+        return self.store.spark.read.schema(self.schema).parquet(self.store.path(self.name, version))

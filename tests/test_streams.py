@@ -20,7 +20,7 @@ from pitstop.sources.tables import SCHEMAS, read_tables
 from pitstop.streaming import deletions, ingest, ledger_flow, live_views, login, opened_histories
 from pitstop.streaming import points as spoints
 from pitstop.streaming import registry as sreg
-from pitstop.streaming.state import VersionedStore
+from pitstop.streaming.state import BucketedView, VersionedStore
 
 PIECES = 5
 
@@ -310,3 +310,11 @@ def test_live_members_wait_for_missing_events_and_keep_untouched_cars(spark, scr
     got = {r["member_id"]: (r["total_points"], len(r["cars"])) for r in live_views.member_view(spark, work, buckets=4).collect()}
     assert got == {1: (9, 1), 2: (8, 0)}
     assert glob.glob(f"{work}/state/cars/v=0/run=*/_bucket=*") and not glob.glob(f"{work}/state/cars/v=1/run=*/_bucket=*")
+
+
+def test_each_bucket_is_written_as_one_file(spark, scratch):
+    """Many tasks have rows of every bucket; they do not each add a small file to it."""
+    view = BucketedView(VersionedStore(spark, scratch), "members", "member_id long", buckets=4)
+    view.write(spark.range(0, 1000, 1, 8).withColumnRenamed("id", "member_id"), 0, {}, [0, 1, 2, 3])
+    assert len(glob.glob(f"{scratch}/members/v=0/run=*/_bucket=*/*.parquet")) == 4
+    assert view.written(0).count() == 1000
